@@ -1,11 +1,11 @@
 """Trading signals and backtests on each ticker's clean daily series. Each needs one shuffle, by ticker."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.calendar import time_literal
+from candlemill.functions.calendar import YEAR, time_literal
 from candlemill.functions.market import limit_side
 from candlemill.functions.numbers import change_pct, pct_of
 from candlemill.operators.cleaning import BAR_KEY
@@ -19,7 +19,6 @@ MACD_MARGIN = 1e-9
 CROSSING_PAIRS = ((5, 20), (20, 50))
 OVERSOLD, OVERBOUGHT = 30, 70
 SPIKE_FACTOR, SPIKE_BARS = 3, 20
-YEAR = timedelta(days=365)
 
 
 def average_crossovers(series: DataFrame) -> DataFrame:

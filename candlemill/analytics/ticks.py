@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.calendar import floor_time, seconds_between
-from candlemill.functions.numbers import change_pct
+from candlemill.functions.numbers import QUANTILE_ACCURACY, change_pct
 from candlemill.operators.asof import with_last_tick
 from candlemill.operators.cleaning import tick_series
 from candlemill.operators.indicators import with_oscillators
@@ -20,8 +20,7 @@ TRAILING_SPAN = timedelta(minutes=15)
 PERIODS = {"minute": timedelta(minutes=1), "hour": timedelta(hours=1), "day": timedelta(days=1)}
 VERY_LATE_MS = 600_000
 
-# Quantiles are off by at most 1/2000 of the rows in rank; distinct counts by about 0.8%.
-QUANTILE_ACCURACY = 2000
+# Distinct counts are off by about 0.8%.
 SKETCH_BITS = 14
 
 

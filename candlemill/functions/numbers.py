@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 FLAT_RANGE = 1e-9
 FLAT_VARIANCE = 1e-12
 
+# Sketched quantiles are off in rank by at most one part in this many.
+QUANTILE_ACCURACY = 2000
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -51,8 +54,3 @@ def root_mean_square(value: Column | str) -> Column:
     """Aggregate: the root of the mean square of the non-null values."""
     value = as_column(value)
     return F.sqrt(F.avg(value * value))
-
-
-def dot_product(left: str, right: str, length: int) -> Column:
-    """Dot product of two short array columns, unrolled so that it stays in generated code."""
-    return F.expr(" + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(length)))

@@ -74,6 +74,11 @@ def latest_time(rows: DataFrame, column: str = "bar_time") -> datetime | None:
     return rows.agg(F.max(column)).first()[0]
 
 
+def latest_bar_time(landed: DataFrame) -> datetime | None:
+    """The time of the latest bar of all clean series."""
+    return latest_time(landed.where(is_traded_bar()))
+
+
 def in_last_fetch(landed: DataFrame) -> Column:
     """A test for the rows fetched on the latest fetch date of ``landed``."""
     return date_of("fetched_at") == date_of(time_literal(latest_time(landed, "fetched_at")))

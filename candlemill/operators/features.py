@@ -114,3 +114,15 @@ def feature_rows(series: DataFrame, require_targets: bool = True, keep: Sequence
 def feature_vector() -> Column:
     """The model features of a row as one array of doubles."""
     return F.expr(f"array({', '.join(MODEL_FEATURES)})")
+
+
+def feature_name(place: str) -> Column:
+    """The name of the model feature at a place of that array."""
+    return F.lit(list(MODEL_FEATURES))[F.col(place)]
+
+
+def per_horizon(rows: DataFrame, **columns: Sequence[str]) -> DataFrame:
+    """Repeat each row for every ``horizon``. Each keyword adds a column, given as one SQL value per horizon."""
+    names = ("horizon", *columns)
+    values = ", ".join(str(value) for entry in zip(HORIZONS, *columns.values(), strict=True) for value in entry)
+    return rows.selectExpr("*", f"stack({len(HORIZONS)}, {values}) AS ({', '.join(names)})")

@@ -16,6 +16,7 @@ FAST_BARS, SLOW_BARS, SIGNAL_BARS = 12, 26, 9
 
 WARM_UP_BARS = max(PRICE_AVERAGE_BARS) - 1
 SMOOTHED = ("ema12", "ema26", "macd_signal", "avg_gain", "avg_loss")
+SMOOTHED_FIELDS = ", ".join(f"{name} double" for name in SMOOTHED)
 CHART_INDICATORS = (
     *(f"volume_ma{bars}" for bars in VOLUME_AVERAGE_BARS),
     *(f"sma{bars}" for bars in PRICE_AVERAGE_BARS),

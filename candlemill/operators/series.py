@@ -32,6 +32,10 @@ class SeriesLayout:
         """An aggregate over this row and all earlier ones."""
         return F.expr(f"{aggregate} {self._over('ROWS UNBOUNDED PRECEDING')}")
 
+    def overall(self, aggregate: str) -> Column:
+        """An aggregate over the whole series."""
+        return F.expr(f"{aggregate} {self._over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}")
+
     def last_known(self, value: str) -> Column:
         """The latest non-null value among the earlier rows."""
         return F.expr(f"last({value}) IGNORE NULLS {self._over('ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}")

@@ -4,24 +4,22 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.calendar import time_literal
 from candlemill.session import checkpointed, task_count
 
-BROADCAST_ROWS = 500_000
 JOIN_SALTS = 256
 PIECES_PER_TASK = 4
-
-# Below this many rows a key is never worth splitting.
+BROADCAST_SETTING, BROADCAST_ROWS = "spark.candlemill.broadcastRows", 500_000
 HOT_KEY_SETTING, HOT_KEY_ROWS = "spark.candlemill.hotKeyRows", 50_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute narrow ``rows`` once and mark them for broadcast if they are few; otherwise joins shuffle them."""
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if rows.count() <= broadcast_rows(rows.sparkSession) else rows
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -34,14 +32,29 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_i
     return salted.join(copies.hint("merge"), [*keys, "salt"], "left").drop("salt")
 
 
+def balanced_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Left join to a stored, narrow table with one row per key: broadcast if it is small, salted otherwise."""
+    if lookup.count() <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    return salted_lookup(rows, lookup, keys, row_id)
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The number of narrow rows up to which a table may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never worth splitting."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, key: str, *subkeys: Column | str) -> Column | None:
     """A test for the keys with a group larger than one task's fair share, or ``None`` if there is no such key.
 
     There are fewer such keys than tasks. ``rows`` may be any cheap superset of the rows to be processed.
     """
-    spark = rows.sparkSession
-    tasks = task_count(spark)
-    min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    tasks, min_rows = task_count(rows.sparkSession), hot_key_rows(rows.sparkSession)
     sizes = rows.where(F.isnotnull(key)).groupBy(key, *subkeys).agg(F.count("*").alias("size"))
     largest = sizes.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(tasks)
     fair_share = rows.count() / tasks if largest else 0

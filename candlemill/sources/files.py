@@ -23,6 +23,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
 
+    def changed_at(self) -> int:
+        """When this path was last changed, in milliseconds since 1970; 0 if nothing lies there."""
+        return self._files.getFileStatus(self._location).getModificationTime() if self.exists() else 0
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""
         return self._files.exists(self._child(name))

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.errors import MissingInput, require_columns
-from candlemill.session import checkpointed, default_settings, new_work_folder, task_count
+from candlemill.session import cached, checkpointed, default_settings, new_work_folder, task_count
 from candlemill.sources.files import SUCCESS_MARK, Folder, staging_folder
 
 log = logging.getLogger(__name__)
@@ -42,10 +42,10 @@ def write_report(rows: DataFrame, path: str, subject: str) -> int:
 
 
 class Store:
-    """A table with declared ``fields``, one folder per value of ``folder_by``, and files sorted by ``order``."""
+    """A table with declared ``fields``, files sorted by its ``key``, and one folder per value of ``folder_by``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, fields: str, folder_by: str | None = None, order: Sequence[str] = ()
+        self, spark: SparkSession, path: str, fields: str, key: Sequence[str] = (), folder_by: str | None = None
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -53,12 +53,16 @@ class Store:
         self.fields = fields
         self.columns = StructType.fromDDL(fields).names
         self.folder_by = folder_by
-        self.order = tuple(order)
+        self.key = list(key)
 
     def is_complete(self) -> bool:
         """Whether the table has been written to the end."""
         return self.folder.has(SUCCESS_MARK)
 
+    def completed_at(self) -> int:
+        """When the table was last written as a whole, in milliseconds since 1970; 0 if it is not complete."""
+        return Folder(self.spark, f"{self.path}/{SUCCESS_MARK}").changed_at()
+
     def read(self, required: Sequence[str] = ()) -> DataFrame:
         """The stored rows. Stops if there is no whole table or its files lack a ``required`` column."""
         if not self.is_complete():
@@ -109,6 +113,17 @@ class Store:
         """Add rows as new files."""
         return self._write(self._to_files(rows), self.path, "append")
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows with their keys. A key must always belong in the same folder."""
+        self.recover()
+        if not self.is_complete():
+            self.replace(rows)
+            return
+        with cached(rows.select(*self.columns)) as changed:
+            if changed.count():
+                kept = self.read_folders_of(changed).join(changed, self.key, "left_anti")
+                self.rewrite_folders(kept.unionByName(changed))
+
     def rewrite_folders(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders that they belong in, and leave the others alone.
 
@@ -136,8 +151,8 @@ class Store:
         folder_columns = [self.folder_by] if self.folder_by else []
         counter = Observation()
         rows = rows.observe(counter, F.count("*").alias("rows"))
-        if self.order:
-            rows = rows.sortWithinPartitions(*folder_columns, *self.order)
+        if self.key:
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*folder_columns, *self.key]))
         options = {"partitionOverwriteMode": folders, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.mode(mode).partitionBy(*folder_columns).options(**options).parquet(path)
         return counter.get["rows"]
@@ -155,7 +170,7 @@ class Store:
 
 
 class TickerStore(Store):
-    """A table with one folder per ticker and one row per ticker and ``key``.
+    """A table with one folder per ticker and one row per ticker and ``subkey``.
 
     Not every text can name a folder and come back unchanged: it may be empty, very long or outside
     ASCII. Such a ticker's folder is named by its hash, and its rows carry the text in ``ticker_text``.
@@ -164,9 +179,9 @@ class TickerStore(Store):
     PLAIN_TICKER = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,63}\z"
     HASH_PREFIX = "~"
 
-    def __init__(self, spark: SparkSession, path: str, fields: str, key: str = "bar_time"):
-        super().__init__(spark, path, fields, folder_by="ticker", order=[key])
-        self.key = key
+    def __init__(self, spark: SparkSession, path: str, fields: str, subkey: str = "bar_time"):
+        super().__init__(spark, path, fields, key=["ticker", subkey], folder_by="ticker")
+        self.subkey = subkey
 
     def patch(self, stored: DataFrame, added: DataFrame, removed: DataFrame) -> None:
         """Drop the ``stored`` rows whose keys are in ``removed``, then add the rows of ``added``.
@@ -175,7 +190,7 @@ class TickerStore(Store):
         ``removed`` must not depend on the table's files any more, so checkpoint them first.
         """
         losers = removed.select("ticker").distinct()
-        kept = stored.join(losers, "ticker", "left_semi").join(removed, ["ticker", self.key], "left_anti")
+        kept = stored.join(losers, "ticker", "left_semi").join(removed, self.key, "left_anti")
         content = checkpointed(kept.unionByName(added.select(*self.columns).join(losers, "ticker", "left_semi")))
         # A folder is swapped only if a row goes there, so a ticker that is left with none gets a blank one.
         blanks = losers.join(content, "ticker", "left_anti")
@@ -199,6 +214,6 @@ class TickerStore(Store):
 
     def _from_files(self, rows: DataFrame) -> DataFrame:
         # Two branches, so that a filter on the ticker still prunes the plainly named folders.
-        rows, is_hashed = rows.where(F.isnotnull(self.key)), F.col("ticker").startswith(self.HASH_PREFIX)
+        rows, is_hashed = rows.where(F.isnotnull(self.subkey)), F.col("ticker").startswith(self.HASH_PREFIX)
         hashed = rows.where(is_hashed).withColumn("ticker", F.col("ticker_text"))
         return super()._from_files(rows.where(~is_hashed).union(hashed))

@@ -1,0 +1,88 @@
+"""Matching live dashboard requests with the next trade of their ticker.
+
+A stream-stream join would pair each request with all trades of five minutes, and a hot ticker has
+millions. Here both streams are merged into one timeline, on which each request looks ahead once.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from candlemill.functions.calendar import date_hour, seconds_between, time_literal
+from candlemill.operators.asof import with_next_tick
+from candlemill.operators.cleaning import is_valid_tick
+from candlemill.operators.messages import valid_requests
+from candlemill.operators.skew import hot_keys
+from candlemill.session import checkpointed
+from candlemill.sources.stores import Store
+from candlemill.streaming.runs import StreamRun
+
+PATIENCE = timedelta(minutes=5)
+
+
+def outcome_store(spark: SparkSession, path: str) -> Store:
+    """One row per request: 'answered' with its trade, or 'timed_out'."""
+    fields = (
+        "request_id bigint, ticker string, status string, tick_id bigint, price double, wait_seconds double, "
+        "hour bigint"
+    )
+    return Store(spark, path, fields, key=["request_id"], folder_by="hour")
+
+
+def start_request_matching(requests: DataFrame, ticks: DataFrame, outcomes: Store, run: StreamRun) -> StreamingQuery:
+    """Write each request's outcome as soon as it is final.
+
+    Each stream's batches must follow its order of arrival, but either stream may lag behind the other.
+    """
+
+    def advance(waiting: DataFrame, batch: DataFrame) -> DataFrame:
+        events = waiting.unionByName(batch, allowMissingColumns=True)
+        arrival, is_trade = F.col("received_at"), F.isnotnull("tick_id")
+        marks = F.max(F.when(is_trade, arrival)), F.max(F.greatest(F.when(~is_trade, arrival), "requests_until"))
+        trades_until, requests_until = map(time_literal, events.agg(*marks).first())
+
+        trades = events.where(is_trade).select("ticker", "received_at", "tick_id", "price")
+        asked = events.where(~is_trade).select("request_id", "ticker", "received_at")
+        matched = checkpointed(with_next_tick(asked, trades, hot_keys(events, "ticker")))
+        is_final = F.isnotnull("tick") | (trades_until > arrival + F.lit(PATIENCE)).eqNullSafe(True)
+        outcomes.upsert(_outcomes(matched.where(is_final)))
+
+        still_needed = trades.where(arrival >= F.least(trades_until, F.coalesce(requests_until, arrival)))
+        waiting = matched.where(~is_final).drop("tick").unionByName(still_needed, allowMissingColumns=True)
+        return waiting.withColumn("requests_until", requests_until)
+
+    events = valid_requests(requests).unionByName(
+        ticks.where(is_valid_tick()).select("ticker", "received_at", "tick_id", "price"), allowMissingColumns=True
+    )
+    return run.fold_into("request_matching", events, _waiting_store(outcomes.spark, run), advance)
+
+
+def close_request_matching(outcomes: Store, run: StreamRun) -> None:
+    """Once the feed has ended and the stream is stopped, time out the requests that still wait."""
+    waiting = _waiting_store(outcomes.spark, run).read_or_empty().where(F.isnotnull("request_id"))
+    no_trade = F.lit(None).cast("struct<received_at: timestamp_ntz, tick_id: bigint, price: double>")
+    outcomes.upsert(_outcomes(waiting.withColumn("tick", no_trade)))
+
+
+def _waiting_store(spark: SparkSession, run: StreamRun) -> Store:
+    """The open requests, the newest trade, and the trades that requests still on their way may need."""
+    fields = (
+        "ticker string, received_at timestamp_ntz, request_id bigint, tick_id bigint, price double, "
+        "requests_until timestamp_ntz, batch_id bigint"
+    )
+    return Store(spark, f"{run.checkpoint_dir}/request_matching_waiting", fields)
+
+
+def _outcomes(matched: DataFrame) -> DataFrame:
+    wait = seconds_between("received_at", "tick.received_at")
+    answer = {"tick_id": F.col("tick.tick_id"), "price": F.col("tick.price"), "wait_seconds": wait.cast("double")}
+    is_answered = wait <= PATIENCE.total_seconds()
+    return matched.select(
+        "request_id",
+        "ticker",
+        F.when(is_answered, "answered").otherwise("timed_out").alias("status"),
+        *(F.when(is_answered, value).alias(name) for name, value in answer.items()),
+        date_hour("received_at").alias("hour"),
+    )
