@@ -8,7 +8,8 @@ from candlemill.functions.market import limit_side
 from candlemill.functions.numbers import FLAT_VARIANCE, pct_of
 from candlemill.operators.cleaning import BAR_KEY
 from candlemill.operators.features import HORIZONS
-from candlemill.operators.indicators import price_averages
+from candlemill.operators.indicators import with_moving_statistics
+from candlemill.operators.rolling import Covariance, with_rolling
 from candlemill.operators.series import BARS, bar_returns, forward_return_pct, numbered
 from candlemill.operators.skew import broadcast_if_small, row_count, with_running
 from candlemill.session import checkpointed
@@ -35,8 +36,7 @@ def breadth(series: DataFrame) -> DataFrame:
     """For each bar time, how many tickers rose, fell, closed at a limit or stand above their 50-day average."""
     close, previous = F.col("close_price"), F.col("ref_price")
     days = (
-        numbered(series)
-        .withColumn("sma50", price_averages()["sma50"])
+        with_moving_statistics(numbered(series))
         .groupBy("bar_time")
         .agg(
             F.count("*").alias("tickers"),
@@ -70,21 +70,18 @@ def market_beta(series: DataFrame) -> DataFrame:
     """Beta and correlation of each ticker's last 60 returns against the mean return of all tickers."""
     returns = checkpointed(bar_returns(series).select(*BAR_KEY, "return_pct"))
     market = broadcast_if_small(returns.groupBy("bar_time").agg(F.avg("return_pct").alias("market_pct")))
-    # Neither return is ever null; saying so keeps null checks out of the window's inner loop.
-    own, common = F.zeroifnull("return_pct"), F.zeroifnull("market_pct")
-    recent = Window.partitionBy("ticker").orderBy("bar_time").rowsBetween(1 - BETA_RETURNS, 0)
-    moments = returns.join(market, "bar_time").withColumns(
+    moments = with_rolling(
+        returns.join(market, "bar_time").withColumn("time_idx", BARS.position()),
         {
-            "position": BARS.position(),
-            "covariance": F.covar_pop(own, common).over(recent),
-            "own_variance": F.var_pop(own).over(recent),
-            "market_variance": F.var_pop(common).over(recent),
-        }
+            "covariance": Covariance("return_pct", "market_pct", BETA_RETURNS),
+            "own_variance": Covariance("return_pct", "return_pct", BETA_RETURNS),
+            "market_variance": Covariance("market_pct", "market_pct", BETA_RETURNS),
+        },
     )
     own_variance, market_variance = (
         F.when(F.col(name) >= FLAT_VARIANCE, F.col(name)) for name in ("own_variance", "market_variance")
     )
-    return moments.where(F.col("position") >= BETA_RETURNS - 1).select(
+    return moments.where(F.col("time_idx") >= BETA_RETURNS - 1).select(
         *BAR_KEY,
         (F.col("covariance") / market_variance).alias("beta"),
         (F.col("covariance") / F.sqrt(own_variance * market_variance)).alias("correlation"),

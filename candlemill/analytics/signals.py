@@ -9,7 +9,7 @@ from candlemill.functions.calendar import YEAR, time_literal
 from candlemill.functions.market import limit_side
 from candlemill.functions.numbers import change_pct, pct_of
 from candlemill.operators.cleaning import BAR_KEY
-from candlemill.operators.indicators import WARM_UP_BARS, bollinger_bands, price_averages, volatility, with_oscillators
+from candlemill.operators.indicators import WARM_UP_BARS, with_moving_statistics, with_oscillators
 from candlemill.operators.series import BARS, forward_return_pct, labelled_runs, numbered
 
 # Differences below these margins are rounding noise, not signals.
@@ -38,8 +38,8 @@ def average_crossovers(series: DataFrame) -> DataFrame:
         )
         crossings.append(F.when(F.col(side) != BARS.last_known(side), crossing))
     return (
-        numbered(series)
-        .withColumns({**price_averages(), "forward_5_pct": forward_return_pct(5)})
+        with_moving_statistics(numbered(series))
+        .withColumn("forward_5_pct", forward_return_pct(5))
         .withColumns(sides)
         .withColumn("crossings", F.array(*crossings))
         .select(*BAR_KEY, F.inline_outer("crossings"), "forward_5_pct")
@@ -52,8 +52,8 @@ def band_breakouts(series: DataFrame) -> DataFrame:
     close = F.col("close_price")
     above, below = close - F.col("bb_high"), F.col("bb_low") - close
     sided = (
-        numbered(series)
-        .withColumns({**bollinger_bands(), "forward_5_pct": forward_return_pct(5)})
+        with_moving_statistics(numbered(series))
+        .withColumn("forward_5_pct", forward_return_pct(5))
         .withColumn("side", F.when(above > PRICE_MARGIN, "above").when(below > PRICE_MARGIN, "below"))
     )
     return _summarised_runs(
@@ -148,14 +148,14 @@ def screener(series: DataFrame, as_of: datetime | None) -> DataFrame:
     """Trend, volatility, RSI and place in the one-year range of every established ticker with a bar at ``as_of``."""
     close, rsi, end = F.col("close_price"), F.col("rsi14"), time_literal(as_of)
     indicators = {
-        "sma50_pct": pct_of(close - price_averages()["sma50"], close),
-        "volatility_20": volatility(),
+        "sma50_pct": pct_of(close - F.col("sma50"), close),
+        "volatility_20": F.col("historical_volatility_20"),
         "year_high": BARS.so_far("max(year_close)"),
         "year_low": BARS.so_far("min(year_close)"),
     }
     zone = F.when(rsi < OVERSOLD, "oversold").when(rsi > OVERBOUGHT, "overbought").otherwise("neutral")
     return (
-        with_oscillators(numbered(series))
+        with_moving_statistics(with_oscillators(numbered(series)))
         .withColumn("year_close", F.when(F.col("bar_time") >= end - F.lit(YEAR), close))
         .withColumns(indicators)
         .where((F.col("bar_time") == end) & (F.col("time_idx") >= WARM_UP_BARS))

@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,8 +89,9 @@ def direction_probabilities(series: DataFrame) -> DataFrame:
         return rows.select(*BAR_KEY, "went_up", F.lit(0.0).alias("probability")).where(F.lit(False))
     # The logistic loss curves a quarter as much as the squared one, so a quarter of the penalty shrinks as much.
     model = LogisticRegression(family="binomial", regParam=LASTING_PENALTY / 4, tol=1e-4).fit(training)
-    tested = model.transform(rows.where(F.col("bar_time") > cut))
-    return tested.select(*BAR_KEY, "went_up", vector_to_array(F.col("probability"))[1].alias("probability"))
+    terms = (weight * F.col(name) for name, weight in zip(SIGNALS, model.coefficients.toArray().tolist()))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return rows.where(F.col("bar_time") > cut).select(*BAR_KEY, "went_up", probability.alias("probability"))
 
 
 def forecast_ranges(series: DataFrame) -> DataFrame:

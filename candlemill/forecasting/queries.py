@@ -15,7 +15,7 @@ from candlemill.forecasting.folds import no_change_errors
 from candlemill.forecasting.move_model import MoveModel
 from candlemill.forecasting.predictions import prediction_store, publish_predictions
 from candlemill.forecasting.training import TUNING_FIELDS, VALIDATED_FIELDS, load_pooled, train_pooled, tune_tickers
-from candlemill.forecasting.workflow import ForecastWorkflow
+from candlemill.forecasting.workflow import ForecastWorkflow, NetworkWorkflow
 from candlemill.operators.cleaning import bar_series
 from candlemill.operators.features import feature_rows
 from candlemill.session import new_work_folder
@@ -119,14 +119,15 @@ def window_length_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lstm_network_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the recurrent network on all windows, tune and save its copies, and return each copy's errors."""
-    folder, start = new_work_folder(spark, "network"), _base_network(spark, data_dir)
-    pooled = recurrent.network_store(spark, f"{folder}/pooled")
-    copies = recurrent.tuned_network_store(spark, f"{folder}/tuned")
+    flow = NetworkWorkflow(spark, data_dir, new_work_folder(spark, "network"), recurrent_training.Schedule())
+    lessons = recurrent_training.prepare_lessons(_features(spark, data_dir))
     try:
-        return recurrent_training.train_and_tune(_features(spark, data_dir), start, pooled, copies)
+        trained = recurrent_training.train_network(lessons, _base_network(spark, data_dir), flow.schedule)
     except NotEnoughData as reason:
         log.warning("nothing was trained: %s", reason)
         return local_rows(spark, recurrent_training.REPORT_FIELDS)
+    recurrent.save_network(trained, flow.pooled)
+    return recurrent_training.tune_network(lessons, trained, flow.tuned, flow.schedule)
 
 
 def lstm_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from candlemill.functions.calendar import whole_days_between
 from candlemill.functions.market import CEILING_FACTOR, FLOOR_FACTOR, limit_side
 from candlemill.functions.numbers import is_finite
 from candlemill.operators.cleaning import has_all_prices
-from candlemill.operators.indicators import PRICE_AVERAGE_BARS, WARM_UP_BARS, volatility, with_chart_indicators
+from candlemill.operators.indicators import PRICE_AVERAGE_BARS, WARM_UP_BARS, with_chart_indicators
 from candlemill.operators.series import BARS
 
 HORIZONS = (1, 3, 5)
@@ -70,7 +70,6 @@ FEATURE_COLUMNS = tuple(field.split()[0] for field in FEATURE_FIELDS.split(","))
 _ROW_FORMULAS = {
     "ceiling_price": f"ref_price * {CEILING_FACTOR}D",
     "floor_price": f"ref_price * {FLOOR_FACTOR}D",
-    "price_change_pct": "(close_price / ref_price - 1) * 100",
     "volume_change_pct": "(volume / volume_lag1 - 1) * 100",
     "day_of_week": "weekday(bar_time)",
     "month": "month(bar_time)",
@@ -96,7 +95,6 @@ def feature_rows(series: DataFrame, require_targets: bool = True, keep: Sequence
     """
     from_neighbours = with_chart_indicators(
         series,
-        historical_volatility_20=volatility(),
         days_since_start=whole_days_between(BARS.so_far("first(bar_time)"), "bar_time"),
         ceiling_floor=limit_side("close_price", "ref_price"),
         **{f"close_lag{lag}": BARS.earlier("close_price", lag) for lag in LAGS},

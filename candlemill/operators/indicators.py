@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.numbers import change_pct
+from candlemill.operators.rolling import Covariance, Mean, with_rolling
 from candlemill.operators.series import BARS, SeriesLayout, numbered
 from candlemill.operators.smoothing import Ema, with_emas
 
@@ -24,26 +26,27 @@ CHART_INDICATORS = (
 )
 
 
-def price_averages() -> dict[str, Column]:
-    """``sma5``, ``sma20`` and ``sma50`` of the close."""
-    return {f"sma{bars}": BARS.moving_average("close_price", bars) for bars in PRICE_AVERAGE_BARS}
+def with_moving_statistics(series: DataFrame) -> DataFrame:
+    """Add the daily change, moving averages, Bollinger bands and volatility to numbered bars.
 
-
-def volume_averages() -> dict[str, Column]:
-    """``volume_ma5`` and ``volume_ma20``."""
-    return {f"volume_ma{bars}": BARS.moving_average("volume", bars) for bars in VOLUME_AVERAGE_BARS}
-
-
-def bollinger_bands() -> dict[str, Column]:
-    """The mean close and the bands two population standard deviations around it."""
-    middle = BARS.moving_average("close_price", BAND_BARS)
-    reach = BAND_DEVIATIONS * BARS.rolling("stddev_pop", "close_price", BAND_BARS)
-    return {"bb_high": middle + reach, "bb_low": middle - reach, "bb_mid": middle}
-
-
-def volatility() -> Column:
-    """Sample standard deviation of the latest percentage changes of the close."""
-    return BARS.rolling("stddev_samp", "(close_price / ref_price - 1) * 100", VOLATILITY_BARS, first_value_at=1)
+    The bands use the population deviation of the closes, volatility the sample deviation of the changes.
+    Spark leaves out the work for whichever of these a query does not use.
+    """
+    statistics = {
+        **{f"sma{bars}": Mean("close_price", bars) for bars in PRICE_AVERAGE_BARS},
+        **{f"volume_ma{bars}": Mean("volume", bars) for bars in VOLUME_AVERAGE_BARS},
+        "bb_mid": Mean("close_price", BAND_BARS),
+        "close_variance": Covariance("close_price", "close_price", BAND_BARS),
+        "change_variance": Covariance("price_change_pct", "price_change_pct", VOLATILITY_BARS),
+    }
+    volatility = f"sqrt(change_variance * {VOLATILITY_BARS} / {VOLATILITY_BARS - 1})"
+    changes = series.withColumn("price_change_pct", change_pct("close_price", "ref_price"))
+    return with_rolling(changes, statistics).selectExpr(
+        "*",
+        f"bb_mid + {BAND_DEVIATIONS} * sqrt(close_variance) AS bb_high",
+        f"bb_mid - {BAND_DEVIATIONS} * sqrt(close_variance) AS bb_low",
+        f"CASE WHEN time_idx >= {VOLATILITY_BARS} THEN {volatility} END AS historical_volatility_20",
+    )
 
 
 def with_smoothed(series: DataFrame, layout: SeriesLayout = BARS, resume: bool = False) -> DataFrame:
@@ -88,8 +91,7 @@ def with_chart_indicators(series: DataFrame, **more: Column) -> DataFrame:
 
     Window columns given as ``more`` are computed in the same pass over the rows.
     """
-    columns = oscillators() | volume_averages() | price_averages() | bollinger_bands() | more
-    return with_smoothed(numbered(series)).withColumns(columns)
+    return with_moving_statistics(with_smoothed(numbered(series)).withColumns(oscillators() | more))
 
 
 def _macd(bars: str) -> str:

@@ -22,42 +22,30 @@ class SeriesLayout:
 
     def earlier(self, value: str, rows: int = 1) -> Column:
         """The value ``rows`` rows back."""
-        return F.expr(f"lag({value}, {rows}) {self._over()}")
+        return F.expr(f"lag({value}, {rows}) {self.over()}")
 
     def later(self, value: str, rows: int = 1) -> Column:
         """The value ``rows`` rows ahead."""
-        return F.expr(f"lead({value}, {rows}) {self._over()}")
+        return F.expr(f"lead({value}, {rows}) {self.over()}")
 
     def so_far(self, aggregate: str) -> Column:
         """An aggregate over this row and all earlier ones."""
-        return F.expr(f"{aggregate} {self._over('ROWS UNBOUNDED PRECEDING')}")
+        return F.expr(f"{aggregate} {self.over('ROWS UNBOUNDED PRECEDING')}")
 
     def overall(self, aggregate: str) -> Column:
         """An aggregate over the whole series."""
-        return F.expr(f"{aggregate} {self._over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}")
+        return F.expr(f"{aggregate} {self.over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}")
 
     def last_known(self, value: str) -> Column:
         """The latest non-null value among the earlier rows."""
-        return F.expr(f"last({value}) IGNORE NULLS {self._over('ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}")
+        return F.expr(f"last({value}) IGNORE NULLS {self.over('ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}")
 
     def position(self) -> Column:
         """The number of earlier rows."""
-        return F.expr(f"row_number() {self._over()} - 1L")
+        return F.expr(f"row_number() {self.over()} - 1L")
 
-    def rolling(self, function: str, value: str, rows: int, first_value_at: int = 0) -> Column:
-        """An aggregate of the last ``rows`` values, null until ``time_idx`` shows that there are that many.
-
-        A full frame never holds a null. Telling Spark so drops the null checks from the inner loop,
-        which makes a rolling deviation four times as fast.
-        """
-        aggregate = f"{function}(coalesce(double({value}), 0D)) {self._over(f'ROWS {rows - 1} PRECEDING')}"
-        return F.expr(f"CASE WHEN time_idx >= {first_value_at + rows - 1} THEN {aggregate} END")
-
-    def moving_average(self, value: str, rows: int) -> Column:
-        """The mean of the last ``rows`` values."""
-        return self.rolling("sum", value, rows) / rows
-
-    def _over(self, frame: str = "") -> str:
+    def over(self, frame: str = "") -> str:
+        """The SQL window clause."""
         return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)} {frame})"
 
 

@@ -51,10 +51,12 @@ def _slice_counts(side: Side, key: str, name: str) -> DataFrame:
 def _tiles(side: Side, key: str, grids: DataFrame, own: str, other: str) -> GroupedData:
     """Put each row into one slice of its own side, and copy it to every slice of the other."""
     own_slices, other_slices = (F.coalesce(f"{name}_slices", F.lit(1)) for name in (own, other))
-    placed = side.rows.join(grids, key, "left").select(
-        *(F.col(name).alias(name) for name in side.rows.columns),
-        F.pmod(F.xxhash64(*side.identity), own_slices).alias(f"{own}_slice"),
-        F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"{other}_slice"),
+    placed = (
+        side.rows.join(grids, key, "left")
+        .withColumn(f"{own}_slice", F.pmod(F.xxhash64(*side.identity), own_slices))
+        .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
+        .select(*side.rows.columns, "left_slice", "right_slice")
     )
     tile = (key, "left_slice", "right_slice")
-    return placed.repartition(task_count(placed.sparkSession), *tile).groupBy(*tile)
+    # Naming the columns anew tells the two sides apart when both are the same table.
+    return placed.toDF(*placed.columns).repartition(task_count(placed.sparkSession), *tile).groupBy(*tile)

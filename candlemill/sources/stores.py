@@ -114,15 +114,20 @@ class Store:
         return self._write(self._to_files(rows), self.path, "append")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows with their keys. A key must always belong in the same folder."""
+        """Put ``rows`` in place of the stored rows with their keys, or of all rows if the table has no key.
+
+        Only the folders that get rows are rewritten, so a key must always belong in the same folder.
+        """
         self.recover()
         if not self.is_complete():
             self.replace(rows)
-            return
-        with cached(rows.select(*self.columns)) as changed:
-            if changed.count():
-                kept = self.read_folders_of(changed).join(changed, self.key, "left_anti")
-                self.rewrite_folders(kept.unionByName(changed))
+        elif not self.key:
+            self.rewrite_folders(rows)
+        else:
+            with cached(rows.select(*self.columns)) as changed:
+                if changed.count():
+                    kept = self.read_folders_of(changed).join(changed, self.key, "left_anti")
+                    self.rewrite_folders(kept.unionByName(changed))
 
     def rewrite_folders(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders that they belong in, and leave the others alone.

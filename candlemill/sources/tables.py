@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
     """Read one landed table as a stream of its files, oldest first. Without a limit a batch takes all new files."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:

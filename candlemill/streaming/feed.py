@@ -27,7 +27,7 @@ def totals_store(spark: SparkSession, path: str) -> Store:
     return Store(spark, path, fields, key=["ticker"])
 
 
-def start_running_totals(messages: DataFrame, sink: Sink | None, run: StreamRun) -> StreamingQuery:
+def start_running_totals(messages: DataFrame, sink: Sink | str, run: StreamRun) -> StreamingQuery:
     """The speed layer: emit the all-time mean price and total volume of the tickers that a batch has changed."""
     totals = (
         _ticker_records(messages)
@@ -55,7 +55,7 @@ def start_change_log(messages: DataFrame, change_log: Store, run: StreamRun) ->
         "ticker string, interval_start timestamp_ntz, new_records bigint, "
         "prices bigint, price_sum double, total_volume double, batch_id bigint"
     )
-    last_entries = Store(change_log.spark, f"{run.checkpoint_dir}/change_log_totals", fields, key=["ticker"])
+    last_entries = Store(change_log.spark, run.path("state/change_log"), fields, key=["ticker"])
 
     def advance(saved: DataFrame, batch: DataFrame) -> DataFrame:
         entries = checkpointed(_log_entries(saved, batch))

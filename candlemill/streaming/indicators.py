@@ -32,7 +32,7 @@ def indicator_store(spark: SparkSession, path: str) -> Store:
 
 def start_live_indicators(ticks: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
     """Advance the state by each batch and emit the changed tickers. Batches must follow the order of ``tick_id``."""
-    state = Store(ticks.sparkSession, f"{run.checkpoint_dir}/live_indicators_state", _STATE_FIELDS, key=["ticker"])
+    state = Store(ticks.sparkSession, run.path("state/live_indicators"), _STATE_FIELDS, key=["ticker"])
 
     def advance(saved: DataFrame, batch: DataFrame) -> DataFrame:
         changed = checkpointed(_advanced(saved, batch))

@@ -1,10 +1,7 @@
-"""The streams, each run over a folder of landed tables until it has caught up. They return their final table.
+"""The streams, each wired from a folder of landed tables to its output table, which it returns when it ends.
 
-Every call writes to a new work folder below ``spark.checkpoint.dir``. To keep a stream running, or to
-resume it later, start the job itself or use the command line.
-
-A landed table's files are in no particular order. Streams whose result depends on the order of arrival
-therefore take the whole backlog as one batch, which they sort; the others take it in portions.
+By default a stream works off what has been landed, in a new folder below ``spark.checkpoint.dir``.
+Given a :class:`StreamRun`, it works in that run's folder, resumes where it stopped, and may keep running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,114 +9,139 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.plans.refresh import serve_refresh_requests
 from candlemill.session import new_work_folder
 from candlemill.sources.tables import read_table, stream_table
-from candlemill.sources.topics import FolderTopic
+from candlemill.sources.topics import FolderTopic, Topic
 from candlemill.streaming import alerts, feed, indicators, requests, trades
-from candlemill.streaming.runs import StreamRun, await_all
-
-
-def speed_layer_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's all-time average price and total volume over the message topic."""
-    folder, run = _new_run(spark, "totals")
-    totals = feed.totals_store(spark, f"{folder}/totals")
-    await_all(feed.start_running_totals(stream_table(spark, data_dir, "feed_messages"), totals.upsert, run))
+from candlemill.streaming.runs import Sink, StreamRun, await_all
+
+
+def speed_layer_running_totals(
+    spark: SparkSession,
+    data_dir: str,
+    run: StreamRun | None = None,
+    topic: Topic | None = None,
+    sink: Sink | str | None = None,
+) -> DataFrame:
+    """Each ticker's all-time average price and total volume. ``topic`` and ``sink`` replace the two tables."""
+    run = run or _new_run(spark)
+    totals = feed.totals_store(spark, run.path("running_totals"))
+    await_all(feed.start_running_totals(_messages(spark, data_dir, run, topic), sink or totals.upsert, run))
     return totals.read_or_empty()
 
 
 def refresh_to_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live path: serve the refresh requests into a topic, and run the speed layer on that topic."""
-    folder, run = _new_run(spark, "live-path")
-    topic, totals = FolderTopic(f"{folder}/topic"), feed.totals_store(spark, f"{folder}/totals")
+    topic = FolderTopic(new_work_folder(spark, "topic"))
     asked, bars = read_table(spark, data_dir, "refresh_requests"), read_table(spark, data_dir, "minute_bars")
     serve_refresh_requests(asked, bars, topic)
-    await_all(feed.start_running_totals(topic.stream(spark), totals.upsert, run))
-    return totals.read_or_empty()
+    return speed_layer_running_totals(spark, data_dir, topic=topic)
 
 
-def stream_running_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_updates(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, topic: Topic | None = None
+) -> DataFrame:
     """The speed layer's change log: every ten seconds, the new totals of the tickers that changed."""
-    folder, run = _new_run(spark, "change-log")
-    change_log = feed.change_log_store(spark, f"{folder}/log")
-    await_all(feed.start_change_log(_backlog(spark, data_dir, "feed_messages"), change_log, run))
+    run = run or _new_run(spark)
+    change_log = feed.change_log_store(spark, run.path("change_log"))
+    messages = topic.stream(spark) if topic else _in_order(spark, data_dir, "feed_messages")
+    await_all(feed.start_change_log(messages, change_log, run))
     return change_log.read_or_empty().drop("hour")
 
 
-def stream_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_archive(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Archive every message by day, set the unreadable ones aside, and count what was stored."""
-    folder, run = _new_run(spark, "archive")
-    await_all(feed.start_archive(stream_table(spark, data_dir, "feed_messages"), f"{folder}/messages", run))
-    return feed.archive_summary(feed.read_archive(spark, f"{folder}/messages"))
+    run = run or _new_run(spark)
+    await_all(feed.start_archive(_messages(spark, data_dir, run, topic), run.path("messages"), run))
+    return feed.archive_summary(feed.read_archive(spark, run.path("messages")))
 
 
-def stream_minute_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_bars_upsert(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, topic: Topic | None = None
+) -> DataFrame:
     """The live table of one-minute bars, each once and in its newest form."""
-    folder, run = _new_run(spark, "live-bars")
-    bars = feed.live_bar_store(spark, f"{folder}/bars")
-    await_all(feed.start_live_bars(stream_table(spark, data_dir, "feed_messages"), bars, run))
+    run = run or _new_run(spark)
+    bars = feed.live_bar_store(spark, run.path("live_bars"))
+    await_all(feed.start_live_bars(_messages(spark, data_dir, run, topic), bars, run))
     return bars.read_or_empty().drop("hour")
 
 
-def stream_minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_candles(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """One-minute candles from the trade feed, with invalid and very late trades set aside."""
-    folder, run = _new_run(spark, "candles")
-    candles = trades.candle_store(spark, f"{folder}/candles")
-    await_all(*trades.start_candles(stream_table(spark, data_dir, "price_ticks"), candles, f"{folder}/rejected", run))
+    run = run or _new_run(spark)
+    candles = trades.candle_store(spark, run.path("candles"))
+    await_all(*trades.start_candles(_ticks(spark, data_dir, run), candles, run.path("rejected_ticks"), run))
     return candles.read_or_empty().drop("hour")
 
 
-def stream_sliding_15_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_15_minutes(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Each ticker's price and volume over 15 minutes, every five minutes."""
-    folder, run = _new_run(spark, "spans")
-    spans = trades.span_store(spark, f"{folder}/spans")
-    await_all(trades.start_sliding_spans(stream_table(spark, data_dir, "price_ticks"), spans, run))
+    run = run or _new_run(spark)
+    spans = trades.span_store(spark, run.path("sliding_spans"))
+    await_all(trades.start_sliding_spans(_ticks(spark, data_dir, run), spans, run))
     return spans.read_or_empty().drop("hour")
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """The quote board: each ticker's last trade, with that day's open, high, low and volume."""
-    folder, run = _new_run(spark, "quotes")
-    quotes = trades.quote_store(spark, f"{folder}/quotes")
-    await_all(trades.start_quote_board(stream_table(spark, data_dir, "price_ticks"), quotes, run))
+    run = run or _new_run(spark)
+    quotes = trades.quote_store(spark, run.path("quotes"))
+    await_all(trades.start_quote_board(_ticks(spark, data_dir, run), quotes, run))
     return quotes.read_or_empty()
 
 
-def stream_trading_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trading_spells(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Each ticker's spells of continuous trading, which reveal halts and feed outages."""
-    folder, run = _new_run(spark, "spells")
-    activity = trades.activity_store(spark, f"{folder}/activity")
-    await_all(trades.start_activity(stream_table(spark, data_dir, "price_ticks"), activity, run))
+    run = run or _new_run(spark)
+    activity = trades.activity_store(spark, run.path("activity"))
+    await_all(trades.start_activity(_ticks(spark, data_dir, run), activity, run))
     return trades.trading_spells(activity.read_or_empty())
 
 
-def stream_price_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_limit_alerts(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """One alert per ticker, day and side on which trades reached the 7% ceiling or floor."""
-    folder, run = _new_run(spark, "alerts")
-    store, ticks = alerts.alert_store(spark, f"{folder}/alerts"), stream_table(spark, data_dir, "price_ticks")
+    run = run or _new_run(spark)
+    store, ticks = alerts.alert_store(spark, run.path("limit_alerts")), _ticks(spark, data_dir, run)
     await_all(alerts.start_limit_alerts(ticks, lambda: read_table(spark, data_dir, "daily_bars"), store, run))
     return store.read_or_empty().drop("first_id", "batch_id")
 
 
-def stream_live_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_indicators(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Each ticker's RSI and MACD after its last trade."""
-    folder, run = _new_run(spark, "live-indicators")
-    board = indicators.indicator_store(spark, f"{folder}/indicators")
-    await_all(indicators.start_live_indicators(_backlog(spark, data_dir, "price_ticks"), board.upsert, run))
+    run = run or _new_run(spark)
+    board = indicators.indicator_store(spark, run.path("live_indicators"))
+    await_all(indicators.start_live_indicators(_in_order(spark, data_dir, "price_ticks"), board.upsert, run))
     return board.read_or_empty()
 
 
-def stream_request_next_tick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dashboard request with the next trade of its ticker, unless none came within five minutes."""
-    folder, run = _new_run(spark, "requests")
-    outcomes = requests.outcome_store(spark, f"{folder}/outcomes")
-    asked, ticks = _backlog(spark, data_dir, "refresh_requests"), _backlog(spark, data_dir, "price_ticks")
+def stream_request_next_tick(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, feed_has_ended: bool = False
+) -> DataFrame:
+    """Each dashboard request with the next trade of its ticker, unless none came within five minutes.
+
+    A run that may be resumed leaves its newest requests waiting, unless the feed has ended.
+    """
+    feed_has_ended, run = feed_has_ended or run is None, run or _new_run(spark)
+    outcomes = requests.outcome_store(spark, run.path("request_outcomes"))
+    asked, ticks = _in_order(spark, data_dir, "refresh_requests"), _in_order(spark, data_dir, "price_ticks")
     await_all(requests.start_request_matching(asked, ticks, outcomes, run))
-    requests.close_request_matching(outcomes, run)
+    if feed_has_ended:
+        requests.close_request_matching(outcomes, run)
     return outcomes.read_or_empty().drop("hour")
 
 
-def _new_run(spark: SparkSession, label: str) -> tuple[str, StreamRun]:
-    folder = new_work_folder(spark, label)
-    return folder, StreamRun(f"{folder}/checkpoints", interval=None)
+def _new_run(spark: SparkSession) -> StreamRun:
+    return StreamRun(new_work_folder(spark, "stream"), interval=None)
+
+
+def _messages(spark: SparkSession, data_dir: str, run: StreamRun, topic: Topic | None) -> DataFrame:
+    return topic.stream(spark) if topic else stream_table(spark, data_dir, "feed_messages", run.files_per_batch)
+
+
+def _ticks(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
+    return stream_table(spark, data_dir, "price_ticks", run.files_per_batch)
 
 
-def _backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _in_order(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The files of a backlog may be in any order. So each batch takes all new files, and the job sorts them."""
     return stream_table(spark, data_dir, name, files_per_batch=None)

@@ -61,7 +61,9 @@ def start_request_matching(requests: DataFrame, ticks: DataFrame, outcomes: Stor
 
 def close_request_matching(outcomes: Store, run: StreamRun) -> None:
     """Once the feed has ended and the stream is stopped, time out the requests that still wait."""
-    waiting = _waiting_store(outcomes.spark, run).read_or_empty().where(F.isnotnull("request_id"))
+    state = _waiting_store(outcomes.spark, run)
+    state.recover()
+    waiting = state.read_or_empty().where(F.isnotnull("request_id"))
     no_trade = F.lit(None).cast("struct<received_at: timestamp_ntz, tick_id: bigint, price: double>")
     outcomes.upsert(_outcomes(waiting.withColumn("tick", no_trade)))
 
@@ -72,7 +74,7 @@ def _waiting_store(spark: SparkSession, run: StreamRun) -> Store:
         "ticker string, received_at timestamp_ntz, request_id bigint, tick_id bigint, price double, "
         "requests_until timestamp_ntz, batch_id bigint"
     )
-    return Store(spark, f"{run.checkpoint_dir}/request_matching_waiting", fields)
+    return Store(spark, run.path("state/request_matching"), fields)
 
 
 def _outcomes(matched: DataFrame) -> DataFrame:

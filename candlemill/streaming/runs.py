@@ -28,16 +28,21 @@ Sink = Callable[[DataFrame], object]
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where streams record their progress, how often they run, and how long they remember.
+    """Where streams keep their outputs and progress, how often they run, and how long they remember.
 
     Without an ``interval`` a stream works off what has arrived and stops. Without a ``memory`` it never
     forgets, and is exact however late or often a record comes. With one, state that is that much older
     than the newest event is freed, and records as old as that are ignored.
     """
 
-    checkpoint_dir: str
+    folder: str
     interval: timedelta | None = timedelta(seconds=10)
     memory: timedelta | None = None
+    files_per_batch: int = 1000
+
+    def path(self, name: str) -> str:
+        """A place in the run's folder."""
+        return f"{self.folder}/{name}"
 
     def with_event_time(self, rows: DataFrame, time: str) -> DataFrame:
         """Add ``event_time``, by which state is freed if it is part of that state's key."""
@@ -53,12 +58,12 @@ class StreamRun:
         """Start a stream, or resume the one that last ran under this name."""
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": duration(self.interval)}
         with default_settings(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint_dir}/{name}")
+            return writer.trigger(**trigger).start(checkpointLocation=self.path(f"checkpoints/{name}"))
 
-    def emit_changes(self, name: str, totals: DataFrame, sink: Sink | None) -> StreamingQuery:
-        """Send the changed rows of a streaming aggregate to ``sink``, or without one to the console."""
-        if sink is None:
-            return self.start(totals.sparkSession, name, totals.writeStream.outputMode("update").format("console"))
+    def emit_changes(self, name: str, totals: DataFrame, sink: Sink | str) -> StreamingQuery:
+        """Send the changed rows of a streaming aggregate to a function, or to a built-in sink such as 'console'."""
+        if isinstance(sink, str):
+            return self.start(totals.sparkSession, name, totals.writeStream.outputMode("update").format(sink))
         return self._each_batch(name, totals, lambda changed, _: sink(changed))
 
     def fold_into(
@@ -76,7 +81,8 @@ class StreamRun:
             saved = state.read_or_empty()
             with cached(batch):
                 if batch.count() and saved.where(F.col("batch_id") == batch_id).isEmpty():
-                    state.upsert(advance(saved.drop("batch_id"), batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+                    changed = advance(saved.drop("batch_id"), batch)
+                    state.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
         return self._each_batch(name, rows, apply)
 
