@@ -4,13 +4,13 @@ import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.errors import MissingInput, require_columns
-from candlemill.session import cached, checkpointed, default_settings, new_work_folder, task_count
+from candlemill.session import checkpointed, default_settings, new_work_folder, task_count
 from candlemill.sources.files import SUCCESS_MARK, Folder, staging_folder
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def local_rows(spark: SparkSession, fields: str, rows: Sequence[Sequence] = ())
 def written(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a work table in the shared folder, from which later passes read single columns."""
     path = new_work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    _writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -123,11 +123,9 @@ class Store:
             self.replace(rows)
         elif not self.key:
             self.rewrite_folders(rows)
-        else:
-            with cached(rows.select(*self.columns)) as changed:
-                if changed.count():
-                    kept = self.read_folders_of(changed).join(changed, self.key, "left_anti")
-                    self.rewrite_folders(kept.unionByName(changed))
+        elif not (changed := checkpointed(rows.select(*self.columns))).isEmpty():
+            kept = self.read_folders_of(changed).join(changed, self.key, "left_anti")
+            self.rewrite_folders(kept.unionByName(changed))
 
     def rewrite_folders(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders that they belong in, and leave the others alone.
@@ -136,7 +134,7 @@ class Store:
         :meth:`recover` can finish the swap after a stop at any point.
         """
         with staging_folder(self.spark, f"{self.path}.journal/") as entry:
-            rows.select(*self.columns).write.mode("append").parquet(entry.path)
+            _writer(rows.select(*self.columns)).mode("append").parquet(entry.path)
             entry.mark(SUCCESS_MARK)
             self._apply(entry)
 
@@ -159,7 +157,7 @@ class Store:
         if self.key:
             rows = rows.sortWithinPartitions(*dict.fromkeys([*folder_columns, *self.key]))
         options = {"partitionOverwriteMode": folders, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.mode(mode).partitionBy(*folder_columns).options(**options).parquet(path)
+        _writer(rows).mode(mode).partitionBy(*folder_columns).options(**options).parquet(path)
         return counter.get["rows"]
 
     def _file_fields(self) -> str:
@@ -222,3 +220,9 @@ class TickerStore(Store):
         rows, is_hashed = rows.where(F.isnotnull(self.subkey)), F.col("ticker").startswith(self.HASH_PREFIX)
         hashed = rows.where(is_hashed).withColumn("ticker", F.col("ticker_text"))
         return super()._from_files(rows.where(~is_hashed).union(hashed))
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Measured values rarely repeat. Building dictionaries for them takes most of a write's time and saves no space."""
+    measured = (name for name, kind in rows.dtypes if kind in ("double", "binary"))
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in measured})

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlemill.functions.calendar import as_instant
 from candlemill.operators.cleaning import is_valid_tick
-from candlemill.session import cached, default_settings, task_count
+from candlemill.session import checkpointed, default_settings, task_count
 from candlemill.sources.stores import Store, local_rows
 
 # State lives on disk, and each batch uploads only its changes.
@@ -78,11 +78,10 @@ class StreamRun:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             state.recover()
-            saved = state.read_or_empty()
-            with cached(batch):
-                if batch.count() and saved.where(F.col("batch_id") == batch_id).isEmpty():
-                    changed = advance(saved.drop("batch_id"), batch)
-                    state.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            saved, batch = state.read_or_empty(), checkpointed(batch)
+            if not batch.isEmpty() and saved.where(F.col("batch_id") == batch_id).isEmpty():
+                changed = advance(saved.drop("batch_id"), batch)
+                state.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
         return self._each_batch(name, rows, apply)
 

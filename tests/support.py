@@ -1,7 +1,10 @@
 """Helpers to land small tables, run the SQL statements and compare results."""
 
 import json
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -10,6 +13,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from candlemill.operators.arrays import arrow_schema
+from candlemill.operators.sql import FEATURES
 from candlemill.sources.tables import SCHEMAS, table_path
 
 
@@ -20,11 +24,12 @@ def as_table(name, rows):
 
 
 def land(data_dir, name, rows):
-    """Add one file to a landed table."""
+    """Add one file to a landed table. A running stream sees it only once it is whole."""
     folder = Path(table_path(data_dir, name))
     folder.mkdir(parents=True, exist_ok=True)
-    table = rows if isinstance(rows, pa.Table) else as_table(name, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    target, unfinished = folder / f"part-{len(list(folder.iterdir())):03}.parquet", folder / ".unfinished"
+    pq.write_table(as_table(name, rows), unfinished)
+    unfinished.rename(target)
 
 
 def landed(spark, name, rows):
@@ -42,6 +47,35 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+def frame(rows):
+    """A result in pandas."""
+    return rows.toArrow().to_pandas()
+
+
+def feature_frame(data_dir, table="features"):
+    """The feature rows by SQL, in order; the table 'scorable' also has those without targets."""
+    return run_sql(f"WITH RECURSIVE {FEATURES} FROM {table} ORDER BY ticker, bar_time", data_dir).to_pandas()
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stopping(owner, name, after_calls=0):
+    """Make a function crash: instead of its first call, or just when it has finished that many."""
+    original, calls = getattr(owner, name), count(1)
+
+    def crashing(*arguments, **keywords):
+        result = original(*arguments, **keywords) if after_calls else None
+        if next(calls) >= after_calls:
+            raise Stopped(name)
+        return result
+
+    with patch.object(owner, name, crashing):
+        yield
+
+
 def data_files(folder):
     """The Parquet files below a folder, each with the time at which it was written."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
