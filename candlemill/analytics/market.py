@@ -8,7 +8,7 @@ from candlemill.functions.market import limit_side
 from candlemill.functions.numbers import FLAT_VARIANCE, pct_of
 from candlemill.operators.cleaning import BAR_KEY
 from candlemill.operators.features import HORIZONS
-from candlemill.operators.indicators import with_moving_statistics
+from candlemill.operators.indicators import with_moving_averages
 from candlemill.operators.rolling import Covariance, with_rolling
 from candlemill.operators.series import BARS, bar_returns, forward_return_pct, numbered
 from candlemill.operators.skew import broadcast_if_small, row_count, with_running
@@ -36,7 +36,7 @@ def breadth(series: DataFrame) -> DataFrame:
     """For each bar time, how many tickers rose, fell, closed at a limit or stand above their 50-day average."""
     close, previous = F.col("close_price"), F.col("ref_price")
     days = (
-        with_moving_statistics(numbered(series))
+        with_moving_averages(series)
         .groupBy("bar_time")
         .agg(
             F.count("*").alias("tickers"),

@@ -9,7 +9,7 @@ from candlemill.functions.calendar import YEAR, time_literal
 from candlemill.functions.market import limit_side
 from candlemill.functions.numbers import change_pct, pct_of
 from candlemill.operators.cleaning import BAR_KEY
-from candlemill.operators.indicators import WARM_UP_BARS, with_moving_statistics, with_oscillators
+from candlemill.operators.indicators import WARM_UP_BARS, with_chart_indicators, with_moving_averages, with_oscillators
 from candlemill.operators.series import BARS, forward_return_pct, labelled_runs, numbered
 
 # Differences below these margins are rounding noise, not signals.
@@ -38,7 +38,7 @@ def average_crossovers(series: DataFrame) -> DataFrame:
         )
         crossings.append(F.when(F.col(side) != BARS.last_known(side), crossing))
     return (
-        with_moving_statistics(numbered(series))
+        with_moving_averages(series)
         .withColumn("forward_5_pct", forward_return_pct(5))
         .withColumns(sides)
         .withColumn("crossings", F.array(*crossings))
@@ -52,7 +52,7 @@ def band_breakouts(series: DataFrame) -> DataFrame:
     close = F.col("close_price")
     above, below = close - F.col("bb_high"), F.col("bb_low") - close
     sided = (
-        with_moving_statistics(numbered(series))
+        with_moving_averages(series)
         .withColumn("forward_5_pct", forward_return_pct(5))
         .withColumn("side", F.when(above > PRICE_MARGIN, "above").when(below > PRICE_MARGIN, "below"))
     )
@@ -155,7 +155,7 @@ def screener(series: DataFrame, as_of: datetime | None) -> DataFrame:
     }
     zone = F.when(rsi < OVERSOLD, "oversold").when(rsi > OVERBOUGHT, "overbought").otherwise("neutral")
     return (
-        with_moving_statistics(with_oscillators(numbered(series)))
+        with_chart_indicators(series)
         .withColumn("year_close", F.when(F.col("bar_time") >= end - F.lit(YEAR), close))
         .withColumns(indicators)
         .where((F.col("bar_time") == end) & (F.col("time_idx") >= WARM_UP_BARS))

@@ -12,7 +12,7 @@ from candlemill.operators.cleaning import tick_series
 from candlemill.operators.indicators import with_oscillators
 from candlemill.operators.long_series import CHUNK_KEYS, in_chunks
 from candlemill.operators.messages import valid_requests
-from candlemill.operators.rolling import Mean, with_rolling
+from candlemill.operators.rolling import Mean
 from candlemill.operators.series import SeriesLayout, numbered
 from candlemill.operators.skew import Running, hot_keys, with_running
 
@@ -29,10 +29,9 @@ def trend_indicators(landed: DataFrame) -> DataFrame:
     """Moving average, RSI and MACD after every trade."""
     chunks = in_chunks(tick_series(landed, "tick_time", "price"), TICK_CHUNKS.order, hot_keys(landed, "ticker"))
     series = numbered(chunks, TICK_CHUNKS, F.col("rows_before"))
-    averaged = with_rolling(series, {"sma20": Mean("price", 20)}, TICK_CHUNKS)
     tick_no = (F.col("time_idx") + 1).alias("tick_no")
     return (
-        with_oscillators(averaged, TICK_CHUNKS)
+        with_oscillators(series, TICK_CHUNKS, {"sma20": Mean("price", 20)})
         .where(~F.col("is_copy"))
         .select("tick_id", "ticker", tick_no, "price", "sma20", "rsi14", "macd", "macd_signal")
     )

@@ -11,11 +11,10 @@ from candlemill.forecasting.moments import mean_and_covariance, moments_before
 from candlemill.forecasting.move_model import (
     LASTING_PENALTY,
     SIGNALS,
-    MoveModel,
     fitted,
-    forecast_close,
     move_moments,
     with_forecast,
+    with_pooled_forecast,
     with_signals,
 )
 from candlemill.forecasting.training import tuned_models
@@ -44,13 +43,13 @@ def holdout_comparison(series: DataFrame, report_path: str) -> DataFrame:
     training = rows.where(F.col("bar_time") < cut).withColumns(known)
     parts = move_moments(per_horizon(training, actual=TARGETS).where(F.isnotnull("actual")), F.col("horizon"))
     pooled = {horizon: fitted(parts.get(horizon)) for horizon in HORIZONS}
-    tuned = tuned_models(training, pooled, MIN_TRAINING_ROWS).select("ticker", "horizon", *MoveModel._fields)
+    tuned = tuned_models(training, pooled, MIN_TRAINING_ROWS)
 
     tested = per_horizon(rows.where((F.col("bar_time") > cut) & (F.col("row_no") >= WINDOW_ROWS - 1)), actual=TARGETS)
+    tested = with_pooled_forecast(tested, pooled, "horizon", "pooled_forecast")
     forecasts = checkpointed(
-        with_forecast(tested, "horizon", pooled, "pooled_forecast")
-        .join(tuned, ["ticker", "horizon"], "left")
-        .withColumn("tuned_forecast", F.coalesce(forecast_close(), "pooled_forecast"))
+        with_forecast(tested, tuned, ["ticker", "horizon"])
+        .withColumn("tuned_forecast", F.coalesce("forecast", "pooled_forecast"))
         .select(*BAR_KEY, "horizon", "close_price", "actual", "pooled_forecast", "tuned_forecast")
     )
     errors = _errors(baseline_rmse="close_price", pooled_rmse="pooled_forecast", tuned_rmse="tuned_forecast")
@@ -69,7 +68,7 @@ def walk_forward(series: DataFrame, report_path: str) -> DataFrame:
 
     train_rows = F.lit([known[month].rows if month in known else 0 for month in months])
     forecasts = checkpointed(
-        with_forecast(rows, "month_no", {month: fitted(moments) for month, moments in known.items()})
+        with_pooled_forecast(rows, {month: fitted(moments) for month, moments in known.items()}, "month_no")
         .withColumn("train_rows", F.get(train_rows, F.col("month_no") - months[0]).cast("bigint"))
         .select(*BAR_KEY, "train_rows", "close_price", "actual", "forecast")
     )
@@ -114,7 +113,7 @@ def forecast_ranges(series: DataFrame) -> DataFrame:
         + MARKET_SHARE * market_variance
     )
     forecast, deviation = F.col("forecast"), F.col("close_price") * F.sqrt(variance) / 100
-    centred = with_forecast(rows, "horizon", {1: fitted(moments)})
+    centred = with_pooled_forecast(rows, {1: fitted(moments)}, "horizon")
     surprise = F.percentile_approx((F.col("actual") - forecast) / deviation, INTERVAL_SHARES, QUANTILE_ACCURACY)
     below, above = centred.where(is_training).agg(surprise).first()[0]
     return centred.where(F.col("bar_time") > cut).select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.errors import require_columns
 from candlemill.operators.cleaning import BAR_KEY
 from candlemill.operators.features import HORIZONS, MODEL_FEATURES, TARGETS, WINDOW_ROWS, feature_vector
-from candlemill.operators.scaling import Ranges, bounds, scaled_by_bounds, unscaled
+from candlemill.operators.scaling import Ranges, array_widths, bounds, scaled_array
 from candlemill.operators.series import BARS
 from candlemill.session import checkpointed, task_count
 from candlemill.sources.stores import Store, local_rows
@@ -78,12 +78,16 @@ def scale_per_ticker(features: DataFrame, scalers: Store) -> DataFrame:
     require_columns(features, TRAINING_COLUMNS)
     rows = checkpointed(features.selectExpr(*TRAINING_COLUMNS))
     scalers.replace(rows.groupBy("ticker").agg(*bounds(MODEL_FEATURES, "x"), *bounds(TARGETS, "y")))
-    targets = scaled_by_bounds(TARGETS, "y")
-    return rows.join(scalers.read_or_empty(), "ticker").selectExpr(
-        *BAR_KEY,
-        f"array({', '.join(scaled_by_bounds(MODEL_FEATURES, 'x'))}) AS features",
-        *(f"{target} AS scaled_t{horizon}" for target, horizon in zip(targets, HORIZONS)),
-        f"{unscaled(targets[0], 'y_min[0]', 'y_max[0]')} AS restored_t1",
+    targets = F.col("targets")
+    return (
+        rows.join(scalers.read_or_empty().select("*", array_widths("x"), array_widths("y")), "ticker")
+        .withColumn("targets", scaled_array(F.array(*TARGETS), "y"))
+        .select(
+            *BAR_KEY,
+            scaled_array(feature_vector(), "x").alias("features"),
+            *(targets[place].alias(f"scaled_t{horizon}") for place, horizon in enumerate(HORIZONS)),
+            (F.col("y_min")[0] + targets[0] * F.col("y_width")[0]).alias("restored_t1"),
+        )
     )
 
 

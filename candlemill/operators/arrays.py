@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,9 +20,16 @@ def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
+def as_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A numeric column as doubles, with NaN for null. A column of equally long arrays becomes a matrix."""
+    if pa.types.is_list(column.type):
+        return as_numpy(pc.list_flatten(column)).reshape(len(column), -1)
+    return np.asarray(column, dtype=np.float64)
+
+
 def matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """Numeric columns side by side, as doubles."""
-    return np.column_stack([np.asarray(rows[name], dtype=np.float64) for name in columns])
+    """Numeric columns side by side."""
+    return np.column_stack([as_numpy(rows[name]) for name in columns])
 
 
 def rms(values: np.ndarray) -> float:
@@ -42,9 +50,10 @@ def with_trailing_windows(
     Windows exist only inside the task, so they never multiply the size of a shuffle. Those of a
     ticker's first ``length - 1`` rows reach into the ticker before it, and callers leave them out.
     """
-    earlier = np.zeros((length - 1, len(columns)))
+    earlier = 0
     for batch in batches:
-        values = np.concatenate([earlier, matrix(batch, columns)])
+        values = np.pad(matrix(batch, columns), [(length - 1, 0), (0, 0)])
+        values[: length - 1] = earlier
         yield batch, trailing_windows(values, length)
         earlier = values[batch.num_rows :]
 

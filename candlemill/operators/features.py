@@ -93,13 +93,14 @@ def feature_rows(series: DataFrame, require_targets: bool = True, keep: Sequence
     ``require_targets=False`` to keep the newest bars, whose future is unknown. ``keep`` names
     further columns of ``series`` to pass through.
     """
-    from_neighbours = with_chart_indicators(
-        series,
-        days_since_start=whole_days_between(BARS.so_far("first(bar_time)"), "bar_time"),
-        ceiling_floor=limit_side("close_price", "ref_price"),
-        **{f"close_lag{lag}": BARS.earlier("close_price", lag) for lag in LAGS},
-        **{f"volume_lag{lag}": BARS.earlier("double(volume)", lag) for lag in LAGS},
-        **{target: BARS.later("close_price", horizon) for target, horizon in zip(TARGETS, HORIZONS)},
+    from_neighbours = with_chart_indicators(series).withColumns(
+        {
+            "days_since_start": whole_days_between(BARS.so_far("first(bar_time)"), "bar_time"),
+            "ceiling_floor": limit_side("close_price", "ref_price"),
+            **{f"close_lag{lag}": BARS.earlier("close_price", lag) for lag in LAGS},
+            **{f"volume_lag{lag}": BARS.earlier("volume", lag).cast("double") for lag in LAGS},
+            **{target: BARS.later("close_price", horizon) for target, horizon in zip(TARGETS, HORIZONS)},
+        }
     )
     derived = from_neighbours.selectExpr("*", *(f"{formula} AS {name}" for name, formula in _ROW_FORMULAS.items()))
     largest = F.expr(f"greatest({', '.join(f'abs({name})' for name in _FIRST_TO_OVERFLOW)})")

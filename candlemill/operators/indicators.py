@@ -1,12 +1,13 @@
 """Technical indicators on numbered series: moving averages, Bollinger bands, RSI and MACD."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from candlemill.functions.numbers import change_pct
-from candlemill.operators.rolling import Covariance, Mean, with_rolling
-from candlemill.operators.series import BARS, SeriesLayout, numbered
-from candlemill.operators.smoothing import Ema, with_emas
+from candlemill.operators.rolling import Covariance, Mean, Statistics, rolling_steps, with_rolling
+from candlemill.operators.series import BARS, SeriesLayout, numbered, with_sql
+from candlemill.operators.smoothing import Ema, in_blocks, with_emas
 
 # The customary indicator settings: SMA 5/20/50, Bollinger 20 x 2, volatility 20, RSI 14 and MACD 12/26/9.
 PRICE_AVERAGE_BARS = (5, 20, 50)
@@ -25,31 +26,46 @@ CHART_INDICATORS = (
     *("rsi14", "bb_high", "bb_low", "bb_mid", "macd", "macd_signal"),
 )
 
+_MOVING_STATISTICS = {
+    **{f"sma{bars}": Mean("close_price", bars) for bars in PRICE_AVERAGE_BARS},
+    **{f"volume_ma{bars}": Mean("volume", bars) for bars in VOLUME_AVERAGE_BARS},
+    "bb_mid": Mean("close_price", BAND_BARS),
+    "close_variance": Covariance("close_price", "close_price", BAND_BARS),
+    "change_variance": Covariance("price_change_pct", "price_change_pct", VOLATILITY_BARS),
+}
+# The bands use the population deviation of the closes, volatility the sample deviation of their changes.
+_DEVIATIONS = {
+    "bb_high": f"bb_mid + {BAND_DEVIATIONS} * sqrt(close_variance)",
+    "bb_low": f"bb_mid - {BAND_DEVIATIONS} * sqrt(close_variance)",
+    "historical_volatility_20": (
+        f"if(time_idx >= {VOLATILITY_BARS}, sqrt(change_variance * {VOLATILITY_BARS} / {VOLATILITY_BARS - 1}), NULL)"
+    ),
+}
+
+
+def with_moving_averages(series: DataFrame) -> DataFrame:
+    """Number a clean bar series and add its change, moving averages, Bollinger bands and volatility.
+
+    Each is null during its warm-up. Spark leaves out the work for those that a query does not use.
+    """
+    return with_sql(with_rolling(_with_change(series), _MOVING_STATISTICS), _DEVIATIONS)
 
-def with_moving_statistics(series: DataFrame) -> DataFrame:
-    """Add the daily change, moving averages, Bollinger bands and volatility to numbered bars.
 
-    The bands use the population deviation of the closes, volatility the sample deviation of the changes.
-    Spark leaves out the work for whichever of these a query does not use.
-    """
-    statistics = {
-        **{f"sma{bars}": Mean("close_price", bars) for bars in PRICE_AVERAGE_BARS},
-        **{f"volume_ma{bars}": Mean("volume", bars) for bars in VOLUME_AVERAGE_BARS},
-        "bb_mid": Mean("close_price", BAND_BARS),
-        "close_variance": Covariance("close_price", "close_price", BAND_BARS),
-        "change_variance": Covariance("price_change_pct", "price_change_pct", VOLATILITY_BARS),
-    }
-    volatility = f"sqrt(change_variance * {VOLATILITY_BARS} / {VOLATILITY_BARS - 1})"
-    changes = series.withColumn("price_change_pct", change_pct("close_price", "ref_price"))
-    return with_rolling(changes, statistics).selectExpr(
-        "*",
-        f"bb_mid + {BAND_DEVIATIONS} * sqrt(close_variance) AS bb_high",
-        f"bb_mid - {BAND_DEVIATIONS} * sqrt(close_variance) AS bb_low",
-        f"CASE WHEN time_idx >= {VOLATILITY_BARS} THEN {volatility} END AS historical_volatility_20",
-    )
+def with_chart_indicators(series: DataFrame) -> DataFrame:
+    """Like :func:`with_moving_averages`, with RSI and MACD as well."""
+    return with_sql(with_oscillators(_with_change(series), BARS, _MOVING_STATISTICS), _DEVIATIONS)
+
 
+def with_oscillators(series: DataFrame, layout: SeriesLayout = BARS, statistics: Statistics | None = None) -> DataFrame:
+    """Add RSI, MACD and its signal line to a numbered series, and any rolling ``statistics`` in the same passes."""
+    *passes, formulas = rolling_steps(statistics or {}, in_blocks(layout))
+    added = (f"{value} AS {name}" for name, value in (oscillators() | formulas).items())
+    return with_smoothed(series, layout, alongside=passes).selectExpr(*series.columns, *added)
 
-def with_smoothed(series: DataFrame, layout: SeriesLayout = BARS, resume: bool = False) -> DataFrame:
+
+def with_smoothed(
+    series: DataFrame, layout: SeriesLayout, resume: bool = False, alongside: Sequence[Mapping[str, str]] = ()
+) -> DataFrame:
     """Add the five exponential averages behind RSI and MACD to a numbered series.
 
     With ``resume`` the series has these columns already. Where its first row holds a saved state
@@ -68,30 +84,21 @@ def with_smoothed(series: DataFrame, layout: SeriesLayout = BARS, resume: bool =
     )
     signal_starts = f"{is_first} OR time_idx + 1 = {SLOW_BARS}"
     of_macd = average("macd_signal", _macd("time_idx + 1"), 2 / (SIGNAL_BARS + 1), signal_starts)
-    return with_emas(series, layout.keys, of_prices, of_macd)
+    return with_emas(series, layout, of_prices, of_macd, alongside=alongside)
 
 
-def oscillators(bars: str = "time_idx + 1") -> dict[str, Column]:
-    """``rsi14``, ``macd`` and ``macd_signal`` from the smoothed columns, each null until ``bars`` suffice for it."""
+def oscillators(bars: str = "time_idx + 1") -> dict[str, str]:
+    """SQL for RSI, MACD and its signal from the smoothed columns, each null until ``bars`` suffice for it."""
     strength = "if(avg_loss = 0, 100D, 100 - 100 / (1 + avg_gain / avg_loss))"
     return {
-        "rsi14": F.expr(f"CASE WHEN {bars} >= {RSI_BARS} THEN {strength} END"),
-        "macd": F.expr(_macd(bars)),
-        "macd_signal": F.expr(f"CASE WHEN {bars} >= {SLOW_BARS + SIGNAL_BARS - 1} THEN macd_signal END"),
+        "rsi14": f"CASE WHEN {bars} >= {RSI_BARS} THEN {strength} END",
+        "macd": _macd(bars),
+        "macd_signal": f"CASE WHEN {bars} >= {SLOW_BARS + SIGNAL_BARS - 1} THEN macd_signal END",
     }
 
 
-def with_oscillators(series: DataFrame, layout: SeriesLayout = BARS) -> DataFrame:
-    """Add RSI, MACD and its signal line to a numbered series."""
-    return with_smoothed(series, layout).withColumns(oscillators())
-
-
-def with_chart_indicators(series: DataFrame, **more: Column) -> DataFrame:
-    """Number a clean bar series and add the eleven chart indicators, each null during its warm-up.
-
-    Window columns given as ``more`` are computed in the same pass over the rows.
-    """
-    return with_moving_statistics(with_smoothed(numbered(series)).withColumns(oscillators() | more))
+def _with_change(series: DataFrame) -> DataFrame:
+    return numbered(series).withColumn("price_change_pct", change_pct("close_price", "ref_price"))
 
 
 def _macd(bars: str) -> str:

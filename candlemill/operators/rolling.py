@@ -1,18 +1,19 @@
 """Means and covariances of the last rows of a series.
 
-Spark adds up a sliding frame anew for every row, so a frame of 50 rows costs 50 steps. Here only blocks
-of five rows slide, and a longer span joins the summaries of its blocks. Unlike differences of running
-totals this loses no precision: a flat price has no variance, and an outlier leaves no trace.
+Spark adds up a sliding frame anew for every row, so a frame of 50 rows costs 50 steps. Here only a
+stretch of five rows slides, and a longer span joins the summaries of its stretches. Unlike differences
+of running totals this loses no precision: a flat price has no variance, and an outlier leaves no trace.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from candlemill.operators.series import BARS, SeriesLayout
+from candlemill.operators.series import BARS, SeriesLayout, with_sql
 
-BLOCK_ROWS = 5
+STRETCH_ROWS = 5
 
 
 class Mean(NamedTuple):
@@ -30,39 +31,46 @@ class Covariance(NamedTuple):
     rows: int
 
 
-def with_rolling(series: DataFrame, statistics: Mapping[str, Mean | Covariance], layout: SeriesLayout = BARS) -> DataFrame:
-    """Add one column per statistic, null until the series has enough rows. Null inputs count as 0."""
-    summaries, earlier = {}, {}
+Statistics = Mapping[str, Mean | Covariance]
 
-    def blocks(function: str, columns: Sequence[str], rows: int) -> list[str]:
-        """Order the summaries of the blocks that make up a span, and return their names, newest first."""
-        if rows % BLOCK_ROWS:
-            raise ValueError(f"a span of {rows} rows is no multiple of {BLOCK_ROWS}")
-        name = "_".join(["block", function, *columns])
-        # Inputs that cannot be null keep the null checks out of the frame's inner loop.
+
+def with_rolling(series: DataFrame, statistics: Statistics) -> DataFrame:
+    """Add one column per statistic to numbered bars, null until there are enough of them. Null inputs count as 0."""
+    return reduce(with_sql, rolling_steps(statistics, BARS), series).selectExpr(*series.columns, *statistics)
+
+
+def rolling_steps(statistics: Statistics, layout: SeriesLayout) -> list[dict[str, str]]:
+    """The SQL columns of two window passes, and those of the statistics, which read them.
+
+    No value on the way can be null. That keeps the generated code small enough for the JVM to compile.
+    """
+    latest, earlier, formulas = {}, {}, {}
+
+    def stretches(function: str, columns: Sequence[str], rows: int) -> list[str]:
+        """Plan the summaries of the stretches that make up a span, and return their names, newest first."""
+        if rows % STRETCH_ROWS:
+            raise ValueError(f"a span of {rows} rows is no multiple of {STRETCH_ROWS}")
+        name = "_".join([function, *columns])
         inputs = ", ".join(f"coalesce(double({column}), 0D)" for column in columns)
-        frame = layout.over(f"ROWS {BLOCK_ROWS - 1} PRECEDING")
-        summaries[name] = f"CASE WHEN time_idx >= {BLOCK_ROWS - 1} THEN {function}({inputs}) {frame} END"
-        lags = {f"{name}_{age}": f"lag({name}, {age}) {layout.over()}" for age in range(BLOCK_ROWS, rows, BLOCK_ROWS)}
+        latest[name] = f"coalesce({function}({inputs}) {layout.over(f'ROWS {STRETCH_ROWS - 1} PRECEDING')}, 0D)"
+        ages = range(STRETCH_ROWS, rows, STRETCH_ROWS)
+        lags = {f"{name}_{age}": f"lag({name}, {age}, 0D) {layout.over()}" for age in ages}
         earlier.update(lags)
         return [name, *lags]
 
-    formulas = {}
     for name, (*columns, rows) in statistics.items():
-        means = [blocks("avg", [column], rows) for column in columns]
-        formulas[name] = _mean(*means) if len(columns) == 1 else _covariance(blocks("covar_pop", columns, rows), *means)
-
-    for step in (summaries, earlier, formulas):
-        series = series.selectExpr("*", *(f"{value} AS {name}" for name, value in step.items()))
-    return series.drop(*summaries, *earlier)
+        means = [stretches("avg", [column], rows) for column in columns]
+        value = _mean(*means) if len(columns) == 1 else _covariance(stretches("covar_pop", columns, rows), *means)
+        formulas[name] = f"if(time_idx >= {rows - 1}, {value}, NULL)"
+    return [latest, earlier, formulas]
 
 
 def _mean(values: Sequence[str]) -> str:
-    return f"(({' + '.join(values)}) / {len(values)}D)"
+    return f"(({' + '.join(values)}) * {1 / len(values)}D)"
 
 
-def _covariance(within_blocks: Sequence[str], means: Sequence[str], other_means: Sequence[str]) -> str:
-    """The mean covariance within the blocks, plus the covariance of their means, measured from the newest."""
+def _covariance(within_stretches: Sequence[str], means: Sequence[str], other_means: Sequence[str]) -> str:
+    """The mean covariance within the stretches, plus the covariance of their means, measured from the newest."""
     shifts, other_shifts = ([f"({mean} - {each[0]})" for mean in each] for each in (means, other_means))
     products = [f"{shift} * {other}" for shift, other in zip(shifts, other_shifts)]
-    return f"{_mean(within_blocks)} + ({_mean(products)} - {_mean(shifts)} * {_mean(other_shifts)})"
+    return f"{_mean(within_stretches)} + ({_mean(products)} - {_mean(shifts)} * {_mean(other_shifts)})"

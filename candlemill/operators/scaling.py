@@ -39,9 +39,15 @@ def bounds(columns: Sequence[str], prefix: str) -> list[Column]:
     ]
 
 
-def scaled_by_bounds(columns: Sequence[str], prefix: str) -> list[str]:
-    """SQL that scales each column by the arrays that :func:`bounds` made."""
-    return [scaled(name, f"{prefix}_min[{place}]", f"{prefix}_max[{place}]") for place, name in enumerate(columns)]
+def array_widths(prefix: str) -> Column:
+    """``<prefix>_width``: what scaling by the arrays of :func:`bounds` divides by. Add it before joining to rows."""
+    return F.expr(f"zip_with({prefix}_min, {prefix}_max, (low, high) -> {_width('low', 'high')}) AS {prefix}_width")
+
+
+def scaled_array(values: Column, prefix: str) -> Column:
+    """An array scaled by ``<prefix>_min`` and ``<prefix>_width``."""
+    above_low = F.zip_with(values, f"{prefix}_min", lambda value, low: value - low)
+    return F.zip_with(above_low, f"{prefix}_width", lambda value, width: value / width)
 
 
 @dataclass(frozen=True)

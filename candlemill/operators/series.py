@@ -4,6 +4,7 @@ A clean series has one bar per session or minute, so the calendar bounds its len
 sort it. Tick series have no such bound; ``operators.long_series`` cuts them up first.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,6 +53,11 @@ class SeriesLayout:
 BARS = SeriesLayout(keys=("ticker",), order=("bar_time",), price="close_price")
 
 
+def with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns that are given as SQL."""
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+
+
 def numbered(series: DataFrame, layout: SeriesLayout = BARS, rows_before: Column | None = None) -> DataFrame:
     """Add ``time_idx``, the position counted from 0 or ``rows_before``, and ``ref_price``, the previous price."""
     position = layout.position() if rows_before is None else layout.position() + rows_before

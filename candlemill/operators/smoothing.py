@@ -8,10 +8,14 @@ block of rows and each block inherits the closing values of the blocks before it
 import math
 import sys
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from candlemill.operators.series import SeriesLayout, with_sql
 
 BLOCK_ROWS = 2048
 SMALLEST_WEIGHT = 1e-250
@@ -30,42 +34,43 @@ def memory_rows(alpha: float) -> int:
     return math.ceil(math.log(sys.float_info.min) / math.log1p(-alpha))
 
 
-def with_emas(series: DataFrame, keys: Sequence[str], *stages: Mapping[str, Ema]) -> DataFrame:
+def in_blocks(layout: SeriesLayout) -> SeriesLayout:
+    """The same order of rows, written so that its windows reuse the sort by block."""
+    return replace(layout, order=("block", "time_idx"))
+
+
+def with_emas(
+    series: DataFrame, layout: SeriesLayout, *stages: Mapping[str, Ema], alongside: Sequence[Mapping[str, str]] = ()
+) -> DataFrame:
     """Add one column per average to series numbered by ``time_idx``.
 
     The averages of a stage may read those of earlier stages. Inputs may be null only before their start.
+    Each stage passes over the series :func:`in_blocks`, and can compute one set of window columns ``alongside``.
     """
-    series = series.selectExpr(
-        "*", f"time_idx DIV {BLOCK_ROWS} AS block", f"{BLOCK_ROWS - 1} - time_idx % {BLOCK_ROWS} AS rows_left"
-    )
-    for averages in stages:
-        series = _with_stage(series, ", ".join(keys), averages)
-    return series.drop("block", "rows_left", *(f"{name}_weight" for averages in stages for name in averages))
+    places = {"block": f"time_idx DIV {BLOCK_ROWS}", "rows_left": f"{BLOCK_ROWS - 1} - time_idx % {BLOCK_ROWS}"}
+    steps = [places]
+    for averages, others in zip_longest(stages, alongside, fillvalue={}):
+        weights, within_block, complete = _stage_steps(layout, averages)
+        steps += [weights, within_block, complete | others]
+    return reduce(with_sql, steps, series).drop(*places, *(f"{name}_weight" for stage in stages for name in stage))
 
 
-def _with_stage(series: DataFrame, keys: str, averages: Mapping[str, Ema]) -> DataFrame:
+def _stage_steps(layout: SeriesLayout, averages: Mapping[str, Ema]) -> list[dict[str, str]]:
+    own_block = replace(layout, keys=(*layout.keys, "block"), order=("time_idx",)).over("ROWS UNBOUNDED PRECEDING")
     weights, within_block, complete = {}, {}, {}
     for name, (value, alpha, starts) in averages.items():
         weight, block_decay = f"{name}_weight", (1 - alpha) ** BLOCK_ROWS
         if block_decay < SMALLEST_WEIGHT:
             raise ValueError(f"the smoothing factor {alpha} is too large for blocks of {BLOCK_ROWS} rows")
-        weights[weight] = F.expr(f"pow({1 - alpha!r}D, rows_left)")
-        within_block[name] = F.expr(
-            f"sum(({value}) * if({starts}, 1D, {alpha!r}D) * {weight}) "
-            f"OVER (PARTITION BY {keys}, block ORDER BY time_idx ROWS UNBOUNDED PRECEDING) / {weight}"
-        )
-        inherited = " + ".join(
-            f"{_closing_value(name, keys, age)} * {block_decay**age!r}D"
-            for age in range(math.ceil(memory_rows(alpha) / BLOCK_ROWS))
-        )
-        complete[name] = F.expr(f"{name} + ({inherited}) * ({block_decay!r}D / {weight})")
-    return series.withColumns(weights).withColumns(within_block).withColumns(complete)
-
-
-def _closing_value(name: str, keys: str, age: int) -> str:
-    """The last value of the previous block (age 0) or an older one. Ordering by block reuses the existing sort."""
-    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {1 + age * BLOCK_ROWS} PRECEDING"
-    return (
-        f"coalesce(last(if(rows_left = 0, {name}, NULL)) IGNORE NULLS "
-        f"OVER (PARTITION BY {keys} ORDER BY block, time_idx {frame}), 0D)"
-    )
+        weights[weight] = f"pow({1 - alpha!r}D, rows_left)"
+        within_block[name] = f"sum(({value}) * if({starts}, 1D, {alpha!r}D) * {weight}) {own_block} / {weight}"
+        ages = range(math.ceil(memory_rows(alpha) / BLOCK_ROWS))
+        inherited = " + ".join(f"{_closing_value(name, layout, age)} * {block_decay**age!r}D" for age in ages)
+        complete[name] = f"{name} + ({inherited}) * ({block_decay!r}D / {weight})"
+    return [weights, within_block, complete]
+
+
+def _closing_value(name: str, layout: SeriesLayout, age: int) -> str:
+    """The last value of the previous block (age 0) or of an older one."""
+    before = in_blocks(layout).over(f"ROWS BETWEEN UNBOUNDED PRECEDING AND {1 + age * BLOCK_ROWS} PRECEDING")
+    return f"coalesce(last(if(rows_left = 0, {name}, NULL)) IGNORE NULLS {before}, 0D)"

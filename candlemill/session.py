@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.compression.codec": "snappy",
     # The indicator plan alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so Spark should rather split it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

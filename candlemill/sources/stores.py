@@ -193,11 +193,9 @@ class TickerStore(Store):
         ``removed`` must not depend on the table's files any more, so checkpoint them first.
         """
         losers = removed.select("ticker").distinct()
-        kept = stored.join(losers, "ticker", "left_semi").join(removed, self.key, "left_anti")
-        content = checkpointed(kept.unionByName(added.select(*self.columns).join(losers, "ticker", "left_semi")))
-        # A folder is swapped only if a row goes there, so a ticker that is left with none gets a blank one.
-        blanks = losers.join(content, "ticker", "left_anti")
-        self.rewrite_folders(content.unionByName(blanks, allowMissingColumns=True))
+        kept = stored.join(removed, self.key, "left_anti")
+        # A folder is swapped only if a row goes there. The outer join gives a blank one to a ticker left with none.
+        self.rewrite_folders(losers.join(kept.unionByName(added.select(*self.columns)), "ticker", "left"))
         self.append(added.join(losers, "ticker", "left_anti"))
 
     def _file_fields(self) -> str:

@@ -47,7 +47,7 @@ def _indicators(state: DataFrame) -> DataFrame:
         "ticker",
         "tick_time",
         "price",
-        *(value.alias(name) for name, value in oscillators("bars").items()),
+        *(F.expr(value).alias(name) for name, value in oscillators("bars").items()),
         F.col("bars").alias("used_ticks"),
         (F.col("arrived") - F.col("bars")).alias("skipped_ticks"),
     )

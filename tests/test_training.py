@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.cli import main
 from candlemill.errors import MissingInput, NotEnoughData
 from candlemill.forecasting import queries, sql, training
-from candlemill.forecasting.move_model import SIGNALS, MoveModel, forecast_close, with_signals
+from candlemill.forecasting.move_model import SIGNALS, MoveModel, with_forecast, with_signals
 from candlemill.forecasting.windows import labelled_by_next_row
 from candlemill.forecasting.workflow import ForecastWorkflow
 from candlemill.operators.arrays import rms
@@ -84,8 +84,8 @@ def test_the_reported_error_is_that_of_the_saved_model(spark, finished, tmp_path
     tuned = training.tuned_store(spark, f"{tmp_path}/tuned")
     report = training.tune_tickers(finished.features, training.load_pooled(finished.pooled), tuned, str(tmp_path))
     samples = per_horizon(labelled_by_next_row(with_signals(training.rows_with_targets(finished.features))), y=TARGETS)
-    error = F.sqrt(F.avg((forecast_close() - F.col("y")) ** 2)).alias("tuned_rmse")
-    expected = samples.join(tuned.read(), tuned.key).groupBy(*tuned.key).agg(error)
+    error = F.sqrt(F.avg((F.col("forecast") - F.col("y")) ** 2)).alias("tuned_rmse")
+    expected = with_forecast(samples, tuned.read(), tuned.key).groupBy(*tuned.key).agg(error)
     assert_same_rows(report.where("status = 'tuned'").select(*expected.columns), expected)
 
 
