@@ -11,6 +11,10 @@ from candlemill.operators.features import HORIZONS, MIN_TRAINING_ROWS, SHORT_HIS
 from candlemill.operators.indicators import WARM_UP_BARS
 from candlemill.operators.series import BARS
 from candlemill.operators.skew import Running, broadcast_if_small, hot_keys, row_count, with_running
+from candlemill.session import checkpointed
+
+# A fetch that revises at least this many closes by more than this is a restatement, not a correction.
+RESTATEMENT_BARS, RESTATEMENT_PCT = 20, 3
 
 
 def history_gates(landed: DataFrame) -> DataFrame:
@@ -58,7 +62,8 @@ def horizon_dates(series: DataFrame) -> DataFrame:
     return (
         series.select(*BAR_KEY, later_dates.alias("later"))
         .select(*BAR_KEY, F.inline("later"))
-        .select(*BAR_KEY, "horizon", trading_date_after("bar_time", F.col("horizon")).alias("planned_date"), "actual_date")
+        .withColumn("planned_date", trading_date_after("bar_time", F.col("horizon")))
+        .select(*BAR_KEY, "horizon", "planned_date", "actual_date")
         .withColumn("slip_days", F.datediff("actual_date", "planned_date"))
     )
 
@@ -84,6 +89,27 @@ def bar_versions(landed: DataFrame) -> DataFrame:
     )
 
 
+def restatements(landed: DataFrame) -> DataFrame:
+    """The fetches that rescaled much of a ticker's history, as after a split, and the bars that they missed.
+
+    A stale bar still has its price from before such a fetch. Indicators read it as a jump and back.
+    """
+    versions, revision = checkpointed(bar_versions(landed)), F.col("close_revision_pct")
+    fetches = (
+        versions.where(F.abs(revision) > RESTATEMENT_PCT)
+        .groupBy("ticker", F.col("known_from").alias("fetched_at"))
+        .agg(
+            F.count("*").alias("restated_bars"),
+            F.max("bar_time").alias("restated_through"),
+            (1 + F.avg(revision) / 100).alias("price_factor"),
+        )
+        .where(F.col("restated_bars") >= RESTATEMENT_BARS)
+    )
+    is_stale = (F.col("bar_time") < F.col("restated_through")) & (F.col("known_from") < F.col("fetched_at"))
+    current = versions.where(F.isnull("known_until"))
+    return fetches.join(current, "ticker").groupBy(*fetches.columns).agg(F.count_if(is_stale).alias("stale_bars"))
+
+
 def market_calendar(landed: DataFrame) -> DataFrame:
     """Every date with a bar, placed among the sessions: the weekdays on which any ticker traded.
 
@@ -146,7 +172,7 @@ def filled_closes(landed: DataFrame) -> DataFrame:
         .join(calendar, date_of("bar_time") == F.col("day"))
         .withColumn("last_covered", F.coalesce(BARS.later("sessions_before"), "sessions_through"))
         .where(first_covered <= F.col("last_covered"))
-        .select(*BAR_KEY, "close_price", "volume", F.explode(F.sequence(first_covered, "last_covered")).alias("session"))
+        .withColumn("session", F.explode(F.sequence(first_covered, "last_covered")))
     )
     sessions = calendar.where(is_weekday("day")).selectExpr("sessions_through AS session", "day AS session_date")
     stale_days = F.datediff("session_date", date_of("bar_time"))

@@ -10,8 +10,8 @@ from candlemill.operators.cleaning import BAR_KEY
 from candlemill.operators.features import HORIZONS
 from candlemill.operators.indicators import with_moving_averages
 from candlemill.operators.rolling import Covariance, with_rolling
-from candlemill.operators.series import BARS, bar_returns, forward_return_pct, numbered
-from candlemill.operators.skew import broadcast_if_small, row_count, with_running
+from candlemill.operators.series import BARS, bar_returns, forward_return_pct
+from candlemill.operators.skew import JOIN_SALTS, broadcast_if_small, row_count, salted_lookup, with_running
 from candlemill.session import checkpointed
 
 BETA_RETURNS = 60
@@ -57,10 +57,14 @@ def breadth(series: DataFrame) -> DataFrame:
 def index_levels(series: DataFrame, members: DataFrame) -> DataFrame:
     """An equal-weight index for every group, compounding its members' mean daily return from 100."""
     growth = F.product(1 + F.col("return_pct") / 100).over(Window.partitionBy("group_name").orderBy("bar_time"))
+    returns, memberships = bar_returns(series).select(*BAR_KEY, "return_pct"), members.distinct()
+    if memberships.groupBy("ticker").count().where(F.col("count") > JOIN_SALTS).isEmpty():
+        by_group = returns.join(memberships, "ticker")
+    else:
+        # Some ticker is in very many groups. One task must not copy its history for all of them.
+        by_group = salted_lookup(memberships, returns, ["ticker"], row_id="group_name").where(F.isnotnull("bar_time"))
     return (
-        bar_returns(series)
-        .join(members.distinct(), "ticker")
-        .groupBy("group_name", "bar_time")
+        by_group.groupBy("group_name", "bar_time")
         .agg(F.count("*").alias("members"), F.avg("return_pct").alias("return_pct"))
         .withColumn("index_level", 100 * growth)
     )

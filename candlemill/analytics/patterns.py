@@ -79,14 +79,14 @@ def _cut_patterns(
 ) -> Iterator[pa.RecordBatch]:
     """One row per candidate, in its own cell, and one per query and visited cell."""
     for batch, windows in with_trailing_windows(batches, ["close_price"], PATTERN_BARS):
-        closes = windows[:, :, 0]
-        low, width = closes.min(axis=1, keepdims=True), np.ptp(closes, axis=1, keepdims=True)
-        is_pattern = np.asarray(batch["is_wanted"]) & (width[:, 0] > 0)
-        is_candidate = np.asarray(batch["forward_5_pct"].is_valid())
+        is_wanted, is_candidate = np.asarray(batch["is_wanted"]), np.asarray(batch["forward_5_pct"].is_valid())
         for role, cell_count in ((is_candidate, 1), (~is_candidate, visited_cells)):
-            rows = np.flatnonzero(is_pattern & role)
-            if rows.size:
-                shapes = (closes[rows] - low[rows]) / width[rows]
+            rows = np.flatnonzero(is_wanted & role)
+            closes = windows[rows, :, 0]
+            heights = closes - closes.min(axis=1, keepdims=True)
+            varies = heights.any(axis=1)
+            if varies.any():
+                rows, shapes = rows[varies], heights[varies] / heights[varies].max(axis=1, keepdims=True)
                 cells = _nearest_cells(shapes, codebooks, cell_count)
                 copies = batch.select([*BAR_KEY, "forward_5_pct"]).take(rows.repeat(cells.shape[1]))
                 packed = pa.array([shape.tobytes() for shape in shapes.repeat(cells.shape[1], axis=0)])

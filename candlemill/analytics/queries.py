@@ -29,6 +29,11 @@ def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.bar_versions(read_table(spark, data_dir, "daily_bars"))
 
 
+def split_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histories that the vendor rescaled after a split, and how many of their bars kept the old scale."""
+    return histories.restatements(read_table(spark, data_dir, "daily_bars"))
+
+
 def missing_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The halts and lost bars that distort a ticker's row-based indicators."""
     return histories.session_gaps(read_table(spark, data_dir, "daily_bars"))

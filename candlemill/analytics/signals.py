@@ -104,19 +104,20 @@ def swing_trades(series: DataFrame) -> DataFrame:
 
 def macd_backtest(series: DataFrame) -> DataFrame:
     """The return of holding a ticker only while MACD is above its signal line, beside that of just holding it."""
-    is_in = F.col("is_in")
+    is_in, was_in = F.col("is_in"), F.coalesce(BARS.earlier("is_in"), F.lit(False))
+    first_close, last_close = F.min_by("close_price", "time_idx"), F.max_by("close_price", "time_idx")
     growth = F.when(is_in, F.col("next_close") / F.col("close_price"))
     return (
         with_oscillators(numbered(series))
         .where(F.isnotnull("macd_signal"))
         .withColumn("is_in", F.col("macd") - F.col("macd_signal") > MACD_MARGIN)
-        .withColumns({"was_in": F.coalesce(BARS.earlier("is_in"), F.lit(False)), "next_close": BARS.later("close_price")})
+        .withColumns({"was_in": was_in, "next_close": BARS.later("close_price")})
         .groupBy("ticker")
         .agg(
             F.count_if(is_in & ~F.col("was_in")).alias("entries"),
             F.count(growth).alias("bars_held"),
             ((F.coalesce(F.product(growth), F.lit(1.0)) - 1) * 100).alias("strategy_return_pct"),
-            change_pct(F.max_by("close_price", "time_idx"), F.min_by("close_price", "time_idx")).alias("hold_return_pct"),
+            change_pct(last_close, first_close).alias("hold_return_pct"),
             F.count("next_close").alias("steps"),
         )
         .where(F.col("steps") > 0)
@@ -186,6 +187,7 @@ def deepest_drawdowns(series: DataFrame) -> DataFrame:
 
 def _summarised_runs(sided: DataFrame, *measures: Column) -> DataFrame:
     span = F.min("bar_time").alias("start_time"), F.max("bar_time").alias("end_time")
-    runs = labelled_runs(sided, "side").groupBy("ticker", "side", "run").agg(*span, F.count("*").alias("bars"), *measures)
+    length = F.count("*").alias("bars")
+    runs = labelled_runs(sided, "side").groupBy("ticker", "side", "run").agg(*span, length, *measures)
     leading = ["ticker", "start_time", "end_time", "side"]
     return runs.select(*leading, *(name for name in runs.columns if name not in (*leading, "run")))

@@ -82,6 +82,21 @@ SELECT ticker, bar_time, (row_number() OVER v)::INT AS version_no, close_price,
 FROM versions WINDOW v AS (PARTITION BY ticker, bar_time ORDER BY bar_id)
 """
 
+RESTATEMENTS = f"""
+WITH known AS ({BAR_VERSIONS}),
+fetches AS (
+    SELECT ticker, known_from AS fetched_at, count(*) AS restated_bars, max(bar_time) AS restated_through,
+        avg(1 + close_revision_pct / 100) AS price_factor
+    FROM known WHERE abs(close_revision_pct) > 3 GROUP BY ALL HAVING count(*) >= 20
+)
+SELECT *, (
+    SELECT count(*) FROM known
+    WHERE known.ticker = fetches.ticker AND known_until IS NULL
+        AND bar_time < restated_through AND known_from < fetched_at
+) AS stale_bars
+FROM fetches
+"""
+
 SESSION_GAPS = f"""
 WITH {_SESSIONS},
 missed AS (
@@ -218,7 +233,8 @@ FROM troughs t JOIN falls f USING (ticker) GROUP BY ALL
 TOP_MOVERS = f"""
 WITH {RETURNS}
 SELECT bar_time, if(change > 0, 'gainer', 'loser') AS side,
-    (row_number() OVER (PARTITION BY bar_time, change > 0 ORDER BY abs(change) DESC, volume DESC, ticker))::INT AS place,
+    (row_number() OVER (PARTITION BY bar_time, change > 0 ORDER BY abs(change) DESC, volume DESC, ticker))::INT
+        AS place,
     ticker, close_price, change AS change_pct, volume
 FROM changes WHERE change <> 0 QUALIFY place <= 10
 """
@@ -328,7 +344,8 @@ moves AS (
 ),
 slots AS (
     SELECT ticker, ((hour(bar_time) * 60 + minute(bar_time)) // 15 * 15)::INT AS slot_minute,
-        count(DISTINCT bar_time::DATE) AS sessions, sum(volume)::BIGINT AS volume, sqrt(avg(move * move)) AS rms_move_pct
+        count(DISTINCT bar_time::DATE) AS sessions, sum(volume)::BIGINT AS volume,
+        sqrt(avg(move * move)) AS rms_move_pct
     FROM moves GROUP BY ALL
 ),
 shares AS (SELECT *, volume / sum(volume) OVER (PARTITION BY ticker) AS volume_share FROM slots)

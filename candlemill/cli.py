@@ -13,6 +13,7 @@ from candlemill.analytics import queries as reports
 from candlemill.errors import JobStopped
 from candlemill.forecasting import queries as models
 from candlemill.forecasting.recurrent_training import Schedule
+from candlemill.forecasting.windows import LABEL_LEAD
 from candlemill.forecasting.workflow import STAGES, ForecastWorkflow, NetworkWorkflow
 from candlemill.operators.cleaning import INDEX_GROUP
 from candlemill.plans import queries as batch
@@ -70,7 +71,7 @@ def mart(spark: SparkSession, options: Namespace) -> None:
 
 def forecast(spark: SparkSession, options: Namespace) -> None:
     """Build model features, train, tune per ticker and publish predictions."""
-    flow = ForecastWorkflow(spark, options.data, options.output)
+    flow = ForecastWorkflow(spark, options.data, options.output, options.label_lead)
     if options.network:
         flow = NetworkWorkflow(spark, options.data, options.output, Schedule(epochs=options.epochs))
     flow.run(options.stages, options.resume)
@@ -126,6 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
     of[mart].add_argument("--layout", default="", help="appended to CREATE TABLE")
     of[forecast].add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     of[forecast].add_argument("--resume", action="store_true", help="skip the finished stages")
+    of[forecast].add_argument("--label-lead", type=int, default=LABEL_LEAD, help="rows from a window to its targets")
     of[forecast].add_argument("--network", action="store_true", help="use the recurrent network, not the linear model")
     of[forecast].add_argument("--epochs", type=int, default=Schedule.epochs)
     of[stream].add_argument("name", choices=STREAMS)
@@ -133,7 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
     of[stream].add_argument("--seconds", type=float, default=StreamRun.interval.total_seconds(), help="between batches")
     of[stream].add_argument("--files-per-batch", type=int, default=StreamRun.files_per_batch)
     of[stream].add_argument("--memory-hours", type=float, help="free older state and ignore older records")
-    of[stream].add_argument("--sink", choices=["console"], help="show the speed layer's changes instead of storing them")
+    of[stream].add_argument("--sink", choices=["console"], help="show the speed layer's changes and store none")
     of[query].add_argument("name", choices=sorted(QUERIES))
     return parser
 
@@ -152,6 +154,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _topic(options: Namespace) -> Topic | None:
-    if options.brokers and not options.topic:
+    if options.topic:
+        return KafkaTopic(options.brokers, options.topic) if options.brokers else FolderTopic(options.topic)
+    if options.brokers:
         raise JobStopped("--brokers needs --topic")
-    return KafkaTopic(options.brokers, options.topic) if options.brokers else options.topic and FolderTopic(options.topic)
+    return None

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.forecasting.moments import mean_and_covariance, moments_by
-from candlemill.functions.numbers import FLAT_VARIANCE, QUANTILE_ACCURACY, change_pct
+from candlemill.functions.numbers import FLAT_VARIANCE, change_pct
 from candlemill.operators.features import (
     HORIZONS,
     MIN_TRAINING_ROWS,
@@ -20,15 +20,17 @@ from candlemill.sources.stores import local_rows
 COMPONENTS = 5
 COMPONENT_FIELDS = "component int, feature string, loading double, eigenvalue double, explained_share double"
 PROFILED_SHARES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+# A task holds one sketch per feature and year, of at most 200 KB each. Ranks are off by about 0.04% of the rows.
+SKETCH_SIZE = 8192
 
 
 def distribution_profile(features: DataFrame) -> DataFrame:
     """Range, mean and sketched quantiles of every feature by year. The features become rows only once summarised."""
-    shares = f"array({', '.join(map(str, PROFILED_SHARES.values()))})"
+    shares = f"array({', '.join(f'{share}D' for share in PROFILED_SHARES.values())})"
     summaries = ", ".join(
         f"struct('{name}' AS feature, count(*) AS observations, min(double({name})) AS min_value, "
         f"max(double({name})) AS max_value, avg({name}) AS mean_value, "
-        f"percentile_approx(double({name}), {shares}, {QUANTILE_ACCURACY}) AS quantiles)"
+        f"kll_sketch_get_quantile_double(kll_sketch_agg_double(double({name}), {SKETCH_SIZE}), {shares}) AS quantiles)"
         for name in MODEL_FEATURES
     )
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.forecasting.folds import FOLDS, split_folds
 from candlemill.forecasting.moments import ridge_solution
-from candlemill.forecasting.windows import WINDOW_VALUES, labelled_by_next_row
+from candlemill.forecasting.windows import WINDOW_VALUES, as_samples
 from candlemill.functions.numbers import change_pct
 from candlemill.operators.arrays import summed_over_tasks, with_trailing_windows
 from candlemill.operators.cleaning import BAR_KEY
@@ -68,7 +68,7 @@ def search_window_length(features: DataFrame) -> DataFrame:
 
 def _ordered_rows(features: DataFrame) -> DataFrame:
     """Store the rows with their labels. A checkpoint keeps every ticker's rows together and in order."""
-    labelled = labelled_by_next_row(features).withColumn("label", change_pct(TARGETS[0], "close_price"))
+    labelled = as_samples(features).withColumn("label", change_pct(TARGETS[0], "close_price"))
     ordered = labelled.selectExpr(*BAR_KEY, "row_no", "label", *MODEL_FEATURES).sortWithinPartitions("ticker", "row_no")
     return checkpointed(ordered)
 
@@ -81,15 +81,34 @@ def _window_grams(rows: DataFrame, ranges: Ranges, part: Column) -> dict[int, np
         for batch, windows in with_trailing_windows(batches, MODEL_FEATURES, WINDOW_ROWS):
             parts, labels = np.asarray(batch["part"]), np.asarray(batch["label"])
             for key in batch["part"].drop_null().unique().to_pylist():
-                chosen = np.flatnonzero(parts == key)
-                design = np.column_stack([np.ones(len(chosen)), windows[chosen].reshape(len(chosen), -1), labels[chosen]])
-                grams[key] += design.T @ design
+                grams[key] += _gram(windows, labels, np.flatnonzero(parts == key))
         return grams
 
     inputs = rows.withColumns({**ranges.scaled(), "part": part}).selectExpr("part", "label", *MODEL_FEATURES)
     return {key: cells.reshape(WINDOW_VALUES + 2, -1) for key, cells in summed_over_tasks(inputs, summarise).items()}
 
 
+def _gram(windows: np.ndarray, labels: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The Gram matrix of the samples at ``places``, with a thirtieth of the plain multiplications.
+
+    Consecutive windows hold the same rows, one step apart. So the products of two steps are those of the
+    two steps before them, without the first window of each run of samples and with its last.
+    """
+    width, is_break = len(MODEL_FEATURES), np.diff(places) > 1
+    inputs = windows[places].reshape(len(places), -1)
+    firsts, lasts = inputs[np.r_[True, is_break], :-width], inputs[np.r_[is_break, True], width:]
+
+    gram, edge = np.empty((WINDOW_VALUES + 2, WINDOW_VALUES + 2)), np.r_[: 1 + width, -1]
+    on_edge = np.column_stack([np.ones(len(places)), inputs[:, :width], labels[places]]).T
+    gram[edge] = np.column_stack([on_edge.sum(axis=1), on_edge @ inputs, on_edge @ labels[places]])
+    gram[:, edge] = gram[edge].T
+    of_inputs = gram[1:-1, 1:-1]
+    of_inputs[width:, width:] = np.vstack([lasts, -firsts]).T @ np.vstack([lasts, firsts])
+    for start in range(width, WINDOW_VALUES, width):
+        of_inputs[start : start + width, width:] += of_inputs[start - width : start, :-width]
+    return gram
+
+
 def _latest_inputs(gram: np.ndarray, input_rows: int) -> np.ndarray:
     """The Gram matrix of a shorter window is a part of that of the longest."""
     kept = np.r_[0, 1 + (WINDOW_ROWS - input_rows) * len(MODEL_FEATURES) : len(gram)]

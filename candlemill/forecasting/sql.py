@@ -116,7 +116,8 @@ samples AS (
     FROM features WINDOW {IN_TIME} QUALIFY row_number() OVER w > 30
 ),
 placed AS (
-    SELECT *, row_number() OVER (ORDER BY bar_time, ticker) - 1 AS place, count(*) OVER () AS n, n // 6 AS s FROM samples
+    SELECT *, row_number() OVER (ORDER BY bar_time, ticker) - 1 AS place, count(*) OVER () AS n, n // 6 AS s
+    FROM samples
 ),
 folds AS (
     SELECT ((place - (n - 5 * s)) // s)::INT AS fold, min(place) AS train_rows, count(*) AS valid_rows,

@@ -15,6 +15,9 @@ SCORING_COLUMNS = (*BAR_KEY, "close_price", *MODEL_FEATURES)
 TRAINING_COLUMNS = (*SCORING_COLUMNS, *TARGETS)
 WINDOW_VALUES = WINDOW_ROWS * len(MODEL_FEATURES)
 
+# A window learns the targets of the row after it. With 0 it learns those of its last row, as forecasts apply it.
+LABEL_LEAD = 1
+
 SCALER_FIELDS = "ticker string, x_min array<double>, x_max array<double>, y_min array<double>, y_max array<double>"
 SEQUENCE_FIELDS = (
     "ticker string, bar_time timestamp_ntz, first_input_time timestamp_ntz, last_input_time timestamp_ntz, "
@@ -22,15 +25,15 @@ SEQUENCE_FIELDS = (
 )
 
 
-def labelled_by_next_row(features: DataFrame) -> DataFrame:
+def as_samples(features: DataFrame, label_lead: int = LABEL_LEAD) -> DataFrame:
     """Turn each row that ends a whole window into a training sample.
 
-    A sample keeps the row's own close and features, and takes its ``bar_time`` and targets from the
-    row after the window. On all other rows these are null. ``row_no`` keeps the order of the rows.
+    A sample keeps the row's own close and features, and takes its ``bar_time`` and targets from the row
+    ``label_lead`` places later. On all other rows these are null. ``row_no`` keeps the order of the rows.
     """
     ends_window = BARS.position() >= WINDOW_ROWS - 1
-    following = {name: F.when(ends_window, BARS.later(name)) for name in ("bar_time", *TARGETS)}
-    return features.withColumns({"row_no": BARS.position(), **following})
+    labels = {name: F.when(ends_window, BARS.later(name, label_lead)) for name in ("bar_time", *TARGETS)}
+    return features.withColumns({"row_no": BARS.position(), **labels})
 
 
 def latest_rows(features: DataFrame) -> DataFrame:
@@ -48,16 +51,15 @@ def latest_windows(features: DataFrame) -> DataFrame:
     The window is short if the ticker has under 30 ``feature_rows``.
     """
     require_columns(features, SCORING_COLUMNS)
-    latest = F.when(F.col("step") >= 0, F.struct("step", feature_vector().alias("features")))
+    history = F.struct(*bounds(MODEL_FEATURES, "x", BARS.whole()), *bounds(["close_price"], "y", BARS.whole()))
+    steps = F.sort_array(F.collect_list(F.struct("step", feature_vector().alias("features"))))
     return (
-        with_step(features)
+        with_step(features.withColumn("history", history))
+        .where(F.col("step") >= 0)
         .groupBy("ticker")
         .agg(
-            F.count("*").alias("feature_rows"),
-            F.max("bar_time").alias("bar_time"),
-            F.max_by("close_price", "step").alias("close_price"),
-            F.flatten(F.sort_array(F.collect_list(latest))["features"]).alias("inputs"),
-            F.struct(*bounds(MODEL_FEATURES, "x"), *bounds(["close_price"], "y")).alias("history"),
+            *(F.max_by(name, "step").alias(name) for name in ("feature_rows", "bar_time", "close_price", "history")),
+            F.flatten(steps["features"]).alias("inputs"),
         )
     )
 

@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
     while True:
-        edges = checkpointed(edges.mapInArrow(_merged_in_batches, edges.schema).distinct())
+        # A task that is run again may merge differently, so its stars are stored before any shuffle reads them.
+        edges = checkpointed(edges.mapInArrow(_merged_in_batches, edges.schema)).distinct()
         if _is_settled(edges):
             centres = edges.select(F.col("parent").alias("node"), "parent").distinct()
             return edges.union(centres).withColumnRenamed("parent", "component")

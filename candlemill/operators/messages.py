@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.json_values import iso_time, json_number, json_string, parse_whole_json
+from candlemill.session import task_count
 
 # Field names of a bar record and of a single quote.
 STRING_FIELDS = ("ticker", "time", "timestamp")
@@ -33,7 +34,7 @@ def message_fields(messages: DataFrame) -> DataFrame:
     document = F.col("document")
     objects = F.coalesce(document.try_cast(f"array<{_RECORD}>"), F.array(document.try_cast(_RECORD)))
     return (
-        _with_document(messages)
+        _with_document(_on_all_cores(messages))
         .select("msg_offset", "published_at", F.posexplode_outer(objects).alias("position", "record"))
         .where(F.isnotnull("record"))
         .select(
@@ -85,6 +86,14 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return parsed_requests(requests).where(F.isnotnull("ticker"))
 
 
+def _on_all_cores(messages: DataFrame) -> DataFrame:
+    """Parsing a message costs far more than moving it, and a batch may come in a single file or partition."""
+    spark = messages.sparkSession
+    if messages.isStreaming or messages.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return messages.repartition(task_count(spark), "msg_offset")
+    return messages
+
+
 def _with_document(messages: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     return messages.withColumn("document", text).withColumn("document", parse_whole_json("document"))

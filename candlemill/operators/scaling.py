@@ -31,10 +31,10 @@ def widths(lows: ArrayLike, highs: ArrayLike) -> np.ndarray:
     return np.where(spans < FLAT_RANGE, 1.0, spans)
 
 
-def bounds(columns: Sequence[str], prefix: str) -> list[Column]:
-    """The aggregates ``<prefix>_min`` and ``<prefix>_max``: arrays with one double per column."""
+def bounds(columns: Sequence[str], prefix: str, window: str = "") -> list[Column]:
+    """The arrays ``<prefix>_min`` and ``<prefix>_max`` with one double per column, of a group or an SQL ``window``."""
     return [
-        F.expr(f"array({', '.join(f'double({extreme}({name}))' for name in columns)})").alias(f"{prefix}_{extreme}")
+        F.expr(f"array({', '.join(f'double({extreme}({name}) {window})' for name in columns)}) AS {prefix}_{extreme}")
         for extreme in ("min", "max")
     ]
 

@@ -35,7 +35,7 @@ class SeriesLayout:
 
     def overall(self, aggregate: str) -> Column:
         """An aggregate over the whole series."""
-        return F.expr(f"{aggregate} {self.over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}")
+        return F.expr(f"{aggregate} {self.whole()}")
 
     def last_known(self, value: str) -> Column:
         """The latest non-null value among the earlier rows."""
@@ -45,6 +45,10 @@ class SeriesLayout:
         """The number of earlier rows."""
         return F.expr(f"row_number() {self.over()} - 1L")
 
+    def whole(self) -> str:
+        """The SQL window of the whole series. It names the order so that it shares a pass with the others."""
+        return self.over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+
     def over(self, frame: str = "") -> str:
         """The SQL window clause."""
         return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)} {frame})"

@@ -23,7 +23,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Left join to a table with one row per key, spreading each key of ``rows`` over many tasks.
+    """Left join to a table with few rows per key, spreading each key of ``rows`` over many tasks.
 
     A lookup row is copied only to the salts that are in use, so never more often than it is returned.
     """

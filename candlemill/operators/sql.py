@@ -38,7 +38,8 @@ def weekday_after(time: str, count: str) -> str:
 
 def limit_side(price: str, previous: str) -> str:
     """-1 at the floor, 1 at the ceiling, else 0."""
-    return f"CASE WHEN {price} <= {previous} * 0.93 + 0.01 THEN -1 WHEN {price} >= {previous} * 1.07 - 0.01 THEN 1 ELSE 0 END"
+    at_floor, at_ceiling = f"{price} <= {previous} * 0.93 + 0.01", f"{price} >= {previous} * 1.07 - 0.01"
+    return f"CASE WHEN {at_floor} THEN -1 WHEN {at_ceiling} THEN 1 ELSE 0 END"
 
 
 DAILY_SERIES = f"series AS {series_of('daily_bars')}"
@@ -81,7 +82,8 @@ CHART = "volume_ma5, volume_ma20, sma5, sma20, sma50, rsi14, bb_high, bb_low, bb
 # The table scorable holds the rows with all features, and the table features those with all targets too.
 FEATURES = f"""{DAILY_SERIES}, {INDICATORS},
 scorable AS (
-    SELECT {BAR}, i AS time_idx, previous AS ref_price, previous * 1.07 AS ceiling_price, previous * 0.93 AS floor_price,
+    SELECT {BAR}, i AS time_idx, previous AS ref_price,
+        previous * 1.07 AS ceiling_price, previous * 0.93 AS floor_price,
         {limit_side("close_price", "previous")} AS ceiling_floor,
         (close_price / previous - 1) * 100 AS price_change_pct,
         stddev_samp((close_price / previous - 1) * 100) OVER (w ROWS 19 PRECEDING) AS historical_volatility_20,
@@ -129,7 +131,8 @@ MESSAGES = """messages AS (
 )"""
 
 _TYPED_FIELDS = ", ".join(
-    f"""if(json_type(record, '$.{name}') IN ({kinds}), try_cast(record ->> '$.{name}' AS {sql_type}), NULL) AS "{name}" """
+    f"if(json_type(record, '$.{name}') IN ({kinds}), try_cast(record ->> '$.{name}' AS {sql_type}), NULL)"
+    f' AS "{name}"'
     for names, kinds, sql_type in (
         (("ticker", "time", "timestamp"), "'VARCHAR'", "VARCHAR"),
         (("open", "high", "low", "close", "price", "volume"), "'BIGINT', 'UBIGINT', 'DOUBLE'", "DOUBLE"),

@@ -4,6 +4,8 @@ Every call writes its outputs to a new work folder below ``spark.checkpoint.dir`
 in a place of your own, call the job itself or use the command line.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.cleaning import BAR_COLUMNS, BAR_KEY, bar_series, in_last_fetch
@@ -69,16 +71,16 @@ def features_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     return refresh_feature_table(landed, is_last_fetch, store).select(*BAR_KEY, *shown, "is_new")
 
 
-def price_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dashboard mart as of the latest bar, store it by month, and return it as read back."""
+def price_mart_build(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Build the dashboard mart, by default as of the latest bar, store it by month, and return it as read back."""
     store = mart_store(spark, new_work_folder(spark, "mart"))
-    build_mart(read_table(spark, data_dir, "daily_bars"), store)
+    build_mart(read_table(spark, data_dir, "daily_bars"), store, as_of)
     return store.read_or_empty()
 
 
-def nightly_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_batch_run(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Write the raw store, the feature table and the mart of the index, and report on every member."""
-    return run_nightly(spark, data_dir, new_work_folder(spark, "nightly")).report
+    return run_nightly(spark, data_dir, new_work_folder(spark, "nightly"), as_of).report
 
 
 def indicator_state_update(spark: SparkSession, data_dir: str) -> DataFrame:

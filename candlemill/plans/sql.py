@@ -17,7 +17,8 @@ from candlemill.operators.sql import (
 _HISTORY = f"(FROM daily_bars WHERE {IS_IN_HISTORY})"
 _HAS_PRICES = "open_price + high_price + low_price IS NOT NULL"
 _VENDOR_PRICES = ", ".join(
-    rf"try_cast(regexp_extract(cells[list_position(header, '{name}')], '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE) AS {name}_price"
+    rf"try_cast(regexp_extract(cells[list_position(header, '{name}')], '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE)"
+    f" AS {name}_price"
     for name in ("open", "high", "low", "close")
 )
 

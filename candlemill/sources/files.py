@@ -27,9 +27,9 @@ class Folder:
         """When this path was last changed, in milliseconds since 1970; 0 if nothing lies there."""
         return self._files.getFileStatus(self._location).getModificationTime() if self.exists() else 0
 
-    def has(self, name: str) -> bool:
-        """Whether the folder holds a file of this name."""
-        return self._files.exists(self._child(name))
+    def has(self, pattern: str) -> bool:
+        """Whether the folder holds anything whose name matches."""
+        return bool(self._files.globStatus(self._child(pattern)))
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,7 +16,7 @@ from candlemill.sources.files import SUCCESS_MARK, Folder, staging_folder
 log = logging.getLogger(__name__)
 
 APPLIED_MARK = "_APPLIED"
-MAX_NAMED_FOLDERS = 10_000
+MAX_NAMED_FOLDERS = 1000
 
 
 def local_rows(spark: SparkSession, fields: str, rows: Sequence[Sequence] = ()) -> DataFrame:
@@ -67,26 +67,21 @@ class Store:
         """The stored rows. Stops if there is no whole table or its files lack a ``required`` column."""
         if not self.is_complete():
             raise MissingInput(f"there is no complete table at {self.path}")
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
-        with default_settings(self.spark, listing):
-            if required:
-                require_columns(self.spark.read.parquet(self.path), required)
-            return self._from_files(self.spark.read.schema(self._file_fields()).parquet(self.path))
+        return self._read(self.path, required)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if nothing has been stored."""
         return self.read() if self.is_complete() else local_rows(self.spark, self.fields)
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the folders that ``rows`` belong in. Other folders are not read if these are few."""
-        stored = self.read_or_empty()
-        if self.folder_by is None:
-            return stored
-        folders = rows.select(self.folder_by).distinct()
-        named = [value for (value,) in folders.take(MAX_NAMED_FOLDERS + 1)]
-        if len(named) > MAX_NAMED_FOLDERS:
-            return stored.join(folders, self.folder_by, "left_semi")
-        return stored.where(F.col(self.folder_by).isin(named))
+        """The stored rows of the folders that ``rows`` belong in. If these are few, no other folder is even listed."""
+        if self.folder_by is None or not self.is_complete():
+            return self.read_or_empty()
+        names = [name for (name,) in rows.select(self._folder_name()).distinct().take(MAX_NAMED_FOLDERS + 1)]
+        if len(names) > MAX_NAMED_FOLDERS:
+            return self.read().join(rows.select(self.folder_by).distinct(), self.folder_by, "left_semi")
+        pattern = f"{self.folder_by}={{{','.join(names)}}}"
+        return self._read(f"{self.path}/{pattern}") if self.folder.has(pattern) else local_rows(self.spark, self.fields)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return its row count. Without rows, nothing is written or lost.
@@ -113,6 +108,11 @@ class Store:
         """Add rows as new files."""
         return self._write(self._to_files(rows), self.path, "append")
 
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add those of the stored or checkpointed ``rows`` whose keys are new. No row is ever changed."""
+        if not rows.isEmpty():
+            self.append(rows.join(self.read_folders_of(rows), self.key, "left_anti"))
+
     def upsert(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows with their keys, or of all rows if the table has no key.
 
@@ -150,6 +150,15 @@ class Store:
         self._write(self._to_files(rows), self.path, "overwrite", folders="dynamic")
         entry.mark(APPLIED_MARK)
 
+    def _read(self, pattern: str, required: Sequence[str] = ()) -> DataFrame:
+        # Left alone, Spark starts one task per folder just to list it.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
+        with default_settings(self.spark, listing):
+            if required:
+                require_columns(self.spark.read.parquet(self.path), required)
+            files = self.spark.read.schema(self._file_fields()).option("basePath", self.path).parquet(pattern)
+        return self._from_files(files)
+
     def _write(self, rows: DataFrame, path: str, mode: str, folders: str = "static") -> int:
         folder_columns = [self.folder_by] if self.folder_by else []
         counter = Observation()
@@ -163,6 +172,9 @@ class Store:
     def _file_fields(self) -> str:
         return self.fields
 
+    def _folder_name(self) -> Column:
+        return F.col(self.folder_by).cast("string")
+
     def _to_files(self, rows: DataFrame) -> DataFrame:
         """Gather each folder's rows, so that it gets few files. Rebalancing splits a folder too large for a task."""
         rows = rows.selectExpr(*self.columns)
@@ -201,17 +213,15 @@ class TickerStore(Store):
     def _file_fields(self) -> str:
         return f"{self.fields}, ticker_text string"
 
+    def _folder_name(self) -> Column:
+        hashed = F.concat(F.lit(self.HASH_PREFIX), F.sha2("ticker", 256))
+        return F.when(F.col("ticker").rlike(self.PLAIN_TICKER), F.col("ticker")).otherwise(hashed)
+
     def _to_files(self, rows: DataFrame) -> DataFrame:
-        ticker = F.col("ticker")
-        is_plain = ticker.rlike(self.PLAIN_TICKER)
         # Spark drops this shuffle when the rows come straight from per-ticker windows.
         by_ticker = rows.selectExpr(*self.columns).repartition(task_count(self.spark), "ticker")
-        return by_ticker.withColumns(
-            {
-                "ticker": F.when(is_plain, ticker).otherwise(F.concat(F.lit(self.HASH_PREFIX), F.sha2(ticker, 256))),
-                "ticker_text": F.when(~is_plain, ticker),
-            }
-        )
+        named = by_ticker.withColumns({"ticker_text": F.col("ticker"), "ticker": self._folder_name()})
+        return named.withColumn("ticker_text", F.nullif("ticker_text", "ticker"))
 
     def _from_files(self, rows: DataFrame) -> DataFrame:
         # Two branches, so that a filter on the ticker still prunes the plainly named folders.

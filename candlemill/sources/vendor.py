@@ -40,11 +40,12 @@ def vendor_bars(files: DataFrame) -> DataFrame:
     headings = F.split(F.col("lines")[0], ",")
     places = {name: _place(name) for name in (*PRICE_HEADINGS, "volume")}
     places["time"] = F.coalesce(_place("time"), _place("date"))
+    cells = F.transform("lines", lambda line: F.split(line, ","))
     lines = (
         files.withColumn("lines", F.split("body", LINE_BREAK))
         .withColumn("headings", headings)
         .withColumns({"width": F.size("headings"), **{f"{name}_place": place for name, place in places.items()}})
-        .select("*", F.posexplode_outer(F.transform("lines", lambda line: F.split(line, ","))).alias("line_no", "cells"))
+        .select("*", F.posexplode_outer(cells).alias("line_no", "cells"))
         .where((F.col("line_no") > 0) & (F.size("cells") == F.col("width")))
     )
     return lines.select(

@@ -61,7 +61,8 @@ def previous_closes(landed: DataFrame, days: Sequence[int]) -> DataFrame:
 
     The history shrinks, before any shuffle, to one bar per stretch between two of the days.
     """
-    wanted, next_stretch = F.lit(list(days)), F.lead("first_day").over(Window.partitionBy("ticker").orderBy("first_day"))
+    wanted = F.lit(list(days))
+    next_stretch = F.lead("first_day").over(Window.partitionBy("ticker").orderBy("first_day"))
     return (
         landed.where(is_traded_bar())
         .withColumn("bar_day", day_number("bar_time"))

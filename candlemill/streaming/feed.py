@@ -29,11 +29,8 @@ def totals_store(spark: SparkSession, path: str) -> Store:
 
 def start_running_totals(messages: DataFrame, sink: Sink | str, run: StreamRun) -> StreamingQuery:
     """The speed layer: emit the all-time mean price and total volume of the tickers that a batch has changed."""
-    totals = (
-        _ticker_records(messages)
-        .groupBy("ticker")
-        .agg(F.count("*").alias("record_count"), F.avg("price").alias("avg_price"), F.sum("volume").alias("total_volume"))
-    )
+    measures = F.count("*").alias("record_count"), F.avg("price").alias("avg_price")
+    totals = _ticker_records(messages).groupBy("ticker").agg(*measures, F.sum("volume").alias("total_volume"))
     return run.emit_changes("running_totals", totals, sink)
 
 

@@ -127,7 +127,7 @@ def stream_request_next_tick(
     await_all(requests.start_request_matching(asked, ticks, outcomes, run))
     if feed_has_ended:
         requests.close_request_matching(outcomes, run)
-    return outcomes.read_or_empty().drop("hour")
+    return outcomes.read_or_empty().drop("request_date")
 
 
 def _new_run(spark: SparkSession) -> StreamRun:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.calendar import date_hour, seconds_between, time_literal
+from candlemill.functions.calendar import date_of, seconds_between, time_literal
 from candlemill.operators.asof import with_next_tick
 from candlemill.operators.cleaning import is_valid_tick
 from candlemill.operators.messages import valid_requests
@@ -26,9 +26,9 @@ def outcome_store(spark: SparkSession, path: str) -> Store:
     """One row per request: 'answered' with its trade, or 'timed_out'."""
     fields = (
         "request_id bigint, ticker string, status string, tick_id bigint, price double, wait_seconds double, "
-        "hour bigint"
+        "request_date date"
     )
-    return Store(spark, path, fields, key=["request_id"], folder_by="hour")
+    return Store(spark, path, fields, key=["request_id"], folder_by="request_date")
 
 
 def start_request_matching(requests: DataFrame, ticks: DataFrame, outcomes: Store, run: StreamRun) -> StreamingQuery:
@@ -47,7 +47,7 @@ def start_request_matching(requests: DataFrame, ticks: DataFrame, outcomes: Stor
         asked = events.where(~is_trade).select("request_id", "ticker", "received_at")
         matched = checkpointed(with_next_tick(asked, trades, hot_keys(events, "ticker")))
         is_final = F.isnotnull("tick") | (trades_until > arrival + F.lit(PATIENCE)).eqNullSafe(True)
-        outcomes.upsert(_outcomes(matched.where(is_final)))
+        outcomes.insert_new(_outcomes(matched.where(is_final)))
 
         still_needed = trades.where(arrival >= F.least(trades_until, F.coalesce(requests_until, arrival)))
         waiting = matched.where(~is_final).drop("tick").unionByName(still_needed, allowMissingColumns=True)
@@ -65,7 +65,7 @@ def close_request_matching(outcomes: Store, run: StreamRun) -> None:
     state.recover()
     waiting = state.read_or_empty().where(F.isnotnull("request_id"))
     no_trade = F.lit(None).cast("struct<received_at: timestamp_ntz, tick_id: bigint, price: double>")
-    outcomes.upsert(_outcomes(waiting.withColumn("tick", no_trade)))
+    outcomes.insert_new(_outcomes(waiting.withColumn("tick", no_trade)))
 
 
 def _waiting_store(spark: SparkSession, run: StreamRun) -> Store:
@@ -86,5 +86,5 @@ def _outcomes(matched: DataFrame) -> DataFrame:
         "ticker",
         F.when(is_answered, "answered").otherwise("timed_out").alias("status"),
         *(F.when(is_answered, value).alias(name) for name, value in answer.items()),
-        date_hour("received_at").alias("hour"),
+        date_of("received_at").alias("request_date"),
     )

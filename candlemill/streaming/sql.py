@@ -70,7 +70,8 @@ QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY tick_time DESC, tick_id
 TRADING_SPELLS = f"""
 WITH {TICKS},
 gaps AS (
-    SELECT *, tick_time > lag(tick_time) OVER (PARTITION BY ticker ORDER BY tick_time) + INTERVAL 5 MINUTE AS follows_gap
+    SELECT *,
+        tick_time > lag(tick_time) OVER (PARTITION BY ticker ORDER BY tick_time) + INTERVAL 5 MINUTE AS follows_gap
     FROM ticks
 )
 SELECT ticker, min(tick_time) AS start_time, max(tick_time) AS end_time, count(*) AS ticks,

@@ -39,19 +39,20 @@ def start_candles(ticks: DataFrame, candles: Store, rejected_path: str, run: Str
     minutes = _per_window(
         run.distinct_ticks(ticks.where(~is_late)),
         F.window("event_time", duration(CANDLE_WIDTH)),
-        open_price=F.min(trade_in_order())["price"],
+        open_price=F.min(_trade_in_order())["price"],
         high_price=F.max("price"),
         low_price=F.min("price"),
-        close_price=F.max(trade_in_order())["price"],
+        close_price=F.max(_trade_in_order())["price"],
         volume=F.sum("volume"),
         ticks=F.count("*"),
         vwap=F.sum(F.col("price") * F.col("volume")) / F.sum("volume"),
     )
     reason = F.when(~is_valid_tick().eqNullSafe(True), "invalid").when(is_late, "too_late")
     rejected = ticks.withColumn("reason", reason).where(F.isnotnull("reason"))
+    side_output = rejected.writeStream.format("parquet").option("path", rejected_path)
     return [
         run.emit_changes("candles", minutes.withColumnRenamed("start", "bar_time"), candles.upsert),
-        run.start(candles.spark, "rejected_ticks", rejected.writeStream.format("parquet").option("path", rejected_path)),
+        run.start(candles.spark, "rejected_ticks", side_output),
     ]
 
 
@@ -89,14 +90,14 @@ def quote_store(spark: SparkSession, path: str) -> Store:
 
 def start_quote_board(ticks: DataFrame, quotes: Store, run: StreamRun) -> StreamingQuery:
     """Keep the board up to date. A late trade counts for its own day and never displaces a newer one."""
-    last = F.max(trade_in_order())
+    last = F.max(_trade_in_order())
     days = _per_window(
         run.distinct_ticks(ticks),
         F.window("event_time", duration(timedelta(days=1))),
         tick_id=last["tick_id"],
         tick_time=last["tick_time"],
         last_price=last["price"],
-        day_open=F.min(trade_in_order())["price"],
+        day_open=F.min(_trade_in_order())["price"],
         day_high=F.max("price"),
         day_low=F.min("price"),
         day_volume=F.sum("volume"),
@@ -155,7 +156,7 @@ def trading_spells(blocks: DataFrame) -> DataFrame:
     )
 
 
-def trade_in_order() -> Column:
+def _trade_in_order() -> Column:
     """A trade as a struct that sorts by time and then by id."""
     return F.struct("tick_time", "tick_id", "price")
 

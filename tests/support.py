@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from candlemill.cli import main
 from candlemill.operators.arrays import arrow_schema
 from candlemill.operators.sql import FEATURES
 from candlemill.sources.tables import SCHEMAS, table_path
@@ -20,7 +21,8 @@ from candlemill.sources.tables import SCHEMAS, table_path
 def as_table(name, rows):
     """Rows, given as tuples or dicts, in the schema of a landed table."""
     schema = arrow_schema(SCHEMAS[name])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def land(data_dir, name, rows):
@@ -37,6 +39,11 @@ def landed(spark, name, rows):
     return spark.createDataFrame(as_table(name, rows), SCHEMAS[name])
 
 
+def run_command(data_dir, output_dir, *arguments):
+    """Run the command line in this session and return its exit status."""
+    return main(["--data", str(data_dir), "--output", str(output_dir), *arguments])
+
+
 def run_sql(statement, data_dir):
     """Run a statement in DuckDB, with a view for each table in the folder."""
     with duckdb.connect() as connection:

@@ -25,7 +25,8 @@ def test_trading_time_skips_weekends_and_keeps_the_time_of_day(spark):
 
 
 def test_floor_time_counts_from_midnight(spark):
-    times = [SKIPPED_HOUR + timedelta(minutes=15, microseconds=shift) for shift in (-1, 0)] + [datetime(1969, 1, 1, 0, 20)]
+    times = [SKIPPED_HOUR + timedelta(minutes=15, microseconds=shift) for shift in (-1, 0)]
+    times.append(datetime(1969, 1, 1, 0, 20))
     found = evaluate(spark, "time timestamp_ntz", zip(times), calendar.floor_time("time", timedelta(minutes=15)))
     assert found == [pd.Timestamp(time).floor("15min") for time in times]
 
@@ -37,7 +38,8 @@ def test_exchange_time_survives_being_an_instant(spark):
 
 
 def test_limit_side_has_a_cent_of_tolerance_and_the_floor_wins(spark):
-    cases = {(106.995, 100.0): 1, (106.98, 100.0): 0, (93.005, 100.0): -1, (93.02, 100.0): 0, (0.1, 0.1): -1, (5.0, None): 0}
+    cases = {(106.995, 100.0): 1, (106.98, 100.0): 0, (93.005, 100.0): -1, (93.02, 100.0): 0}
+    cases |= {(0.1, 0.1): -1, (5.0, None): 0}
     assert evaluate(spark, "price double, base double", cases, limit_side("price", "base")) == list(cases.values())
 
 

@@ -66,7 +66,8 @@ def test_components_follow_long_chains_and_large_stars(spark, as_if_large):
     ordered, shuffled, star = ([f"{name}{number:03}" for number in range(150)] for name in ("a", "b", "c"))
     links = [*pairwise(ordered), *pairwise(random.permutation(shuffled)), *((star[-1], node) for node in star[:-1])]
     table = local_rows(spark, "one string, other string", random.permutation(links + links[:9]).tolist())
-    assert sorted(connected_components(table).collect()) == [(node, f"{node[0]}000") for node in ordered + shuffled + star]
+    expected = [(node, f"{node[0]}000") for node in ordered + shuffled + star]
+    assert sorted(connected_components(table).collect()) == expected
 
 
 def test_large_arrays_are_summed_over_tasks(spark):

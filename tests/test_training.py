@@ -11,7 +11,7 @@ from candlemill.cli import main
 from candlemill.errors import MissingInput, NotEnoughData
 from candlemill.forecasting import queries, sql, training
 from candlemill.forecasting.move_model import SIGNALS, MoveModel, with_forecast, with_signals
-from candlemill.forecasting.windows import labelled_by_next_row
+from candlemill.forecasting.windows import as_samples
 from candlemill.forecasting.workflow import ForecastWorkflow
 from candlemill.operators.arrays import rms
 from candlemill.operators.features import HORIZONS, TARGETS, per_horizon
@@ -83,15 +83,16 @@ def test_tuning_reports_every_pair_and_never_does_worse_than_its_start(spark, aw
 def test_the_reported_error_is_that_of_the_saved_model(spark, finished, tmp_path):
     tuned = training.tuned_store(spark, f"{tmp_path}/tuned")
     report = training.tune_tickers(finished.features, training.load_pooled(finished.pooled), tuned, str(tmp_path))
-    samples = per_horizon(labelled_by_next_row(with_signals(training.rows_with_targets(finished.features))), y=TARGETS)
+    samples = per_horizon(as_samples(with_signals(training.rows_with_targets(finished.features))), y=TARGETS)
     error = F.sqrt(F.avg((F.col("forecast") - F.col("y")) ** 2)).alias("tuned_rmse")
-    expected = with_forecast(samples, tuned.read(), tuned.key).groupBy(*tuned.key).agg(error)
+    expected = with_forecast(samples, tuned.read(), tuned.key).groupBy(*tuned.key).agg(error).dropna()
     assert_same_rows(report.where("status = 'tuned'").select(*expected.columns), expected)
 
 
 def test_a_failing_pair_does_not_stop_the_others(spark):
     targets = (f"{value} AS {name}" for name, value in zip(TARGETS, ("10D + id % 2", "1e300 * id", "10D + id % 3")))
-    rows = spark.range(80).selectExpr("'A' ticker", "10D close_price", *(f"sin(id) {name}" for name in SIGNALS), *targets)
+    signals = (f"sin(id) AS {name}" for name in SIGNALS)
+    rows = spark.range(80).selectExpr("'A' AS ticker", "10D AS close_price", *signals, *targets)
     outcomes = training.tuned_models(rows, dict.fromkeys(HORIZONS, MoveModel.no_change()), min_samples=70)
     assert dict(outcomes.select("horizon", "status").collect()) == {1: "tuned", 3: "failed", 5: "tuned"}
 
@@ -120,6 +121,14 @@ def test_a_resumed_run_skips_finished_stages_and_predicts_the_same(spark, finish
         flow.run(resume=True)
 
 
+def test_labels_can_come_from_the_last_row_of_the_window(spark, finished, trending_dir, tmp_path):
+    pooled = training.pooled_store(spark, f"{tmp_path}/pooled")
+    found = frame(training.train_pooled(finished.features, pooled, str(tmp_path), label_lead=0))
+    both = found.merge(feature_frame(trending_dir))
+    assert (both.baseline == both.close_price).all() and (both.actual == both.target_close_t1).all()
+    assert skill(both, "forecast") < 0.95
+
+
 def test_stages_stop_without_their_inputs(spark, finished, trending_dir, tmp_path):
     flow = ForecastWorkflow(spark, trending_dir, str(tmp_path))
     for stage in ("train", "tune", "forecast"):
@@ -162,14 +171,16 @@ def test_direction_probabilities(spark, sample_dir, sample_rows):
     assert keys(found) == keys(sample_rows[sample_rows.is_tested])
     rises, others = (found.probability[found.went_up == side].to_numpy() for side in (True, False))
     assert np.greater.outer(rises, others).mean() > 0.55
-    assert rms(found.probability - found.went_up) < rms((known.target_close_t1 > known.close_price).mean() - found.went_up)
+    usual_share = (known.target_close_t1 > known.close_price).mean()
+    assert rms(found.probability - found.went_up) < rms(usual_share - found.went_up)
 
 
 def test_intervals_cover_nine_tenths_and_beat_a_fixed_range(spark, sample_dir, sample_rows):
     found, known = frame(queries.forecast_intervals(spark, sample_dir)), sample_rows[sample_rows.is_training]
 
     def score(lower, upper):
-        return ((upper - lower + 20 * (found.actual - found.actual.clip(lower, upper)).abs()) / found.close_price).mean()
+        outside = (found.actual - found.actual.clip(lower, upper)).abs()
+        return ((upper - lower + 20 * outside) / found.close_price).mean()
 
     assert keys(found) == keys(sample_rows[sample_rows.is_tested])
     assert 0.86 <= found.actual.between(found.lower_price, found.upper_price).mean() <= 0.94
