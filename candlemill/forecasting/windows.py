@@ -83,10 +83,10 @@ def scale_per_ticker(features: DataFrame, scalers: Store) -> DataFrame:
     targets = F.col("targets")
     return (
         rows.join(scalers.read_or_empty().select("*", array_widths("x"), array_widths("y")), "ticker")
-        .withColumn("targets", scaled_array(F.array(*TARGETS), "y"))
+        .withColumn("targets", scaled_array(F.array(*TARGETS), "y_min", "y_width"))
         .select(
             *BAR_KEY,
-            scaled_array(feature_vector(), "x").alias("features"),
+            scaled_array(feature_vector(), "x_min", "x_width").alias("features"),
             *(targets[place].alias(f"scaled_t{horizon}") for place, horizon in enumerate(HORIZONS)),
             (F.col("y_min")[0] + targets[0] * F.col("y_width")[0]).alias("restored_t1"),
         )

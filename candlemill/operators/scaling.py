@@ -15,16 +15,6 @@ from candlemill.sources.stores import Store, local_rows
 RANGE_FIELDS = "name string, min_value double, max_value double"
 
 
-def scaled(value: str, low: str, high: str) -> str:
-    """SQL that maps a range onto 0 to 1."""
-    return f"(({value} - {low}) / {_width(low, high)})"
-
-
-def unscaled(value: str, low: str, high: str) -> str:
-    """SQL that turns a scaled value back."""
-    return f"({low} + {value} * {_width(low, high)})"
-
-
 def widths(lows: ArrayLike, highs: ArrayLike) -> np.ndarray:
     """What scaling divides by, for use inside tasks."""
     spans = np.subtract(highs, lows)
@@ -41,13 +31,14 @@ def bounds(columns: Sequence[str], prefix: str, window: str = "") -> list[Column
 
 def array_widths(prefix: str) -> Column:
     """``<prefix>_width``: what scaling by the arrays of :func:`bounds` divides by. Add it before joining to rows."""
-    return F.expr(f"zip_with({prefix}_min, {prefix}_max, (low, high) -> {_width('low', 'high')}) AS {prefix}_width")
+    width = f"if(high - low < {FLAT_RANGE}D, 1D, high - low)"
+    return F.expr(f"zip_with({prefix}_min, {prefix}_max, (low, high) -> {width}) AS {prefix}_width")
 
 
-def scaled_array(values: Column, prefix: str) -> Column:
-    """An array scaled by ``<prefix>_min`` and ``<prefix>_width``."""
-    above_low = F.zip_with(values, f"{prefix}_min", lambda value, low: value - low)
-    return F.zip_with(above_low, f"{prefix}_width", lambda value, width: value / width)
+def scaled_array(values: Column, origins: Column | str, units: Column | str) -> Column:
+    """Each value of an array as its distance from its origin, in its unit."""
+    distances = F.zip_with(values, origins, lambda value, origin: value - origin)
+    return F.zip_with(distances, units, lambda distance, unit: distance / unit)
 
 
 @dataclass(frozen=True)
@@ -66,16 +57,10 @@ class Ranges:
 
     def scaled(self) -> dict[str, Column]:
         """Each column, scaled."""
-        return {
-            name: F.expr(scaled(name, f"double('{low!r}')", f"double('{high!r}')"))
-            for name, low, high in zip(self.columns, self.lows, self.highs)
-        }
+        ranges = zip(self.columns, self.lows, widths(self.lows, self.highs).tolist())
+        return {name: (F.col(name) - low) / width for name, low, width in ranges}
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store one row per column, in place of the old scaler."""
         rows = local_rows(spark, RANGE_FIELDS, list(zip(self.columns, self.lows, self.highs)))
         Store(spark, path, RANGE_FIELDS).replace(rows)
-
-
-def _width(low: str, high: str) -> str:
-    return f"if({high} - {low} < {FLAT_RANGE}D, 1D, {high} - {low})"
