@@ -1,9 +1,8 @@
 """The command line: ``python -m candlemill --data DIR --output DIR <command>``."""
 
-import argparse
 import inspect
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -20,15 +19,15 @@ from candlemill.plans import queries as batch
 from candlemill.plans.mart import build_mart, mart_store
 from candlemill.plans.nightly import run_nightly, run_update
 from candlemill.plans.raw_store import collect_vendor_files, vendor_store
-from candlemill.plans.refresh import serve_refresh_requests
 from candlemill.session import build_session
 from candlemill.sources.database import DatabaseTable
 from candlemill.sources.stores import write_report
-from candlemill.sources.tables import read_table
+from candlemill.sources.tables import read_table, stream_table
 from candlemill.sources.topics import FolderTopic, KafkaTopic, Topic
 from candlemill.sources.vendor import read_vendor_folder
 from candlemill.streaming import queries as streams
-from candlemill.streaming.runs import StreamRun
+from candlemill.streaming.refresh import start_refresh_service
+from candlemill.streaming.runs import StreamRun, await_all
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +56,7 @@ def nightly(spark: SparkSession, options: Namespace) -> None:
 
 
 def update(spark: SparkSession, options: Namespace) -> None:
-    """Bring the nightly outputs up to date with the last fetch, without rewriting all history."""
+    """Take the last fetch into the nightly outputs and the indicator state, without rewriting all history."""
     run_update(spark, options.data, options.output, options.group)
 
 
@@ -78,24 +77,18 @@ def forecast(spark: SparkSession, options: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
-    """Publish the day's minute bars for every valid dashboard request."""
-    requests, bars = read_table(spark, options.data, "refresh_requests"), read_table(spark, options.data, "minute_bars")
-    responses = serve_refresh_requests(requests, bars, _topic(options) or FolderTopic(f"{options.output}/topic"))
-    write_report(responses.drop("payload"), f"{options.output}/reports/responses", "requests served")
+    """Publish the day's minute bars for each valid dashboard request, resuming where it stopped."""
+    run, topic = _stream_run(options), _topic(options) or FolderTopic(f"{options.output}/topic")
+    requests = stream_table(spark, options.data, "refresh_requests", run.files_per_batch)
+    await_all(start_refresh_service(requests, lambda: read_table(spark, options.data, "minute_bars"), topic, run))
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a stream, resuming where it stopped."""
-    run = StreamRun(
-        options.output,
-        interval=None if options.once else timedelta(seconds=options.seconds),
-        memory=options.memory_hours and timedelta(hours=options.memory_hours),
-        files_per_batch=options.files_per_batch,
-    )
     chosen = {name: value for name, value in {"topic": _topic(options), "sink": options.sink}.items() if value}
     if unknown := set(chosen) - set(inspect.signature(QUERIES[options.name]).parameters):
         raise JobStopped(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
-    QUERIES[options.name](spark, options.data, run, **chosen)
+    QUERIES[options.name](spark, options.data, _stream_run(options), **chosen)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -103,40 +96,52 @@ def query(spark: SparkSession, options: Namespace) -> None:
     write_report(QUERIES[options.name](spark, options.data), f"{options.output}/reports/{options.name}", "result rows")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The commands and their options."""
-    parser = argparse.ArgumentParser("candlemill", description="Market-data jobs on Spark.")
+    parser = ArgumentParser("candlemill", description="Market-data jobs on Spark.")
     parser.add_argument("--data", required=True, help="folder of the landed tables")
     parser.add_argument("--output", required=True, help="folder of the stores, models and reports")
     commands = parser.add_subparsers(required=True, metavar="command")
-    of = {}
-    for job in (collect, nightly, update, mart, forecast, refresh, stream, query):
-        of[job] = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        of[job].set_defaults(job=job)
-
-    for job in (collect, nightly, update):
-        of[job].add_argument("--group", default=INDEX_GROUP, help="index group whose members are kept")
-    for job in (nightly, mart):
-        of[job].add_argument("--as-of", type=datetime.fromisoformat, help="default: the latest bar")
-    for job in (refresh, stream):
-        of[job].add_argument("--topic", help="a topic's folder, or with --brokers its name")
-        of[job].add_argument("--brokers", help="Kafka bootstrap servers")
-    of[collect].add_argument("--landing", help="folder of <ticker>.csv files; default: the vendor_files table")
-    of[mart].add_argument("--jdbc-url", help="write to this database instead of files")
-    of[mart].add_argument("--table", default="price_mart")
-    of[mart].add_argument("--layout", default="", help="appended to CREATE TABLE")
-    of[forecast].add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    of[forecast].add_argument("--resume", action="store_true", help="skip the finished stages")
-    of[forecast].add_argument("--label-lead", type=int, default=LABEL_LEAD, help="rows from a window to its targets")
-    of[forecast].add_argument("--network", action="store_true", help="use the recurrent network, not the linear model")
-    of[forecast].add_argument("--epochs", type=int, default=Schedule.epochs)
-    of[stream].add_argument("name", choices=STREAMS)
-    of[stream].add_argument("--once", action="store_true", help="work off the backlog and stop")
-    of[stream].add_argument("--seconds", type=float, default=StreamRun.interval.total_seconds(), help="between batches")
-    of[stream].add_argument("--files-per-batch", type=int, default=StreamRun.files_per_batch)
-    of[stream].add_argument("--memory-hours", type=float, help="free older state and ignore older records")
-    of[stream].add_argument("--sink", choices=["console"], help="show the speed layer's changes and store none")
-    of[query].add_argument("name", choices=sorted(QUERIES))
+
+    def add_command(job: Callable[[SparkSession, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__, parents=shared)
+        added.set_defaults(job=job)
+        return added
+
+    grouped, dated, streamed = (ArgumentParser(add_help=False) for _ in range(3))
+    grouped.add_argument("--group", default=INDEX_GROUP, help="index group whose members are kept")
+    dated.add_argument("--as-of", type=datetime.fromisoformat, help="default: the latest bar")
+    streamed.add_argument("--topic", help="a topic's folder, or with --brokers its name")
+    streamed.add_argument("--brokers", help="Kafka bootstrap servers")
+    streamed.add_argument("--once", action="store_true", help="work off the backlog and stop")
+    streamed.add_argument("--seconds", type=float, default=StreamRun.interval.total_seconds(), help="between batches")
+    streamed.add_argument("--files-per-batch", type=int, default=StreamRun.files_per_batch)
+    streamed.add_argument("--memory-hours", type=float, help="free older state and ignore older records")
+
+    add_command(nightly, grouped, dated)
+    add_command(update, grouped)
+
+    command = add_command(collect, grouped)
+    command.add_argument("--landing", help="folder of <ticker>.csv files; default: the vendor_files table")
+
+    command = add_command(mart, dated)
+    command.add_argument("--jdbc-url", help="write to this database instead of files")
+    command.add_argument("--table", default="price_mart")
+    command.add_argument("--layout", default="", help="appended to CREATE TABLE")
+
+    command = add_command(forecast)
+    command.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    command.add_argument("--resume", action="store_true", help="skip the finished stages")
+    command.add_argument("--label-lead", type=int, default=LABEL_LEAD, help="rows from a window to its targets")
+    command.add_argument("--network", action="store_true", help="use the recurrent network, not the linear model")
+    command.add_argument("--epochs", type=int, default=Schedule.epochs, help="of the network")
+
+    add_command(refresh, streamed)
+    command = add_command(stream, streamed)
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--sink", choices=["console"], help="show the speed layer's changes and store none")
+
+    add_command(query).add_argument("name", choices=sorted(QUERIES))
     return parser
 
 
@@ -153,6 +158,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _stream_run(options: Namespace) -> StreamRun:
+    return StreamRun(
+        options.output,
+        interval=None if options.once else timedelta(seconds=options.seconds),
+        memory=timedelta(hours=options.memory_hours) if options.memory_hours else None,
+        files_per_batch=options.files_per_batch,
+    )
+
+
 def _topic(options: Namespace) -> Topic | None:
     if options.topic:
         return KafkaTopic(options.brokers, options.topic) if options.brokers else FolderTopic(options.topic)

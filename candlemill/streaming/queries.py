@@ -6,11 +6,10 @@ Given a :class:`StreamRun`, it works in that run's folder, resumes where it stop
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.plans.refresh import serve_refresh_requests
 from candlemill.session import new_work_folder
 from candlemill.sources.tables import read_table, stream_table
 from candlemill.sources.topics import FolderTopic, Topic
-from candlemill.streaming import alerts, feed, indicators, requests, trades
+from candlemill.streaming import alerts, feed, indicators, refresh, requests, trades
 from candlemill.streaming.runs import Sink, StreamRun, await_all
 
 
@@ -30,10 +29,11 @@ def speed_layer_running_totals(
 
 def refresh_to_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live path: serve the refresh requests into a topic, and run the speed layer on that topic."""
-    topic = FolderTopic(new_work_folder(spark, "topic"))
-    asked, bars = read_table(spark, data_dir, "refresh_requests"), read_table(spark, data_dir, "minute_bars")
-    serve_refresh_requests(asked, bars, topic)
-    return speed_layer_running_totals(spark, data_dir, topic=topic)
+    run = _new_run(spark)
+    topic = FolderTopic(run.path("topic"))
+    asked = stream_table(spark, data_dir, "refresh_requests", run.files_per_batch)
+    await_all(refresh.start_refresh_service(asked, lambda: read_table(spark, data_dir, "minute_bars"), topic, run))
+    return speed_layer_running_totals(spark, data_dir, run, topic)
 
 
 def stream_running_updates(

@@ -60,11 +60,11 @@ class StreamRun:
         with default_settings(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
             return writer.trigger(**trigger).start(checkpointLocation=self.path(f"checkpoints/{name}"))
 
-    def emit_changes(self, name: str, totals: DataFrame, sink: Sink | str) -> StreamingQuery:
-        """Send the changed rows of a streaming aggregate to a function, or to a built-in sink such as 'console'."""
+    def emit_changes(self, name: str, rows: DataFrame, sink: Sink | str) -> StreamingQuery:
+        """Send each batch's new or changed rows to a function, or to a built-in sink such as 'console'."""
         if isinstance(sink, str):
-            return self.start(totals.sparkSession, name, totals.writeStream.outputMode("update").format(sink))
-        return self._each_batch(name, totals, lambda changed, _: sink(changed))
+            return self.start(rows.sparkSession, name, rows.writeStream.outputMode("update").format(sink))
+        return self._each_batch(name, rows, lambda changed, _: sink(changed))
 
     def fold_into(
         self, name: str, rows: DataFrame, state: Store, advance: Callable[[DataFrame, DataFrame], DataFrame]
