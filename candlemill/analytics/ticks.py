@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.calendar import floor_time, seconds_between
@@ -14,10 +14,18 @@ from candlemill.operators.long_series import CHUNK_KEYS, in_chunks
 from candlemill.operators.messages import valid_requests
 from candlemill.operators.rolling import Mean
 from candlemill.operators.series import SeriesLayout, numbered
-from candlemill.operators.skew import Running, hot_keys, with_running
+from candlemill.operators.skew import Running, hot_keys, salted_lookup, with_running
+from candlemill.session import checkpointed
 
 TICK_CHUNKS = SeriesLayout(CHUNK_KEYS, order=("tick_time", "tick_id"), price="price")
 TRAILING_SPAN = timedelta(minutes=15)
+SPAN_MEASURES = {
+    "span_ticks": ("sum", "1L"),
+    "span_volume": ("sum", "volume"),
+    "turnover": ("sum", "price * volume"),
+    "high_price": ("max", "price"),
+    "low_price": ("min", "price"),
+}
 PERIODS = {"minute": timedelta(minutes=1), "hour": timedelta(hours=1), "day": timedelta(days=1)}
 VERY_LATE_MS = 600_000
 
@@ -40,39 +48,20 @@ def trend_indicators(landed: DataFrame) -> DataFrame:
 def trailing_vwap(landed: DataFrame) -> DataFrame:
     """Compare every trade with the trades of its ticker in the 15 minutes up to it.
 
-    A sliding frame would revisit the whole span for each trade. Instead the day is cut into blocks as
-    long as the span, and each trade also appears, as an echo, one span later. A trade's span is then
-    the trades before it in its block plus the echoes after it: two running aggregates.
+    Trades of one moment share their span. A hot ticker's are therefore summed by moment first, however many they are.
     """
-    is_echo, price, volume = F.col("is_echo"), F.col("price"), F.col("volume")
-    timeline = (
-        tick_series(landed, "tick_time", "price", "volume")
-        .withColumn("is_echo", F.explode(F.lit([False, True])))
-        .withColumn("tick_time", F.col("tick_time") + F.lit(TRAILING_SPAN) * is_echo.cast("int"))
-        .withColumn("block", floor_time("tick_time", TRAILING_SPAN))
-    )
-    measures = {
-        "span_ticks": ("sum", F.lit(1)),
-        "span_volume": ("sum", volume),
-        "turnover": ("sum", price * volume),
-        "high_price": ("max", price),
-        "low_price": ("min", price),
-    }
-    halves, spans = {}, {}
-    for name, (function, value) in measures.items():
-        halves[f"{name}_here"] = here = Running(function, F.when(~is_echo, value))
-        halves[f"{name}_before"] = Running(function, F.when(is_echo, value), backward=True)
-        spans[name] = here.combine(F.col(f"{name}_before"), F.col(f"{name}_here"))
-
+    measures = {name: F.expr(value) for name, (_, value) in SPAN_MEASURES.items()}
+    trades = tick_series(landed, "tick_time", "price", "volume")
     is_hot = hot_keys(landed, "ticker", floor_time("tick_time", TRAILING_SPAN))
-    vwap = (F.col("turnover") / F.col("span_volume")).alias("vwap")
-    return (
-        with_running(timeline, ["ticker", "block"], ["tick_time"], halves, is_hot)
-        .where(~is_echo)
-        .withColumns(spans)
-        .select("tick_id", "ticker", "tick_time", "span_ticks", "span_volume", vwap, "high_price", "low_price", price)
-        .withColumn("deviation_pct", change_pct(price, "vwap"))
-        .drop("price")
+    spans = _over_spans((trades if is_hot is None else trades.where(~is_hot)).withColumns(measures), None)
+    if is_hot is not None:
+        hot, moment = checkpointed(trades.where(is_hot)), ["ticker", "tick_time"]
+        totals = (F.expr(f"{function}({value}) AS {name}") for name, (function, value) in SPAN_MEASURES.items())
+        of_moments = _over_spans(hot.groupBy(*moment).agg(*totals), F.lit(True))
+        spans = spans.unionByName(salted_lookup(hot, of_moments, moment, row_id="tick_id"))
+    return spans.withColumn("vwap", F.col("turnover") / F.col("span_volume")).select(
+        *("tick_id", "ticker", "tick_time", "span_ticks", "span_volume", "vwap", "high_price", "low_price"),
+        change_pct("price", "vwap").alias("deviation_pct"),
     )
 
 
@@ -146,3 +135,25 @@ def heavy_tickers(landed: DataFrame, one_in: int = 100) -> DataFrame:
         .where(F.col("estimated_ticks") * one_in >= F.col("hour_ticks"))
         .select("hour_start", "ticker", "hour_ticks", "estimated_ticks")
     )
+
+
+def _over_spans(rows: DataFrame, is_hot: Column | None) -> DataFrame:
+    """Replace each row's own measures by those of its trailing span.
+
+    A sliding frame would revisit the whole span for each row. Instead the day is cut into blocks as
+    long as the span, and each row also appears, as an echo, one span later. A row's span is then
+    the rows before it in its block plus the echoes after it: two running aggregates.
+    """
+    is_echo = F.col("is_echo")
+    timeline = (
+        rows.withColumn("is_echo", F.explode(F.lit([False, True])))
+        .withColumn("tick_time", F.col("tick_time") + F.lit(TRAILING_SPAN) * is_echo.cast("int"))
+        .withColumn("block", floor_time("tick_time", TRAILING_SPAN))
+    )
+    halves, spans = {}, {}
+    for name, (function, _) in SPAN_MEASURES.items():
+        halves[f"{name}_here"] = here = Running(function, F.when(~is_echo, F.col(name)))
+        halves[f"{name}_before"] = Running(function, F.when(is_echo, F.col(name)), backward=True)
+        spans[name] = here.combine(F.col(f"{name}_before"), F.col(f"{name}_here"))
+    summed = with_running(timeline, ["ticker", "block"], ["tick_time"], halves, is_hot)
+    return summed.where(~is_echo).withColumns(spans).select(*rows.columns)

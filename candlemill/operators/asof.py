@@ -1,7 +1,5 @@
 """As-of joins of requests to trades. Both sides are merged in time order, so no pairs are ever formed."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +8,19 @@ from candlemill.operators.skew import Running, with_running
 
 def with_last_tick(requests: DataFrame, ticks: DataFrame, is_hot: Column | None) -> DataFrame:
     """Add the struct ``tick``: the ticker's last trade received at or before the request, or null."""
-    return _nearest_tick(requests, F.col("received_at"), ticks, Running("max", F.col("own_tick")), is_hot)
+    return _nearest_tick(requests, ticks, Running("max", F.col("own_tick")), is_hot)
 
 
 def with_next_tick(requests: DataFrame, ticks: DataFrame, is_hot: Column | None) -> DataFrame:
     """Add the struct ``tick``: the ticker's first trade received strictly after the request, or null."""
-    just_after = F.col("received_at") + F.lit(timedelta(microseconds=1))
-    return _nearest_tick(requests, just_after, ticks, Running("min", F.col("own_tick"), backward=True), is_hot)
+    return _nearest_tick(requests, ticks, Running("min", F.col("own_tick"), backward=True), is_hot)
 
 
-def _nearest_tick(
-    requests: DataFrame, moment: Column, ticks: DataFrame, nearest: Running, is_hot: Column | None
-) -> DataFrame:
+def _nearest_tick(requests: DataFrame, ticks: DataFrame, nearest: Running, is_hot: Column | None) -> DataFrame:
     details = [name for name in ticks.columns if name not in ("ticker", "received_at", "tick_id")]
-    trades = ticks.select(
-        "ticker", F.col("received_at").alias("moment"), F.struct("received_at", "tick_id", *details).alias("own_tick")
-    )
-    timeline = requests.withColumn("moment", moment).unionByName(trades, allowMissingColumns=True)
-    matched = with_running(timeline, ["ticker"], ["moment"], {"tick": nearest}, is_hot)
-    return matched.where(F.isnull("own_tick")).select(*requests.columns, "tick")
+    own_tick = F.struct("received_at", "tick_id", *details).alias("own_tick")
+    trades = ticks.select("ticker", "received_at", "tick_id", own_tick)
+    timeline = requests.unionByName(trades, allowMissingColumns=True)
+    # Nulls sort first, so the trades of a moment come before its requests. Without ties, even one moment can be cut.
+    matched = with_running(timeline, ["ticker"], ["received_at", "request_id", "tick_id"], {"tick": nearest}, is_hot)
+    return matched.where(F.isnotnull("request_id")).select(*requests.columns, "tick")

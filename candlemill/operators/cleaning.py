@@ -66,7 +66,7 @@ def group_tickers(members: DataFrame, group: str = INDEX_GROUP) -> DataFrame:
 
 def members_only(rows: DataFrame, members: DataFrame, group: str = INDEX_GROUP) -> DataFrame:
     """The rows whose ticker belongs to an index group."""
-    return rows.join(members.where(F.col("group_name") == group), "ticker", "left_semi")
+    return rows.join(group_tickers(members, group), "ticker", "left_semi")
 
 
 def latest_time(rows: DataFrame, column: str = "bar_time") -> datetime | None:

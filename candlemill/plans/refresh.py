@@ -7,7 +7,7 @@ from candlemill.functions.calendar import date_of
 from candlemill.operators.cleaning import newest_bars
 from candlemill.operators.messages import bar_json, parsed_requests
 from candlemill.operators.skew import salted_lookup
-from candlemill.sources.stores import written
+from candlemill.session import checkpointed
 from candlemill.sources.topics import Topic
 
 
@@ -45,7 +45,7 @@ def refresh_responses(requests: DataFrame, minute_bars: DataFrame) -> DataFrame:
 
 def serve_refresh_requests(requests: DataFrame, minute_bars: DataFrame, topic: Topic) -> DataFrame:
     """Publish one message per accepted request, and return the responses to all of them."""
-    responses = written(refresh_responses(requests, minute_bars), "responses")
+    responses = checkpointed(refresh_responses(requests, minute_bars))
     topic.publish(
         responses.where(F.col("status") == "published").select(
             F.col("request_id").alias("msg_offset"),

@@ -43,7 +43,7 @@ def start_request_matching(requests: DataFrame, ticks: DataFrame, outcomes: Stor
         marks = F.max(F.when(is_trade, arrival)), F.max(F.greatest(F.when(~is_trade, arrival), "requests_until"))
         trades_until, requests_until = map(time_literal, events.agg(*marks).first())
 
-        trades = events.where(is_trade).select("ticker", "received_at", "tick_id", "price")
+        trades = events.where(is_trade).select("ticker", "received_at", "tick_id", "price").distinct()
         asked = events.where(~is_trade).select("request_id", "ticker", "received_at")
         matched = checkpointed(with_next_tick(asked, trades, hot_keys(events, "ticker")))
         is_final = F.isnotnull("tick") | (trades_until > arrival + F.lit(PATIENCE)).eqNullSafe(True)

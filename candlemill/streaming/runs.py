@@ -1,9 +1,11 @@
 """How a stream runs, and how it applies each batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -50,9 +52,13 @@ class StreamRun:
         return rows if self.memory is None else rows.withWatermark("event_time", duration(self.memory))
 
     def distinct_ticks(self, ticks: DataFrame) -> DataFrame:
-        """Each valid trade of a stream once, with its ``event_time``."""
+        """Each valid trade of a stream once, with its ``event_time``.
+
+        A stream shuffles all copies of a trade to one task before it drops any, so each task thins out its own first.
+        """
         valid = ticks.where(is_valid_tick()).drop("received_at")
-        return self.with_event_time(valid, "tick_time").dropDuplicates(["tick_id", "event_time"])
+        thinned = valid.mapInArrow(_first_copies, valid.schema)
+        return self.with_event_time(thinned, "tick_time").dropDuplicates(["tick_id", "event_time"])
 
     def start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream, or resume the one that last ran under this name."""
@@ -106,3 +112,8 @@ def await_all(*streams: StreamingQuery) -> None:
     finally:
         for stream in streams:
             stream.stop()
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["tick_id"], return_index=True)[1])
