@@ -188,7 +188,7 @@ def tick_trend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_trailing_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade beside its ticker's last 15 minutes, to judge executions and spot bad prints."""
+    """Every trade beside its ticker's last 15 minutes, to assess executions and spot bad prints."""
     return ticks.trailing_vwap(read_table(spark, data_dir, "price_ticks"))
 
 

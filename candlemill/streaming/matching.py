@@ -34,7 +34,7 @@ def outcome_store(spark: SparkSession, path: str) -> Store:
 def start_request_matching(requests: DataFrame, ticks: DataFrame, outcomes: Store, run: StreamRun) -> StreamingQuery:
     """Write each request's outcome as soon as it is final.
 
-    Each stream's batches must follow its order of arrival, but either stream may lag behind the other.
+    Each stream's batches must follow its order of arrival, but either may lag as far as the run remembers.
     """
 
     def advance(waiting: DataFrame, batch: DataFrame) -> DataFrame:
@@ -50,6 +50,8 @@ def start_request_matching(requests: DataFrame, ticks: DataFrame, outcomes: Stor
         outcomes.insert_new(_outcomes(matched.where(is_final)))
 
         still_needed = trades.where(arrival >= F.least(trades_until, F.coalesce(requests_until, arrival)))
+        if run.memory is not None:
+            still_needed = still_needed.where(arrival >= trades_until - F.lit(run.memory))
         waiting = matched.where(~is_final).drop("tick").unionByName(still_needed, allowMissingColumns=True)
         return waiting.withColumn("requests_until", requests_until)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.session import new_work_folder
 from candlemill.sources.tables import read_table, stream_table
 from candlemill.sources.topics import FolderTopic, Topic
-from candlemill.streaming import alerts, feed, indicators, refresh, requests, trades
+from candlemill.streaming import alerts, feed, indicators, matching, refresh, trades
 from candlemill.streaming.runs import Sink, StreamRun, await_all
 
 
@@ -122,11 +122,11 @@ def stream_request_next_tick(
     A run that may be resumed leaves its newest requests waiting, unless the feed has ended.
     """
     feed_has_ended, run = feed_has_ended or run is None, run or _new_run(spark)
-    outcomes = requests.outcome_store(spark, run.path("request_outcomes"))
+    outcomes = matching.outcome_store(spark, run.path("request_outcomes"))
     asked, ticks = _in_order(spark, data_dir, "refresh_requests"), _in_order(spark, data_dir, "price_ticks")
-    await_all(requests.start_request_matching(asked, ticks, outcomes, run))
+    await_all(matching.start_request_matching(asked, ticks, outcomes, run))
     if feed_has_ended:
-        requests.close_request_matching(outcomes, run)
+        matching.close_request_matching(outcomes, run)
     return outcomes.read_or_empty().drop("request_date")
 
 
