@@ -50,8 +50,9 @@ def collect(spark: SparkSession, options: Namespace) -> None:
 
 def nightly(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the raw store, the feature table and the mart."""
-    outcomes = run_nightly(spark, options.data, options.output, options.as_of, options.group).outcomes
-    if failed := [name for name, outcome in outcomes.items() if outcome.error]:
+    run = run_nightly(spark, options.data, options.output, options.as_of, options.group)
+    write_report(run.report, f"{options.output}/reports/nightly", "index members")
+    if failed := [name for name, outcome in run.outcomes.items() if outcome.error]:
         raise JobStopped(f"could not write: {', '.join(failed)}")
 
 

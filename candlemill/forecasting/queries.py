@@ -58,7 +58,7 @@ def train_tune_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     except NotEnoughData as reason:
         log.warning("no ticker gets a model: %s", reason)
         if flow.features.is_complete():
-            flow.run(["forecast"])
+            flow.publish(flow.tuned.read_or_empty())
     return flow.predictions.read_or_empty()
 
 

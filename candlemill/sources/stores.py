@@ -55,6 +55,10 @@ class Store:
         self.folder_by = folder_by
         self.key = list(key)
 
+    def has_files(self) -> bool:
+        """Whether anything has been written, to the end or not."""
+        return self.is_complete() or self.folder.has("*")
+
     def is_complete(self) -> bool:
         """Whether the table has been written to the end."""
         return self.folder.has(SUCCESS_MARK)
@@ -70,8 +74,8 @@ class Store:
         return self._read(self.path, required)
 
     def read_or_empty(self) -> DataFrame:
-        """The stored rows, or none if nothing has been stored."""
-        return self.read() if self.is_complete() else local_rows(self.spark, self.fields)
+        """The stored rows, or none if nothing has been stored. A half-written table does not pass for an empty one."""
+        return self.read() if self.has_files() else local_rows(self.spark, self.fields)
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the folders that ``rows`` belong in. If these are few, no other folder is even listed."""
@@ -105,8 +109,8 @@ class Store:
         return count
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows as new files."""
-        return self._write(self._to_files(rows), self.path, "append")
+        """Add rows as new files, and return their count."""
+        return self._write(self._to_files(rows), self.path, "append") if self.has_files() else self.replace(rows)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of the stored or checkpointed ``rows`` whose keys are new. No row is ever changed."""
@@ -119,7 +123,7 @@ class Store:
         Only the folders that get rows are rewritten, so a key must always belong in the same folder.
         """
         self.recover()
-        if not self.is_complete():
+        if not self.has_files():
             self.replace(rows)
         elif not self.key:
             self.rewrite_folders(rows)
@@ -205,9 +209,10 @@ class TickerStore(Store):
         ``removed`` must not depend on the table's files any more, so checkpoint them first.
         """
         losers = removed.select("ticker").distinct()
-        kept = stored.join(removed, self.key, "left_anti")
-        # A folder is swapped only if a row goes there. The outer join gives a blank one to a ticker left with none.
-        self.rewrite_folders(losers.join(kept.unionByName(added.select(*self.columns)), "ticker", "left"))
+        if not removed.isEmpty():
+            content = stored.join(removed, self.key, "left_anti").unionByName(added.select(*self.columns))
+            # A folder is swapped only if a row goes there. The outer join gives a blank one to a ticker left with none.
+            self.rewrite_folders(losers.join(content, "ticker", "left"))
         self.append(added.join(losers, "ticker", "left_anti"))
 
     def _file_fields(self) -> str:

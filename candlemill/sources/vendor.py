@@ -59,6 +59,17 @@ def vendor_bars(files: DataFrame) -> DataFrame:
     )
 
 
+def file_problem() -> Column:
+    """Why a file gave no bar: it is 'empty', 'unreadable' for want of a needed heading, or has 'no_valid_line'."""
+    headings = F.split(F.split("body", LINE_BREAK, 2)[0], ",")
+    has_values = F.array_contains(headings, "close") & F.array_contains(headings, "volume")
+    return (
+        F.when(F.isnull("body") | ~F.col("body").rlike(r"\S"), "empty")
+        .when(has_values & F.arrays_overlap(headings, F.lit(["time", "date"])), "no_valid_line")
+        .otherwise("unreadable")
+    )
+
+
 def _place(heading: str) -> Column:
     return F.nullif(F.array_position("headings", heading), F.lit(0)).cast("int")
 

@@ -57,6 +57,13 @@ def test_a_missing_table_or_column_stops_the_reader(spark, store, tmp_path):
         TickerStore(spark, store.path, f"{FIELDS}, volume bigint", subkey="day").read(required=["close", "volume"])
 
 
+def test_a_half_written_table_is_not_taken_for_an_empty_one(spark, store, tmp_path):
+    (tmp_path / "bars" / "_SUCCESS").unlink()
+    with pytest.raises(MissingInput):
+        store.upsert(local_rows(spark, FIELDS, [("C", 1, 4.0)]))
+    assert store.replace(local_rows(spark, FIELDS, [("C", 1, 4.0)])) == len(contents(store))
+
+
 def test_an_upsert_rewrites_only_the_folders_that_it_changes(spark, store):
     before = data_files(f"{store.path}/ticker=B")
     store.upsert(local_rows(spark, FIELDS, [("A", 2, 9.0), ("C", 1, 4.0)]))

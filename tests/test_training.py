@@ -147,6 +147,11 @@ def test_under_100_feature_rows_nothing_is_trained_but_tickers_keep_their_rows(s
     assert [row.pred_close_t1 for row in queries.train_tune_forecast_run(spark, tmp_path).collect()] == [None]
 
 
+def test_tickers_keep_their_rows_when_none_is_long_enough_to_tune(spark, tmp_path):
+    land(tmp_path, "daily_bars", trending_bars(tickers=2, length=153))
+    assert [row.pred_close_t1 for row in queries.train_tune_forecast_run(spark, tmp_path).collect()] == [None] * 2
+
+
 def test_holdout_forecasts(spark, sample_dir, sample_rows):
     found = frame(queries.finetune_holdout_comparison(spark, sample_dir))
     expected = sample_rows[sample_rows.is_tested & (sample_rows.groupby("ticker").cumcount() >= 29)]
