@@ -1,7 +1,7 @@
 """Parquet tables that jobs replace as a whole or rewrite folder by folder. Each has one writer at a time."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.errors import MissingInput, require_columns
+from candlemill.operators.skew import broadcast_if_small
 from candlemill.session import checkpointed, default_settings, new_work_folder, task_count
 from candlemill.sources.files import SUCCESS_MARK, Folder, staging_folder
 
@@ -81,9 +82,10 @@ class Store:
         """The stored rows of the folders that ``rows`` belong in. If these are few, no other folder is even listed."""
         if self.folder_by is None or not self.is_complete():
             return self.read_or_empty()
-        names = [name for (name,) in rows.select(self._folder_name()).distinct().take(MAX_NAMED_FOLDERS + 1)]
+        folders = rows.select(self.folder_by).distinct()
+        names = [name for (name,) in folders.select(self._folder_name()).take(MAX_NAMED_FOLDERS + 1)]
         if len(names) > MAX_NAMED_FOLDERS:
-            return self.read().join(rows.select(self.folder_by).distinct(), self.folder_by, "left_semi")
+            return self.read().join(broadcast_if_small(folders), self.folder_by, "left_semi")
         pattern = f"{self.folder_by}={{{','.join(names)}}}"
         return self._read(f"{self.path}/{pattern}") if self.folder.has(pattern) else local_rows(self.spark, self.fields)
 
@@ -202,17 +204,18 @@ class TickerStore(Store):
         super().__init__(spark, path, fields, key=["ticker", subkey], folder_by="ticker")
         self.subkey = subkey
 
-    def patch(self, stored: DataFrame, added: DataFrame, removed: DataFrame) -> None:
-        """Drop the ``stored`` rows whose keys are in ``removed``, then add the rows of ``added``.
+    def patch(self, added: DataFrame, losers: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> None:
+        """Cut the stored rows of the tickers in ``losers`` down to their ``survivors``, and add ``added``.
 
-        Only tickers that lose a row are rewritten; the others just get one more file. ``added`` and
-        ``removed`` must not depend on the table's files any more, so checkpoint them first.
+        Only those tickers are rewritten; the others just get one more file. ``added`` and ``losers``
+        must not depend on the table's files any more, so checkpoint them first.
         """
-        losers = removed.select("ticker").distinct()
-        if not removed.isEmpty():
-            content = stored.join(removed, self.key, "left_anti").unionByName(added.select(*self.columns))
-            # A folder is swapped only if a row goes there. The outer join gives a blank one to a ticker left with none.
-            self.rewrite_folders(losers.join(content, "ticker", "left"))
+        added, losers = added.select(*self.columns), broadcast_if_small(losers.select("ticker").distinct())
+        if not losers.isEmpty():
+            content = survivors(self.read_folders_of(losers)).unionByName(added.join(losers, "ticker", "left_semi"))
+            # A folder is swapped only if a row goes there, so a ticker that may be left with none gets a blank one.
+            blanks = losers.join(added.select("ticker").distinct(), "ticker", "left_anti")
+            self.rewrite_folders(content.unionByName(blanks, allowMissingColumns=True))
         self.append(added.join(losers, "ticker", "left_anti"))
 
     def _file_fields(self) -> str:

@@ -72,8 +72,8 @@ def test_an_upsert_rewrites_only_the_folders_that_it_changes(spark, store):
 
 
 def test_a_patch_can_remove_all_rows_of_a_ticker(spark, store):
-    removed = local_rows(spark, "ticker string, day int", [("B", 1)])
-    store.patch(store.read(), added=local_rows(spark, FIELDS, [("A", 3, 5.0)]), removed=removed)
+    losers = local_rows(spark, "ticker string", [("B",)])
+    store.patch(local_rows(spark, FIELDS, [("A", 3, 5.0)]), losers, survivors=lambda rows: rows.where("day > 1"))
     assert contents(store) == [("A", 1, 1.0), ("A", 2, 2.0), ("A", 3, 5.0)]
 
 
