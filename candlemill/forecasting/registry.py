@@ -9,7 +9,7 @@ from candlemill.forecasting.predictions import FORECAST_COLUMNS
 from candlemill.forecasting.windows import TRAINING_COLUMNS, WINDOW_VALUES, latest_rows, latest_windows
 from candlemill.functions.numbers import is_finite_array
 from candlemill.operators.arrays import arrow_schema, matrix, rms, trailing_windows
-from candlemill.operators.cleaning import BAR_KEY, is_traded_bar
+from candlemill.operators.cleaning import is_traded_bar
 from candlemill.operators.features import HORIZONS, MODEL_FEATURES, TARGETS, WINDOW_ROWS, feature_name, per_horizon
 
 MODEL_KEY = ["ticker", "horizon"]
@@ -58,32 +58,27 @@ def registry_forecasts(features: DataFrame, models: DataFrame) -> DataFrame:
 def audit(models: DataFrame, landed: DataFrame) -> DataFrame:
     """For every known ticker and horizon: is there a usable model, and how many bars have come since it was saved?"""
     newest = newest_models(models.select(*MODEL_KEY, "model_id", "saved_at", is_usable().alias("is_usable")))
-    save_times = newest_models(models.select(*MODEL_KEY, "model_id", "saved_at"))
-    histories = (
-        landed.where(is_traded_bar())
-        .select(*BAR_KEY)
-        .distinct()
-        .join(save_times, "ticker")
-        .groupBy(*MODEL_KEY)
-        .agg(F.count_if(F.col("bar_time") > F.col("saved_at")).alias("later_bars"))
-    )
+    details = F.struct("versions", "model_id", "saved_at", "is_usable")
+    slots = {f"model_t{horizon}": F.max(F.when(F.col("horizon") == horizon, details)) for horizon in HORIZONS}
+    saved = newest.groupBy("ticker").agg(*(slot.alias(name) for name, slot in slots.items()))
+    bars = landed.select("ticker", F.when(is_traded_bar(), F.col("bar_time")).alias("bar_time")).distinct()
+    histories = bars.groupBy("ticker").agg(F.collect_list("bar_time").alias("bar_times"))
+
+    bar_times = F.coalesce("bar_times", F.array())
+    later_bars = F.size(F.filter(bar_times, lambda time: time > F.col("saved_at"))).cast("bigint")
     status = (
         F.when(F.isnull("model_id"), "missing")
         .when(~F.col("is_usable"), "unusable")
-        .when(F.isnull("later_bars"), "orphan")
+        .when(F.size(bar_times) == 0, "orphan")
         .otherwise("usable")
     )
-    return (
-        per_horizon(landed.select("ticker").union(models.select("ticker")).distinct())
-        .join(newest, MODEL_KEY, "left")
-        .join(histories, MODEL_KEY, "left")
-        .select(
-            *MODEL_KEY,
-            status.alias("status"),
-            F.zeroifnull("versions").alias("versions"),
-            "model_id",
-            F.when(F.isnotnull("model_id"), F.zeroifnull("later_bars")).alias("bars_since_saved"),
-        )
+    pairs = per_horizon(histories.join(saved, "ticker", "full"), model=list(slots)).select("*", "model.*")
+    return pairs.select(
+        *MODEL_KEY,
+        status.alias("status"),
+        F.zeroifnull("versions").alias("versions"),
+        "model_id",
+        F.when(F.isnotnull("model_id"), later_bars).alias("bars_since_saved"),
     )
 
 

@@ -1,12 +1,12 @@
 """One Spark session for all tests, and the tables that they share."""
 
 import os
-from contextlib import ExitStack
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from candlemill.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
-from candlemill.session import build_session, default_settings
+from candlemill.session import build_session
 from tests import markets
 from tests.support import land
 
@@ -20,7 +20,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
     }
-    session = build_session("candlemill-tests", "local[4]", settings)
+    session = build_session("candlemill-tests", "local[*]", settings)
     yield session
     session.stop()
 
@@ -28,8 +28,16 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Apply settings until the test ends."""
-    with ExitStack() as stack:
-        yield lambda settings: stack.enter_context(default_settings(spark, settings))
+    applied = {}
+
+    def apply(settings):
+        applied.update(settings)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    yield apply
+    for key in applied:
+        spark.conf.unset(key)
 
 
 @pytest.fixture
@@ -38,6 +46,29 @@ def as_if_large(configure):
     configure({HOT_KEY_SETTING: "0", BROADCAST_SETTING: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "23"})
 
 
+@pytest.fixture(scope="session")
+def results():
+    return {}
+
+
+@pytest.fixture
+def result_on(request, spark, results, query):
+    """The result of this test's query on a folder.
+
+    Small queries leave most cores idle, so the first case of a test runs the queries of all its cases side by side.
+    """
+
+    def result(data_dir):
+        if (query, data_dir) not in results:
+            cases = [item.callspec.params for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                for each in (case["query"] for case in cases):
+                    results[each, data_dir] = pool.submit(lambda run: run(spark, data_dir).toArrow(), each)
+        return results.pop((query, data_dir)).result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
