@@ -35,10 +35,9 @@ class Folder:
         """Create an empty marker file."""
         self._files.create(self._child(name), True).close()
 
-    def subfolders(self) -> list["Folder"]:
-        """The folders directly inside this one."""
-        entries = self._files.listStatus(self._location) if self.exists() else []
-        return [Folder(self.spark, entry.getPath().toString()) for entry in entries if entry.isDirectory()]
+    def find(self, pattern: str) -> list[str]:
+        """The paths directly inside this folder whose names match."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or ()]
 
     def publish_as(self, target: "Folder") -> None:
         """Give this finished folder its final name, which must be free."""

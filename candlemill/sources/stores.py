@@ -72,7 +72,7 @@ class Store:
         """The stored rows. Stops if there is no whole table or its files lack a ``required`` column."""
         if not self.is_complete():
             raise MissingInput(f"there is no complete table at {self.path}")
-        return self._read(self.path, required)
+        return self._read([self.path], required)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if nothing has been stored. A half-written table does not pass for an empty one."""
@@ -86,8 +86,8 @@ class Store:
         names = [name for (name,) in folders.select(self._folder_name()).take(MAX_NAMED_FOLDERS + 1)]
         if len(names) > MAX_NAMED_FOLDERS:
             return self.read().join(broadcast_if_small(folders), self.folder_by, "left_semi")
-        pattern = f"{self.folder_by}={{{','.join(names)}}}"
-        return self._read(f"{self.path}/{pattern}") if self.folder.has(pattern) else local_rows(self.spark, self.fields)
+        paths = self.folder.find(f"{self.folder_by}={{{','.join(names)}}}")
+        return self._read(paths) if paths else local_rows(self.spark, self.fields)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return its row count. Without rows, nothing is written or lost.
@@ -146,7 +146,8 @@ class Store:
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted. Call it before reading the table in order to change it."""
-        for entry in Folder(self.spark, f"{self.path}.journal").subfolders():
+        for path in Folder(self.spark, f"{self.path}.journal").find("*"):
+            entry = Folder(self.spark, path)
             if entry.has(SUCCESS_MARK) and not entry.has(APPLIED_MARK):
                 log.warning("finishing the interrupted rewrite %s", entry.path)
                 self._apply(entry)
@@ -156,13 +157,13 @@ class Store:
         self._write(self._to_files(rows), self.path, "overwrite", folders="dynamic")
         entry.mark(APPLIED_MARK)
 
-    def _read(self, pattern: str, required: Sequence[str] = ()) -> DataFrame:
+    def _read(self, paths: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
         # Left alone, Spark starts one task per folder just to list it.
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
         with default_settings(self.spark, listing):
             if required:
                 require_columns(self.spark.read.parquet(self.path), required)
-            files = self.spark.read.schema(self._file_fields()).option("basePath", self.path).parquet(pattern)
+            files = self.spark.read.schema(self._file_fields()).option("basePath", self.path).parquet(*paths)
         return self._from_files(files)
 
     def _write(self, rows: DataFrame, path: str, mode: str, folders: str = "static") -> int:
