@@ -1,12 +1,11 @@
 """Backtests in which a model learns only from targets that were known before the rows that it forecasts."""
 
-from datetime import timedelta
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.forecasting.folds import holdout_cut
 from candlemill.forecasting.moments import mean_and_covariance, moments_before
 from candlemill.forecasting.move_model import (
     LASTING_PENALTY,
@@ -18,15 +17,13 @@ from candlemill.forecasting.move_model import (
     with_signals,
 )
 from candlemill.forecasting.training import tuned_models
-from candlemill.functions.calendar import time_literal
 from candlemill.functions.numbers import FLAT_VARIANCE, QUANTILE_ACCURACY, root_mean_square
-from candlemill.operators.cleaning import BAR_KEY, latest_time
+from candlemill.operators.cleaning import BAR_KEY
 from candlemill.operators.features import HORIZONS, MIN_TRAINING_ROWS, TARGETS, WINDOW_ROWS, feature_rows, per_horizon
 from candlemill.operators.series import BARS
 from candlemill.session import checkpointed
 from candlemill.sources.stores import write_report
 
-HOLDOUT = timedelta(days=90)
 TEST_MONTHS = 12
 TARGET_TIMES = tuple(f"target_time_t{horizon}" for horizon in HORIZONS)
 
@@ -38,7 +35,7 @@ RECENT_SHARE, LAST_MOVE_SHARE, MARKET_SHARE = 0.7, 0.1, 0.2
 def holdout_comparison(series: DataFrame, report_path: str) -> DataFrame:
     """Forecast the last quarter by a pooled model per horizon and by its tuned copies, and report both errors."""
     rows = _backtest_rows(series)
-    cut = _holdout_cut(rows)
+    cut = holdout_cut(rows)
     known = {target: F.when(F.col(time) <= cut, F.col(target)) for target, time in zip(TARGETS, TARGET_TIMES)}
     training = rows.where(F.col("bar_time") < cut).withColumns(known)
     parts = move_moments(per_horizon(training, actual=TARGETS).where(F.isnotnull("actual")), F.col("horizon"))
@@ -82,7 +79,7 @@ def direction_probabilities(series: DataFrame) -> DataFrame:
     rows = _backtest_rows(series).withColumns(
         {"went_up": F.col(TARGETS[0]) > F.col("close_price"), "features": array_to_vector(F.array(*SIGNALS))}
     )
-    cut = _holdout_cut(rows)
+    cut = holdout_cut(rows)
     training = rows.where(F.col(TARGET_TIMES[0]) <= cut).select("features", F.col("went_up").cast("int").alias("label"))
     if training.count() < MIN_TRAINING_ROWS:
         return rows.select(*BAR_KEY, "went_up", F.lit(0.0).alias("probability")).where(F.lit(False))
@@ -100,7 +97,7 @@ def forecast_ranges(series: DataFrame) -> DataFrame:
     training errors, so it widens in wild spells and assumes no shape of the distribution.
     """
     rows = _backtest_rows(series).withColumns({"actual": F.col(TARGETS[0]), "horizon": F.lit(1)})
-    cut = _holdout_cut(rows)
+    cut = holdout_cut(rows)
     is_training, shown = F.col(TARGET_TIMES[0]) <= cut, (*BAR_KEY, "close_price", "actual")
     moments = move_moments(rows.where(is_training), F.col("horizon")).get(1)
     if moments is None or moments.rows < MIN_TRAINING_ROWS:
@@ -129,10 +126,6 @@ def _backtest_rows(series: DataFrame) -> DataFrame:
     return checkpointed(rows.selectExpr(*kept))
 
 
-def _holdout_cut(rows: DataFrame) -> Column:
-    return time_literal(latest_time(rows)) - F.lit(HOLDOUT)
-
-
 def _month_no(time: str) -> Column:
     return F.year(time) * 12 + F.month(time)
 

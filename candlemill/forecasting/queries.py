@@ -7,6 +7,7 @@ them in a place of your own, call the job itself or use the command line.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.errors import NotEnoughData
 from candlemill.forecasting import diagnostics, evaluation, recurrent, recurrent_training, registry, ridge, windows
@@ -118,16 +119,21 @@ def window_length_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lstm_network_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the recurrent network on all windows, tune and save its copies, and return each copy's errors."""
+    """Train the recurrent network on all windows, tune and save its copies, and return each copy's errors.
+
+    Those are errors on learned rows. ``holdout_error_ratio`` compares the pooled network with repeating the
+    close on the last quarter, before it learned that.
+    """
     flow = NetworkWorkflow(spark, data_dir, new_work_folder(spark, "network"), recurrent_training.Schedule())
     lessons = recurrent_training.prepare_lessons(_features(spark, data_dir))
     try:
         trained = recurrent_training.train_network(lessons, _base_network(spark, data_dir), flow.schedule)
     except NotEnoughData as reason:
         log.warning("nothing was trained: %s", reason)
-        return local_rows(spark, recurrent_training.REPORT_FIELDS)
-    recurrent.save_network(trained, flow.pooled)
-    return recurrent_training.tune_network(lessons, trained, flow.tuned, flow.schedule)
+        return local_rows(spark, f"{recurrent_training.REPORT_FIELDS}, holdout_error_ratio double")
+    recurrent.save_network(trained.tensors, flow.pooled)
+    errors = recurrent_training.tune_network(lessons, trained.tensors, flow.tuned, flow.schedule)
+    return errors.withColumn("holdout_error_ratio", F.lit(trained.error_ratio))
 
 
 def lstm_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
