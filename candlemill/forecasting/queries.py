@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.errors import NotEnoughData
-from candlemill.forecasting import diagnostics, evaluation, recurrent, recurrent_training, registry, ridge, windows
+from candlemill.forecasting import diagnostics, evaluation, recurrent, registry, ridge, windows
 from candlemill.forecasting.autoregression import autoregression_forecasts
 from candlemill.forecasting.folds import no_change_errors
 from candlemill.forecasting.move_model import MoveModel
 from candlemill.forecasting.predictions import prediction_store, publish_predictions
+from candlemill.forecasting.recurrent_training import Schedule, prepare_lessons, train_network
+from candlemill.forecasting.recurrent_tuning import REPORT_FIELDS, tune_network
 from candlemill.forecasting.training import TUNING_FIELDS, VALIDATED_FIELDS, load_pooled, train_pooled, tune_tickers
 from candlemill.forecasting.workflow import ForecastWorkflow, NetworkWorkflow
 from candlemill.operators.cleaning import bar_series
@@ -124,15 +126,15 @@ def lstm_network_train(spark: SparkSession, data_dir: str) -> DataFrame:
     Those are errors on learned rows. ``holdout_error_ratio`` compares the pooled network with repeating the
     close on the last quarter, before it learned that.
     """
-    flow = NetworkWorkflow(spark, data_dir, new_work_folder(spark, "network"), recurrent_training.Schedule())
-    lessons = recurrent_training.prepare_lessons(_features(spark, data_dir))
+    flow = NetworkWorkflow(spark, data_dir, new_work_folder(spark, "network"), Schedule())
+    lessons = prepare_lessons(_features(spark, data_dir))
     try:
-        trained = recurrent_training.train_network(lessons, _base_network(spark, data_dir), flow.schedule)
+        trained = train_network(lessons, _base_network(spark, data_dir), flow.schedule)
     except NotEnoughData as reason:
         log.warning("nothing was trained: %s", reason)
-        return local_rows(spark, f"{recurrent_training.REPORT_FIELDS}, holdout_error_ratio double")
+        return local_rows(spark, f"{REPORT_FIELDS}, holdout_error_ratio double")
     recurrent.save_network(trained.tensors, flow.pooled)
-    errors = recurrent_training.tune_network(lessons, trained.tensors, flow.tuned, flow.schedule)
+    errors = tune_network(lessons, trained.tensors, flow.tuned, flow.schedule)
     return errors.withColumn("holdout_error_ratio", F.lit(trained.error_ratio))
 
 

@@ -1,5 +1,6 @@
 """The bridge between DataFrames and the matrix arithmetic that runs inside tasks."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -37,6 +38,11 @@ def rms(values: np.ndarray) -> float:
     return float(np.sqrt(np.mean(np.square(values))))
 
 
+def shuffled_batches(places: np.ndarray, batch_size: int, random: np.random.Generator) -> list[np.ndarray]:
+    """The places in random batches of nearly equal size."""
+    return np.array_split(random.permutation(places), math.ceil(len(places) / batch_size)) if len(places) else []
+
+
 def trailing_windows(values: np.ndarray, length: int) -> np.ndarray:
     """Every run of ``length`` consecutive rows of a matrix, as a view that copies nothing."""
     return sliding_window_view(values, (length, values.shape[1]))[:, 0]
