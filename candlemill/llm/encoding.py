@@ -52,6 +52,10 @@ class Words(NamedTuple):
     numbers: np.ndarray
     offsets: np.ndarray
 
+    def joined(self) -> pa.Array:
+        """Each text as its words with spaces between them."""
+        return pc.binary_join(pa.ListArray.from_arrays(self.offsets, self.distinct.take(self.numbers)), " ")
+
 
 def cut_into_words(texts: pa.Array) -> Words:
     """Cut texts, losing nothing, at places where a tokenizer that :func:`works_word_by_word` cuts them too.

@@ -1,18 +1,23 @@
 """The corpus operators with their production settings, each applied to the whole tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import whole_text
+from candlemill.llm.decontamination import find_contamination
 from candlemill.llm.encoding import tokenizer_path
+from candlemill.llm.jaccard import jaccard_groups
 from candlemill.llm.packing import pack_documents
+from candlemill.llm.pii import PATTERN_KINDS, default_span_model, find_personal_data
 from candlemill.llm.sharding import hilbert_shards
 from candlemill.llm.token_counts import count_tokens
 from candlemill.llm.token_files import read_token_files, write_token_files
+from candlemill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from candlemill.session import new_work_folder
 from candlemill.sources.tables import table_path
 
 SHARDS = 8
+TOXIC_SCORE = 0.7
 BYTE_VOCABULARY, BYTE_END_ID, CONTEXT_TOKENS = "byte_bpe_50k.json", 2, 1024
 WORD_VOCABULARY, WORD_END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 2048
 
@@ -57,3 +62,47 @@ def packing_list(documents: DataFrame) -> DataFrame:
     pieces = pack_documents(documents, tokenizer_path(WORD_VOCABULARY), SEQUENCE_TOKENS, WORD_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where a link is a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_groups(corpus_table(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, word for word or with other numbers, names and units."""
+    return find_contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and all ``spans`` as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(corpus_table(spark, data_dir), default_span_model()).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was ``held_out`` of the training."""
+    scored = score_toxicity(corpus_table(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model trained on a folder's documents and two thirds of their labels, so that the rest can measure it."""
+    labels = corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity_model(corpus_table(spark, data_dir), labels)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
