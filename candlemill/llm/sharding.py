@@ -7,7 +7,7 @@ small box. Only DataFrame functions are used.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.ordering import with_cuts_reached, with_sums_ahead
@@ -42,7 +42,8 @@ def hilbert_shards(
     stored = written(rows.select(*(column.alias(name) for name, column in working.items())), "unsharded")
     count, total = stored.agg(F.count("*"), F.sum("weight")).first()
 
-    indexed = with_hilbert_index(_quantised(stored, list(axes), count or 1, bits), list(axes), bits)
+    cells = _quantised(stored, list(axes), count or 1, bits)
+    indexed = cells.withColumn("curve_index", hilbert_index(list(axes), bits)).drop(*axes)
     placed = with_sums_ahead(indexed, [], ["curve_index", *ties], {"place": F.lit(1), "ahead": F.col("weight")})
     placed = placed.withColumn("shard", F.expr(f"int(cast(ahead AS decimal(19)) * {shards} DIV {total or 1})"))
     starts = placed.groupBy("shard").agg(F.min("place").alias("first_place"))
@@ -54,23 +55,25 @@ def hilbert_shards(
     )
 
 
-def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
-    """Replace the coordinates ``axes``, each below ``2 ** bits``, by the cell's ``curve_index``."""
-    first = F.col(axes[0])
-    for bit in range(bits - 1, 0, -1):
-        lower = (1 << bit) - 1
-        for axis in axes:
-            # Orient the sub-cube: mirror the first axis, or swap it with this one.
-            mirrored = F.getbit(axis, F.lit(bit)) == 1
-            swap = first.bitwiseXOR(F.col(axis)).bitwiseAND(lower)
-            turned = {axis: F.col(axis).bitwiseXOR(F.when(mirrored, 0).otherwise(swap))}
-            cells = cells.withColumns({**turned, axes[0]: first.bitwiseXOR(F.when(mirrored, lower).otherwise(swap))})
-    digits = [F.getbit(axis, F.lit(bit)).cast("long") for bit in range(bits) for axis in reversed(axes)]
-    gray_code = sum(F.shiftleft(digit, place) for place, digit in enumerate(digits))
-    cells, index = cells.withColumn("curve_index", gray_code), F.col("curve_index")
-    for step in range(len(digits).bit_length()):
-        cells = cells.withColumn("curve_index", index.bitwiseXOR(F.shiftright(index, 1 << step)))
-    return cells.drop(*axes)
+def hilbert_index(axes: Sequence[str], bits: int) -> Column:
+    """The place along the curve of the cell with the coordinates ``axes``, each below ``2 ** bits``."""
+
+    def oriented(cell: Column, step: Column) -> Column:
+        """From the highest bit down, each axis either mirrors the lower bits of the first or swaps its own with them."""
+        bit, axis = (bits - 1 - F.floor(step / len(axes))).cast("int"), step % len(axes)
+        lower = F.call_function("shiftleft", F.lit(1), bit) - 1
+        mirrors = F.getbit(cell[axis], bit) == 1
+        flips = F.when(mirrors, lower).otherwise(cell[0].bitwiseXOR(cell[axis]).bitwiseAND(lower))
+        return F.transform(
+            cell, lambda value, at: F.when((at == 0) | (at == axis) & ~mirrors, value.bitwiseXOR(flips)).otherwise(value)
+        )
+
+    def index(cell: Column) -> Column:
+        """The interleaved bits are the Gray code of the index."""
+        digits = [F.getbit(cell[axis], F.lit(bit)) for bit in reversed(range(bits)) for axis in range(len(axes))]
+        return F.aggregate(F.array(*digits), F.lit(0).cast("long"), lambda high, digit: 2 * high + (high + digit) % 2)
+
+    return F.aggregate(F.lit(list(range(bits * len(axes)))), F.array(*axes).cast("array<int>"), oriented, index)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
