@@ -64,8 +64,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage gets: the configured shuffle partitions, or else one for each core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """How many tasks a stage gets: the configured shuffle partitions, or on one machine a task for each core.
+
+    A cluster's cores say nothing about its data, and may be very few at the start, so it must have the setting.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise MissingInput("set spark.sql.shuffle.partitions to suit the data, at about one task per 100 MB")
+    return int(configured or spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

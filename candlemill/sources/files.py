@@ -41,6 +41,7 @@ class Folder:
 
     def publish_as(self, target: "Folder") -> None:
         """Give this finished folder its final name, which must be free."""
+        self._files.mkdirs(target._location.getParent())
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not publish {self.path} as {target.path}")
 

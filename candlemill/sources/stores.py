@@ -1,6 +1,8 @@
 """Parquet tables that jobs replace as a whole or rewrite folder by folder. Each has one writer at a time."""
 
 import logging
+import posixpath
+import time
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from candlemill.sources.files import SUCCESS_MARK, Folder, staging_folder
 
 log = logging.getLogger(__name__)
 
-APPLIED_MARK = "_APPLIED"
+READY_MARK, APPLIED_MARK = "_READY", "_APPLIED"
 MAX_NAMED_FOLDERS = 1000
 
 
@@ -89,21 +91,22 @@ class Store:
         paths = self.folder.find(f"{self.folder_by}={{{','.join(names)}}}")
         return self._read(paths) if paths else local_rows(self.spark, self.fields)
 
+    def read_last_folder(self) -> DataFrame:
+        """The stored rows of the folder whose name sorts last."""
+        paths = self.folder.find(f"{self.folder_by}=*")
+        return self._read([max(paths)]) if paths else local_rows(self.spark, self.fields)
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return its row count. Without rows, nothing is written or lost.
 
-        The old table stays in place until all new rows have been computed.
+        The new table is written once, beside the old one, and then takes its name. The old one is kept
+        below ``<path>.previous``, to go back to.
         """
         self.recover()
-        rows = self._to_files(rows)
-        if self.folder.exists():
-            rows = checkpointed(rows)
-            count = 0 if rows.isEmpty() else self._write(rows, self.path, "overwrite")
-        else:
-            with staging_folder(self.spark, f"{self.path}.incoming-") as staged:
-                count = self._write(rows, staged.path, "append")
-                if count:
-                    staged.publish_as(self.folder)
+        with staging_folder(self.spark, f"{self.path}.incoming-") as staged:
+            if count := self._write(self._to_files(rows), staged.path, "append"):
+                staged.mark(READY_MARK)
+                self._swap_in(staged)
         if count:
             log.info("wrote %d rows to %s", count, self.path)
         else:
@@ -130,8 +133,7 @@ class Store:
         elif not self.key:
             self.rewrite_folders(rows)
         elif not (changed := checkpointed(rows.select(*self.columns))).isEmpty():
-            kept = self.read_folders_of(changed).join(changed, self.key, "left_anti")
-            self.rewrite_folders(kept.unionByName(changed))
+            self._merge(changed)
 
     def rewrite_folders(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders that they belong in, and leave the others alone.
@@ -145,13 +147,24 @@ class Store:
             self._apply(entry)
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted. Call it before reading the table in order to change it."""
+        """Finish a swap or rewrite that was interrupted. Call it before reading the table in order to change it."""
+        parent, name = posixpath.split(self.path)
+        for mark in Folder(self.spark, parent or ".").find(f"{name}.incoming-*/{READY_MARK}"):
+            self._swap_in(Folder(self.spark, posixpath.dirname(mark)))
         for path in Folder(self.spark, f"{self.path}.journal").find("*"):
             entry = Folder(self.spark, path)
             if entry.has(SUCCESS_MARK) and not entry.has(APPLIED_MARK):
                 log.warning("finishing the interrupted rewrite %s", entry.path)
                 self._apply(entry)
 
+    def _swap_in(self, staged: Folder) -> None:
+        if self.folder.exists():
+            self.folder.publish_as(Folder(self.spark, f"{self.path}.previous/{time.time_ns()}"))
+        staged.publish_as(self.folder)
+
+    def _merge(self, changed: DataFrame) -> None:
+        self.rewrite_folders(self.read_folders_of(changed).join(changed, self.key, "left_anti").unionByName(changed))
+
     def _apply(self, entry: Folder) -> None:
         rows = self.spark.read.schema(self.fields).parquet(entry.path)
         self._write(self._to_files(rows), self.path, "overwrite", folders="dynamic")

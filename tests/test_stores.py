@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from candlemill.errors import MissingInput
-from candlemill.session import shared_folder
+from candlemill.session import shared_folder, task_count
 from candlemill.sources.database import DatabaseTable
-from candlemill.sources.stores import Store, TickerStore, local_rows
+from candlemill.sources.files import Folder
+from candlemill.sources.live_tables import LiveTable
+from candlemill.sources.stores import MAX_NAMED_FOLDERS, Store, TickerStore, local_rows
 from candlemill.sources.topics import KafkaTopic
 from tests.markets import AWKWARD_TICKERS, OPENING
 from tests.support import Stopped, data_files, landed, stopping
@@ -50,6 +52,40 @@ def test_an_empty_or_failing_replacement_keeps_the_old_table(spark, store):
     assert data_files(store.path) == before
 
 
+def test_a_replacement_that_stops_while_writing_or_swapping_leaves_a_whole_table(spark, store):
+    old, new = contents(store), [("C", 1, 4.0)]
+    with stopping(Store, "_write", after_calls=1), pytest.raises(Stopped):
+        store.replace(local_rows(spark, FIELDS, new))
+    store.recover()
+    assert contents(store) == old
+    with stopping(Folder, "publish_as", after_calls=1), pytest.raises(Stopped):
+        store.replace(local_rows(spark, FIELDS, new))
+    store.recover()
+    assert contents(store) == new
+
+
+def test_a_merge_into_very_many_folders_keeps_their_other_rows(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/days", FIELDS, key=["ticker", "day"], folder_by="day")
+    store.replace(local_rows(spark, FIELDS, [("A", 0, 1.0), ("B", 0, 2.0), ("B", -1, 3.0)]))
+    untouched, added = data_files(f"{store.path}/day=-1"), [("A", day, 9.0) for day in range(MAX_NAMED_FOLDERS + 1)]
+    store.upsert(local_rows(spark, FIELDS, added))
+    assert contents(store) == [*added, ("B", -1, 3.0), ("B", 0, 2.0)]
+    assert data_files(f"{store.path}/day=-1") == untouched
+
+
+def test_a_live_table_writes_only_changed_rows_until_its_ring_is_full(spark, tmp_path):
+    table, expected = LiveTable(spark, f"{tmp_path}/live", FIELDS, ["ticker"], slots=3), {}
+    for day, (tickers, stored_rows) in enumerate([("ABCD", 4), ("A", 5), ("AE", 7), ("B", 8), ("C", 8)]):
+        table.upsert(local_rows(spark, FIELDS, changed := [(ticker, day, 1.0) for ticker in tickers]))
+        expected |= dict(zip(tickers, changed))
+        assert (contents(table), table.versions.read().count()) == (sorted(expected.values()), stored_rows)
+
+
+def test_a_cluster_must_size_its_stages():
+    with pytest.raises(MissingInput, match="shuffle.partitions"):
+        task_count(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", defaultParallelism=2), conf={}))
+
+
 def test_a_missing_table_or_column_stops_the_reader(spark, store, tmp_path):
     with pytest.raises(MissingInput, match="no complete table"):
         Store(spark, str(tmp_path / "absent"), FIELDS).read()
@@ -108,6 +144,7 @@ def test_a_database_table_is_recreated_unless_there_are_no_rows(spark, store, mo
 def test_kafka_records_map_to_messages_and_back(spark, monkeypatch):
     sent, asked = {}, {}
     records = spark.sql(f"SELECT 5L AS offset, timestamp('{OPENING}') AS timestamp, binary('[]') AS value")
+    records = records.withColumn("partition", F.lit(3))
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.update(options, rows=writer._df))
     monkeypatch.setattr(DataStreamReader, "load", lambda _, **options: asked.update(options) or records)
     # A made-up address; nothing connects to it.
@@ -115,5 +152,5 @@ def test_kafka_records_map_to_messages_and_back(spark, monkeypatch):
 
     topic.publish(landed(spark, "feed_messages", [message]))
     assert (sent["format"], sent["topic"], sent["rows"].first().asDict()) == ("kafka", "quotes", {"value": b"[]"})
-    assert topic.stream(spark).collect() == [message]
+    assert topic.stream(spark).collect() == [(*message, 3)]
     assert (asked["subscribe"], asked["maxOffsetsPerTrigger"]) == ("quotes", 10)
