@@ -86,16 +86,20 @@ _FIRST_TO_OVERFLOW = (
 )
 
 
-def feature_rows(series: DataFrame, require_targets: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+def feature_rows(
+    series: DataFrame, require_targets: bool = True, keep: Sequence[str] = (), resumed: bool = False
+) -> DataFrame:
     """The feature row of every bar of a clean series for which all values exist.
 
     Bars without a row still feed the windows of their neighbours. Forecasting passes
     ``require_targets=False`` to keep the newest bars, whose future is unknown. ``keep`` names
-    further columns of ``series`` to pass through.
+    further columns of ``series`` to pass through. A ``resumed`` series is the end of one that began at
+    ``first_time``; its rows are right from the 50th on.
     """
-    from_neighbours = with_chart_indicators(series).withColumns(
+    start = F.col("first_time") if resumed else BARS.so_far("first(bar_time)")
+    from_neighbours = with_chart_indicators(series, resumed).withColumns(
         {
-            "days_since_start": whole_days_between(BARS.so_far("first(bar_time)"), "bar_time"),
+            "days_since_start": whole_days_between(start, "bar_time"),
             "ceiling_floor": limit_side("close_price", "ref_price"),
             **{f"close_lag{lag}": BARS.earlier("close_price", lag) for lag in LAGS},
             **{f"volume_lag{lag}": BARS.earlier("volume", lag).cast("double") for lag in LAGS},

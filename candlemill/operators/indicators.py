@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import change_pct
 from candlemill.operators.rolling import Covariance, Mean, Statistics, rolling_steps, with_rolling
@@ -51,16 +52,23 @@ def with_moving_averages(series: DataFrame) -> DataFrame:
     return with_sql(with_rolling(_with_change(series), _MOVING_STATISTICS), _DEVIATIONS)
 
 
-def with_chart_indicators(series: DataFrame) -> DataFrame:
-    """Like :func:`with_moving_averages`, with RSI and MACD as well."""
-    return with_sql(with_oscillators(_with_change(series), BARS, _MOVING_STATISTICS), _DEVIATIONS)
+def with_chart_indicators(series: DataFrame, resumed: bool = False) -> DataFrame:
+    """Like :func:`with_moving_averages`, with RSI and MACD as well.
+
+    A ``resumed`` series starts after ``rows_before`` bars, with a saved state as in :func:`with_smoothed`.
+    """
+    changes = _with_change(series, F.col("rows_before") if resumed else None)
+    return with_sql(with_oscillators(changes, BARS, _MOVING_STATISTICS, resumed), _DEVIATIONS)
 
 
-def with_oscillators(series: DataFrame, layout: SeriesLayout = BARS, statistics: Statistics | None = None) -> DataFrame:
+def with_oscillators(
+    series: DataFrame, layout: SeriesLayout = BARS, statistics: Statistics | None = None, resumed: bool = False
+) -> DataFrame:
     """Add RSI, MACD and its signal line to a numbered series, and any rolling ``statistics`` in the same passes."""
     *passes, formulas = rolling_steps(statistics or {}, in_blocks(layout))
     added = (f"{value} AS {name}" for name, value in (oscillators() | formulas).items())
-    return with_smoothed(series, layout, alongside=passes).selectExpr(*series.columns, *added)
+    kept = (name for name in series.columns if name not in SMOOTHED)
+    return with_smoothed(series, layout, resumed, alongside=passes).selectExpr(*kept, *added)
 
 
 def with_smoothed(
@@ -97,8 +105,8 @@ def oscillators(bars: str = "time_idx + 1") -> dict[str, str]:
     }
 
 
-def _with_change(series: DataFrame) -> DataFrame:
-    return numbered(series).withColumn("price_change_pct", change_pct("close_price", "ref_price"))
+def _with_change(series: DataFrame, rows_before: Column | None = None) -> DataFrame:
+    return numbered(series, BARS, rows_before).withColumn("price_change_pct", change_pct("close_price", "ref_price"))
 
 
 def _macd(bars: str) -> str:

@@ -4,19 +4,24 @@ Every call writes its outputs to a new work folder below ``spark.checkpoint.dir`
 in a place of your own, call the job itself or use the command line.
 """
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlemill.operators.cleaning import BAR_COLUMNS, BAR_KEY, bar_series, in_last_fetch
-from candlemill.plans.feature_table import build_feature_table, feature_store, refresh_feature_table
+from candlemill.functions.calendar import date_of
+from candlemill.operators.cleaning import BAR_COLUMNS, BAR_KEY, bar_series, in_last_fetch, members_only
+from candlemill.plans.feature_table import build_feature_table, feature_store, refresh_feature_table, save_tails
 from candlemill.plans.indicator_state import state_store, update_state
 from candlemill.plans.mart import build_mart, mart_store
-from candlemill.plans.nightly import run_nightly
+from candlemill.plans.nightly import catch_up, output_summary, run_nightly
+from candlemill.plans.progress import PROGRESS_COLUMNS
 from candlemill.plans.quarantine import quarantine_bars
 from candlemill.plans.raw_store import collect_vendor_files, history_bars, merge_fetch, raw_store, vendor_store
 from candlemill.plans.refresh import serve_refresh_requests
 from candlemill.session import new_work_folder
+from candlemill.sources.stores import written
 from candlemill.sources.tables import read_table
 from candlemill.sources.topics import FolderTopic
 
@@ -66,9 +71,11 @@ def features_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     is_last_fetch = in_last_fetch(landed)
     folder = new_work_folder(spark, "features")
     store = feature_store(spark, f"{folder}/features")
-    build_feature_table(bar_series(landed.where(~is_last_fetch)), store, f"{folder}/short_histories")
+    earlier = bar_series(landed.where(~is_last_fetch))
+    build_feature_table(earlier, store, f"{folder}/short_histories")
+    save_tails(earlier, store)
     shown = ("time_idx", "close_price", "sma50", "historical_volatility_20", "rsi14", "macd_signal", "target_close_t5")
-    return refresh_feature_table(landed, is_last_fetch, store).select(*BAR_KEY, *shown, "is_new")
+    return refresh_feature_table(landed, landed.where(is_last_fetch), store).select(*BAR_KEY, *shown, "is_new")
 
 
 def price_mart_build(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -80,7 +87,27 @@ def price_mart_build(spark: SparkSession, data_dir: str, as_of: datetime | None
 
 def nightly_batch_run(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Write the raw store, the feature table and the mart of the index, and report on every member."""
-    return run_nightly(spark, data_dir, new_work_folder(spark, "nightly"), as_of).report
+    run = run_nightly(spark, data_dir, new_work_folder(spark, "nightly"), as_of)
+    run.require_success()
+    return run.report
+
+
+def nightly_catch_up_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay a bad week, and sum up the outputs after each of four updates.
+
+    The first update builds all but the last four nights. The second follows three missed nights. The last
+    night's fetch then lands in two halves, with an update after each.
+    """
+    landed, members = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "index_members")
+    night, folder = date_of("fetched_at"), new_work_folder(spark, "catch-up")
+    latest = landed.groupBy(night.alias("night")).agg(F.min("bar_id"), F.max("bar_id")).orderBy(F.desc("night")).take(4)
+    (last, least_id, greatest_id), *_, (first_missed, _, _) = (latest + [(date.min, 0, 0)] * 4)[:4]
+    first_half = (night < last) | (F.col("bar_id") <= (least_id + greatest_id) // 2)
+    summaries = []
+    for run_no, has_landed in enumerate([night < first_missed, night < last, first_half, F.lit(True)], start=1):
+        catch_up(members_only(landed.where(has_landed), members), folder)
+        summaries.append(written(output_summary(spark, folder).selectExpr(f"{run_no} AS run_no", "*"), "summary"))
+    return reduce(lambda earlier, later: earlier.union(later), summaries)
 
 
 def indicator_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +116,7 @@ def indicator_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
     store = state_store(spark, f"{new_work_folder(spark, 'indicators')}/state")
     update_state(landed.where(~in_last_fetch(landed)), store)
     update_state(landed, store)
-    return store.read_or_empty().drop("fetched_through")
+    return store.read_or_empty().drop(*PROGRESS_COLUMNS)
 
 
 def intraday_refresh_publish(spark: SparkSession, data_dir: str) -> DataFrame:

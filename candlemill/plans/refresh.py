@@ -14,15 +14,17 @@ from candlemill.sources.topics import Topic
 def refresh_responses(requests: DataFrame, minute_bars: DataFrame) -> DataFrame:
     """One response per request: 'rejected' without a ticker, else the day's bars up to the request as JSON.
 
-    Each bar is encoded once, and a session travels as one row of at most a day's minutes, however
-    many requests ask for it.
+    Only sessions that are asked for are encoded, each once. A session travels as one row of at most a
+    day's minutes, however many requests ask for it.
     """
+    asked = checkpointed(parsed_requests(requests).withColumn("day", date_of("received_at")))
     sessions = (
         newest_bars(minute_bars.where(F.isnotnull("bar_time")))
-        .groupBy("ticker", date_of("bar_time").alias("day"))
+        .withColumn("day", date_of("bar_time"))
+        .join(asked.select("ticker", "day").distinct(), ["ticker", "day"])
+        .groupBy("ticker", "day")
         .agg(F.sort_array(F.collect_list(F.struct("bar_time", "volume", bar_json().alias("json")))).alias("bars"))
     )
-    asked = parsed_requests(requests).withColumn("day", date_of("received_at"))
     answered = salted_lookup(asked, sessions, ["ticker", "day"], row_id="request_id").withColumn(
         "sent", F.filter(F.coalesce("bars", F.array()), lambda bar: bar["bar_time"] <= F.col("received_at"))
     )
@@ -43,7 +45,9 @@ def refresh_responses(requests: DataFrame, minute_bars: DataFrame) -> DataFrame:
     )
 
 
-def serve_refresh_requests(requests: DataFrame, minute_bars: DataFrame, topic: Topic) -> DataFrame:
+def serve_refresh_requests(
+    requests: DataFrame, minute_bars: DataFrame, topic: Topic, batch: str | None = None
+) -> DataFrame:
     """Publish one message per accepted request, and return the responses to all of them."""
     responses = checkpointed(refresh_responses(requests, minute_bars))
     topic.publish(
@@ -51,6 +55,7 @@ def serve_refresh_requests(requests: DataFrame, minute_bars: DataFrame, topic: T
             F.col("request_id").alias("msg_offset"),
             F.col("received_at").alias("published_at"),
             F.col("payload").cast("binary"),
-        )
+        ),
+        batch,
     )
     return responses.drop("received_at")
