@@ -10,7 +10,6 @@ from candlemill.functions.numbers import as_column
 FRIDAY = 4
 SECONDS_PER_DAY = 86_400
 YEAR = timedelta(days=365)
-EPOCH = datetime(1970, 1, 1)
 
 
 def time_literal(moment: datetime | None) -> Column:
@@ -64,16 +63,6 @@ def date_hour(time: Column | str) -> Column:
     return (year_month(time).cast("bigint") * 100 + F.day(time)) * 100 + F.hour(time)
 
 
-def as_instant(time: Column | str) -> Column:
-    """Exchange time read as if it were UTC, for watermarks, which accept no zone-less timestamps."""
-    return F.timestamp_seconds(seconds_between(time_literal(EPOCH), time))
-
-
-def as_exchange_time(instant: Column | str) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return time_literal(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
-
-
 def trading_date_after(time: Column | str, days: Column | int) -> Column:
     """The ``days``-th Monday-to-Friday date strictly after ``time``; holidays are not known."""
     weekday = F.weekday(time)

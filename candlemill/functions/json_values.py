@@ -1,6 +1,6 @@
 """Strict JSON reading: a value counts only if it has the JSON type that is asked for."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import as_column, finite_or_null
@@ -8,6 +8,11 @@ from candlemill.functions.numbers import as_column, finite_or_null
 ISO_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let an object repeat a name, as JSON does; the last value counts. Spark offers this only for a whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_whole_json(text: Column | str) -> Column:
     """The variant that ``text`` holds, or null unless it is exactly one JSON value.
 
@@ -35,6 +40,12 @@ def json_number(value: Column | str) -> Column:
     return F.when(is_number, finite_or_null(as_column(value).try_cast("double")))
 
 
+def json_whole_number(value: Column | str) -> Column:
+    """The exact value of a variant that is a whole JSON number which a bigint can hold, else null."""
+    whole = as_column(value).try_cast("bigint")
+    return F.when(whole == json_number(value), whole)
+
+
 def iso_time(text: Column | str) -> Column:
     """A real time written like 2025-06-24T09:00:00, with up to six decimals and no zone, else null."""
     return F.when(as_column(text).rlike(ISO_TIME), as_column(text).try_cast("timestamp_ntz"))

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.json_values import iso_time, json_number, json_string, parse_whole_json
+from candlemill.functions.json_values import (
+    allow_repeated_names,
+    iso_time,
+    json_number,
+    json_string,
+    json_whole_number,
+    parse_whole_json,
+)
 from candlemill.session import task_count
 
 # Field names of a bar record and of a single quote.
@@ -43,6 +50,7 @@ def message_fields(messages: DataFrame) -> DataFrame:
             "published_at",
             *(json_string(f"record.{name}").alias(name) for name in STRING_FIELDS),
             *(json_number(f"record.{name}").alias(name) for name in NUMBER_FIELDS),
+            json_whole_number("record.volume").alias("whole_volume"),
         )
     )
 
@@ -74,6 +82,7 @@ def bar_json() -> Column:
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Every dashboard request with the ``ticker`` that it asks for, or null if its body names none."""
+    allow_repeated_names(requests.sparkSession)
     field = F.try_variant_get(parse_whole_json("body"), "$.ticker", "variant")
     # Exploding the single field keeps later filters from being rewritten into further parses of the body.
     return requests.select("request_id", "received_at", F.explode_outer(F.array(field)).alias("field")).select(
@@ -95,5 +104,6 @@ def _on_all_cores(messages: DataFrame) -> DataFrame:
 
 
 def _with_document(messages: DataFrame) -> DataFrame:
+    allow_repeated_names(messages.sparkSession)
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     return messages.withColumn("document", text).withColumn("document", parse_whole_json("document"))

@@ -1,19 +1,21 @@
 """The message topic between the refresh job and the speed layer: on Kafka, or in a folder."""
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.sources.files import Folder, staging_folder
 from candlemill.sources.tables import SCHEMAS
 
 
 class Topic(Protocol):
     """Carries messages in the layout ``msg_offset, published_at, payload``."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append the messages, without keys."""
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Append the messages, without keys. A ``batch`` that is sent again keeps its name."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read the messages as a stream, in batches of limited size."""
@@ -26,9 +28,13 @@ class FolderTopic:
     path: str
     files_per_batch: int = 1000
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append the messages as new files."""
-        messages.select("msg_offset", "published_at", "payload").write.mode("append").parquet(self.path)
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Append the messages all at once, unless that ``batch`` is there already."""
+        target = Folder(messages.sparkSession, f"{self.path}/batch={batch or uuid.uuid4()}")
+        if not target.exists():
+            with staging_folder(messages.sparkSession, f"{self.path}.incoming-") as staged:
+                messages.select("msg_offset", "published_at", "payload").write.mode("append").parquet(staged.path)
+                staged.publish_as(target)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read the files below the folder, oldest first."""
@@ -38,15 +44,15 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. Offsets order messages only within a partition."""
+    """A Kafka topic; needs Spark's Kafka connector. Offsets order messages only within their ``msg_partition``."""
 
     servers: str
     name: str
     starting_offsets: str = "latest"
     messages_per_batch: int = 1_000_000
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the payloads; the broker assigns offsets and times."""
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Send the payloads; the broker assigns offsets and times. Spark cannot keep a batch from arriving twice."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         messages.select(F.col("payload").alias("value")).write.save(format="kafka", **options)
 
@@ -62,4 +68,5 @@ class KafkaTopic:
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").cast("timestamp_ntz").alias("published_at"),
             F.col("value").alias("payload"),
+            F.col("partition").alias("msg_partition"),
         )

@@ -28,16 +28,23 @@ def alert_store(spark: SparkSession, path: str) -> Store:
 def start_limit_alerts(
     ticks: DataFrame, read_daily_bars: Callable[[], DataFrame], alerts: Store, run: StreamRun
 ) -> StreamingQuery:
-    """Keep the alerts up to date. The daily bars are read again only when the dates of the arriving trades change."""
+    """Keep the alerts up to date. The daily bars are read again when their files or the trades' dates change.
+
+    A trade is judged by the closes that have landed when it arrives.
+    """
 
     @lru_cache(maxsize=8)
-    def closes_before(days: tuple[int, ...]) -> DataFrame:
+    def closes_before(days: tuple[int, ...], landed_files: int) -> DataFrame:
         return checkpointed(previous_closes(read_daily_bars(), days))
 
+    def nearby(batch: DataFrame) -> DataFrame:
+        return alerts.read_folders_of(batch.withColumn("trade_date", F.date_from_unix_date("day")))
+
     def advance(saved: DataFrame, batch: DataFrame) -> DataFrame:
         days = tuple(sorted(day for (day,) in batch.select("day").distinct().collect()))
+        closes = closes_before(days, hash(frozenset(read_daily_bars().inputFiles())))
         at_limit = (
-            balanced_lookup(batch, closes_before(days), ["ticker", "day"], row_id="tick_id")
+            balanced_lookup(batch, closes, ["ticker", "day"], row_id="tick_id")
             .withColumns({"trade_date": F.date_from_unix_date("day"), "side": limit_side("price", "ref_price")})
             .where(F.col("side") != 0)
             .withColumnsRenamed({"tick_time": "first_time", "tick_id": "first_id", "price": "first_price"})
@@ -45,15 +52,14 @@ def start_limit_alerts(
         )
         first = F.min(F.struct("first_time", "first_id", "first_price", "ref_price"))
         return (
-            saved.where(day_number("trade_date").isin(*days))
-            .union(at_limit.select(*saved.columns))
+            saved.union(at_limit.select(*saved.columns))
             .groupBy(*alerts.key)
             .agg(first.alias("first"), F.sum("ticks").alias("ticks"), F.sum("volume").alias("volume"))
             .select(*alerts.key, "first.*", "ticks", "volume")
         )
 
-    trades = run.distinct_ticks(ticks).drop("event_time").withColumn("day", day_number("tick_time"))
-    return run.fold_into("limit_alerts", trades, alerts, advance)
+    trades = ticks.withColumn("day", day_number("tick_time"))
+    return run.fold_trades_into("limit_alerts", trades, alerts, advance, nearby)
 
 
 def previous_closes(landed: DataFrame, days: Sequence[int]) -> DataFrame:

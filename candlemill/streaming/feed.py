@@ -11,6 +11,7 @@ from candlemill.functions.json_values import iso_time
 from candlemill.operators.cleaning import BAR_KEY
 from candlemill.operators.messages import feed_records, message_fields, with_message_kind
 from candlemill.session import checkpointed
+from candlemill.sources.live_tables import LiveTable
 from candlemill.sources.stores import Store
 from candlemill.sources.tables import BAR_FIELDS, SCHEMAS
 from candlemill.streaming.runs import Sink, StreamRun
@@ -24,7 +25,7 @@ _SUMS = ("prices", "price_sum", "total_volume")
 def totals_store(spark: SparkSession, path: str) -> Store:
     """Each ticker's all-time totals."""
     fields = "ticker string, record_count bigint, avg_price double, total_volume double"
-    return Store(spark, path, fields, key=["ticker"])
+    return LiveTable(spark, path, fields, key=["ticker"])
 
 
 def start_running_totals(messages: DataFrame, sink: Sink | str, run: StreamRun) -> StreamingQuery:
@@ -46,48 +47,58 @@ def change_log_store(spark: SparkSession, path: str) -> Store:
 def start_change_log(messages: DataFrame, change_log: Store, run: StreamRun) -> StreamingQuery:
     """Log the running totals by interval of publishing time, so that the log does not depend on the batches.
 
-    Batches must follow publishing order. A straggler counts towards its ticker's latest logged interval.
+    Batches must follow publishing order. A straggler counts towards its ticker's latest logged interval, so
+    that the totals stay right, and is listed in ``late_records``.
     """
     fields = (
         "ticker string, interval_start timestamp_ntz, new_records bigint, "
         "prices bigint, price_sum double, total_volume double, batch_id bigint"
     )
-    last_entries = Store(change_log.spark, run.path("state/change_log"), fields, key=["ticker"])
+    last_entries = LiveTable(change_log.spark, run.path("state/change_log"), fields, key=["ticker"])
 
     def advance(saved: DataFrame, batch: DataFrame) -> DataFrame:
+        logged = saved.select("ticker", F.col("interval_start").alias("logged_in"))
+        late = batch.join(logged, "ticker").where(F.col("published_at") < F.col("logged_in"))
+        run.set_aside("late_records", late, ["published_at", "msg_offset", "position"])
         entries = checkpointed(_log_entries(saved, batch))
         shown = {"avg_price": F.try_divide("price_sum", "prices"), "hour": date_hour("interval_start")}
         change_log.upsert(entries.withColumns(shown))
         return entries.where("is_last")
 
-    records = _ticker_records(messages).select("ticker", "published_at", "price", "volume")
+    records = _ticker_records(messages).select("ticker", "published_at", "msg_offset", "position", "price", "volume")
     return run.fold_into("change_log", records, last_entries, advance)
 
 
 def live_bar_store(spark: SparkSession, path: str) -> Store:
     """One-minute bars, each in its newest form."""
-    fields = f"{BAR_FIELDS}, msg_offset bigint, times_sent bigint, hour bigint"
+    fields = (
+        f"{BAR_FIELDS}, msg_offset bigint, times_sent bigint, "
+        "sent_at timestamp_ntz, position int, batch_id bigint, hour bigint"
+    )
     return Store(spark, path, fields, key=BAR_KEY, folder_by="hour")
 
 
 def start_live_bars(messages: DataFrame, bars: Store, run: StreamRun) -> StreamingQuery:
-    """Keep each minute bar once, though messages resend the whole day. The highest offset wins, in any order."""
-    volume = F.col("volume").try_cast("bigint")
-    prices = (F.col(name).alias(f"{name}_price") for name in ("open", "high", "low", "close"))
-    version = F.struct("msg_offset", "position", *prices, volume.alias("volume"))
+    """Keep each minute bar once, though messages resend the whole day. The highest offset wins, in any order.
+
+    Offsets of different partitions cannot be compared, so on a partitioned topic the time of publishing goes first.
+    """
+    prices = {f"{name}_price": F.col(name) for name in ("open", "high", "low", "close")}
+    sent_at = F.when(F.lit("msg_partition" in messages.columns), F.col("published_at"))
     sent = (
         message_fields(messages)
-        .withColumn("bar_time", iso_time("time"))
-        .where(F.isnotnull("ticker") & F.isnotnull("bar_time") & (F.col("close") > 0))
-        .where((volume > 0) & (volume == F.col("volume")))
+        .withColumns({"bar_time": iso_time("time"), "volume": F.col("whole_volume"), "sent_at": sent_at, **prices})
+        .where(F.isnotnull("ticker") & F.isnotnull("bar_time") & (F.col("close") > 0) & (F.col("volume") > 0))
+        .withColumns({"times_sent": F.lit(1), "hour": date_hour("bar_time")})
+        .select(*(name for name in bars.columns if name != "batch_id"))
     )
-    newest = (
-        run.with_event_time(sent, "bar_time")
-        .groupBy(*BAR_KEY, "event_time")
-        .agg(F.max(version).alias("newest"), F.count("*").alias("times_sent"))
-        .select(*BAR_KEY, "newest.*", "times_sent", date_hour("bar_time").alias("hour"))
-    )
-    return run.emit_changes("live_bars", newest, bars.upsert)
+
+    def advance(saved: DataFrame, batch: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("sent_at", "msg_offset", "position", *prices, "volume")).alias("newest")
+        merged = saved.union(batch).groupBy(*BAR_KEY, "hour").agg(newest, F.sum("times_sent").alias("times_sent"))
+        return merged.select("*", "newest.*")
+
+    return run.fold_into("live_bars", sent, bars, advance)
 
 
 def start_archive(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:

@@ -9,6 +9,7 @@ from candlemill.operators.indicators import SMOOTHED_FIELDS, oscillators
 from candlemill.operators.long_series import advance_state
 from candlemill.operators.skew import Running, balanced_lookup, hot_keys, with_running
 from candlemill.session import checkpointed
+from candlemill.sources.live_tables import LiveTable
 from candlemill.sources.stores import Store
 from candlemill.streaming.runs import Sink, StreamRun
 
@@ -27,14 +28,19 @@ def indicator_store(spark: SparkSession, path: str) -> Store:
         "ticker string, tick_time timestamp_ntz, price double, rsi14 double, macd double, macd_signal double, "
         "used_ticks bigint, skipped_ticks bigint"
     )
-    return Store(spark, path, fields, key=["ticker"])
+    return LiveTable(spark, path, fields, key=["ticker"])
 
 
 def start_live_indicators(ticks: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
-    """Advance the state by each batch and emit the changed tickers. Batches must follow the order of ``tick_id``."""
-    state = Store(ticks.sparkSession, run.path("state/live_indicators"), _STATE_FIELDS, key=["ticker"])
+    """Advance the state by each batch and emit the changed tickers. Batches must follow the order of ``tick_id``.
+
+    A trade whose id its ticker has passed, a copy or a straggler, cannot enter and is listed in ``passed_ticks``.
+    """
+    state = LiveTable(ticks.sparkSession, run.path("state/live_indicators"), _STATE_FIELDS, key=["ticker"])
 
     def advance(saved: DataFrame, batch: DataFrame) -> DataFrame:
+        passed = batch.join(saved.select("ticker", "last_id"), "ticker").where(F.col("tick_id") < F.col("last_id"))
+        run.set_aside("passed_ticks", passed.distinct(), ["tick_id"])
         changed = checkpointed(_advanced(saved, batch))
         sink(_indicators(changed))
         return changed

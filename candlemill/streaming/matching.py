@@ -2,6 +2,9 @@
 
 A stream-stream join would pair each request with all trades of five minutes, and a hot ticker has
 millions. Here both streams are merged into one timeline, on which each request looks ahead once.
+
+Trades, and requests with their best match so far, are filed by hour of arrival. A batch reads only the hours
+next to its own rows, so the two streams may come in any order and no state grows.
 """
 
 from datetime import timedelta
@@ -10,83 +13,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.calendar import date_of, seconds_between, time_literal
+from candlemill.functions.calendar import date_hour, seconds_between, time_literal
 from candlemill.operators.asof import with_next_tick
-from candlemill.operators.cleaning import is_valid_tick
+from candlemill.operators.cleaning import is_valid_tick, latest_time
 from candlemill.operators.messages import valid_requests
 from candlemill.operators.skew import hot_keys
-from candlemill.session import checkpointed
-from candlemill.sources.stores import Store
+from candlemill.sources.stores import Store, written
 from candlemill.streaming.runs import StreamRun
 
 PATIENCE = timedelta(minutes=5)
+_TRADE_COLUMNS = ("ticker", "received_at", "tick_id", "price")
 
 
 def outcome_store(spark: SparkSession, path: str) -> Store:
     """One row per request: 'answered' with its trade, or 'timed_out'."""
     fields = (
         "request_id bigint, ticker string, status string, tick_id bigint, price double, wait_seconds double, "
-        "request_date date"
+        "hour bigint"
     )
-    return Store(spark, path, fields, key=["request_id"], folder_by="request_date")
+    return Store(spark, path, fields, key=["request_id"], folder_by="hour")
 
 
 def start_request_matching(requests: DataFrame, ticks: DataFrame, outcomes: Store, run: StreamRun) -> StreamingQuery:
-    """Write each request's outcome as soon as it is final.
+    """Publish a request's outcome once the trades have passed its five minutes by the run's ``lateness``.
 
-    Each stream's batches must follow its order of arrival, but either may lag as far as the run remembers.
+    A trade that comes later still and is the better answer corrects the published row.
     """
-
-    def advance(waiting: DataFrame, batch: DataFrame) -> DataFrame:
-        events = waiting.unionByName(batch, allowMissingColumns=True)
-        arrival, is_trade = F.col("received_at"), F.isnotnull("tick_id")
-        marks = F.max(F.when(is_trade, arrival)), F.max(F.greatest(F.when(~is_trade, arrival), "requests_until"))
-        trades_until, requests_until = map(time_literal, events.agg(*marks).first())
-
-        trades = events.where(is_trade).select("ticker", "received_at", "tick_id", "price").distinct()
-        asked = events.where(~is_trade).select("request_id", "ticker", "received_at")
-        matched = checkpointed(with_next_tick(asked, trades, hot_keys(events, "ticker")))
-        is_final = F.isnotnull("tick") | (trades_until > arrival + F.lit(PATIENCE)).eqNullSafe(True)
-        outcomes.insert_new(_outcomes(matched.where(is_final)))
-
-        still_needed = trades.where(arrival >= F.least(trades_until, F.coalesce(requests_until, arrival)))
-        if run.memory is not None:
-            still_needed = still_needed.where(arrival >= trades_until - F.lit(run.memory))
-        waiting = matched.where(~is_final).drop("tick").unionByName(still_needed, allowMissingColumns=True)
-        return waiting.withColumn("requests_until", requests_until)
-
-    events = valid_requests(requests).unionByName(
-        ticks.where(is_valid_tick()).select("ticker", "received_at", "tick_id", "price"), allowMissingColumns=True
-    )
-    return run.fold_into("request_matching", events, _waiting_store(outcomes.spark, run), advance)
+    spark, arrival = outcomes.spark, F.col("received_at")
+    fields = "ticker string, received_at timestamp_ntz, tick_id bigint, price double, hour bigint"
+    filed = Store(spark, run.path("state/arrived_trades"), fields, key=["received_at"], folder_by="hour")
+    matches = _match_store(spark, run)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        # Each step gives the same result when it is repeated, so a batch may be run again after a stop.
+        matches.recover()
+        batch = written(batch.distinct().withColumn("hour", date_hour(arrival)), "events")
+        trades, asked = batch.where(F.isnotnull("tick_id")), batch.where(F.isnull("tick_id"))
+        filed.append(trades)
+        affected = _within_reach(matches, trades, -PATIENCE).drop("tick").unionByName(asked.drop("tick_id", "price"))
+        affected = written(affected.distinct(), "requests")
+        candidates = _within_reach(filed, affected, PATIENCE).select(*_TRADE_COLUMNS)
+        is_hot = hot_keys(affected.select("ticker").union(candidates.select("ticker")), "ticker")
+        changed = written(with_next_tick(affected, candidates, is_hot), "matches")
+        matches.upsert(changed)
+
+        newest = time_literal(latest_time(filed.read_last_folder(), "received_at"))
+        open_matches = _unpublished(matches, outcomes).unionByName(changed).distinct()
+        _publish(open_matches.where(arrival < newest - F.lit(PATIENCE + run.lateness)), outcomes)
+
+    trades = ticks.where(is_valid_tick()).select(*_TRADE_COLUMNS)
+    return run.each_batch("request_matching", valid_requests(requests).unionByName(trades, True), apply)
 
 
 def close_request_matching(outcomes: Store, run: StreamRun) -> None:
-    """Once the feed has ended and the stream is stopped, time out the requests that still wait."""
-    state = _waiting_store(outcomes.spark, run)
-    state.recover()
-    waiting = state.read_or_empty().where(F.isnotnull("request_id"))
-    no_trade = F.lit(None).cast("struct<received_at: timestamp_ntz, tick_id: bigint, price: double>")
-    outcomes.insert_new(_outcomes(waiting.withColumn("tick", no_trade)))
+    """Once the feed has ended and the stream is stopped, publish the outcomes that were still held back."""
+    matches = _match_store(outcomes.spark, run)
+    matches.recover()
+    _publish(_unpublished(matches, outcomes), outcomes)
 
 
-def _waiting_store(spark: SparkSession, run: StreamRun) -> Store:
-    """The open requests, the newest trade, and the trades that requests still on their way may need."""
+def _match_store(spark: SparkSession, run: StreamRun) -> Store:
     fields = (
-        "ticker string, received_at timestamp_ntz, request_id bigint, tick_id bigint, price double, "
-        "requests_until timestamp_ntz, batch_id bigint"
+        "request_id bigint, ticker string, received_at timestamp_ntz, "
+        "tick struct<received_at: timestamp_ntz, tick_id: bigint, price: double>, hour bigint"
     )
-    return Store(spark, run.path("state/request_matching"), fields)
+    return Store(spark, run.path("state/request_matches"), fields, key=["request_id"], folder_by="hour")
+
+
+def _within_reach(store: Store, events: DataFrame, reach: timedelta) -> DataFrame:
+    """The stored rows that may have arrived between some event and ``reach`` later, or earlier if it is negative."""
+    moments = events.select(F.explode(F.array("received_at", F.col("received_at") + F.lit(reach))).alias("moment"))
+    span = map(time_literal, moments.agg(F.min("moment"), F.max("moment")).first())
+    hours = moments.select(date_hour("moment").alias("hour"))
+    return store.read_folders_of(hours).where(F.col("received_at").between(*span))
+
+
+def _unpublished(matches: Store, outcomes: Store) -> DataFrame:
+    """Outcomes are published in order of time, so only the last published hour and later ones can hold open matches."""
+    outcomes.recover()
+    last_hour = outcomes.read_last_folder().agg(F.max("hour")).first()[0]
+    return matches.read_or_empty().where(F.col("hour") >= (last_hour or 0))
 
 
-def _outcomes(matched: DataFrame) -> DataFrame:
+def _publish(matches: DataFrame, outcomes: Store) -> None:
     wait = seconds_between("received_at", "tick.received_at")
     answer = {"tick_id": F.col("tick.tick_id"), "price": F.col("tick.price"), "wait_seconds": wait.cast("double")}
     is_answered = wait <= PATIENCE.total_seconds()
-    return matched.select(
+    settled = matches.select(
         "request_id",
         "ticker",
         F.when(is_answered, "answered").otherwise("timed_out").alias("status"),
         *(F.when(is_answered, value).alias(name) for name, value in answer.items()),
-        date_of("received_at").alias("request_date"),
+        "hour",
     )
+    outcomes.upsert(settled.subtract(outcomes.read_folders_of(settled)))

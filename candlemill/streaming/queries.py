@@ -42,8 +42,7 @@ def stream_running_updates(
     """The speed layer's change log: every ten seconds, the new totals of the tickers that changed."""
     run = run or _new_run(spark)
     change_log = feed.change_log_store(spark, run.path("change_log"))
-    messages = topic.stream(spark) if topic else _in_order(spark, data_dir, "feed_messages")
-    await_all(feed.start_change_log(messages, change_log, run))
+    await_all(feed.start_change_log(_messages(spark, data_dir, run, topic), change_log, run))
     return change_log.read_or_empty().drop("hour")
 
 
@@ -63,7 +62,7 @@ def stream_minute_bars_upsert(
     run = run or _new_run(spark)
     bars = feed.live_bar_store(spark, run.path("live_bars"))
     await_all(feed.start_live_bars(_messages(spark, data_dir, run, topic), bars, run))
-    return bars.read_or_empty().drop("hour")
+    return bars.read_or_empty().drop("sent_at", "position", "batch_id", "hour")
 
 
 def stream_minute_candles(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -71,7 +70,7 @@ def stream_minute_candles(spark: SparkSession, data_dir: str, run: StreamRun | N
     run = run or _new_run(spark)
     candles = trades.candle_store(spark, run.path("candles"))
     await_all(*trades.start_candles(_ticks(spark, data_dir, run), candles, run.path("rejected_ticks"), run))
-    return candles.read_or_empty().drop("hour")
+    return candles.read_or_empty().drop(*trades.WORKING_COLUMNS)
 
 
 def stream_sliding_15_minutes(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -79,7 +78,7 @@ def stream_sliding_15_minutes(spark: SparkSession, data_dir: str, run: StreamRun
     run = run or _new_run(spark)
     spans = trades.span_store(spark, run.path("sliding_spans"))
     await_all(trades.start_sliding_spans(_ticks(spark, data_dir, run), spans, run))
-    return spans.read_or_empty().drop("hour")
+    return spans.read_or_empty().drop(*trades.WORKING_COLUMNS)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -87,15 +86,15 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str, run: StreamRun | No
     run = run or _new_run(spark)
     quotes = trades.quote_store(spark, run.path("quotes"))
     await_all(trades.start_quote_board(_ticks(spark, data_dir, run), quotes, run))
-    return quotes.read_or_empty()
+    return quotes.read_or_empty().drop(*trades.WORKING_COLUMNS)
 
 
 def stream_trading_spells(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Each ticker's spells of continuous trading, which reveal halts and feed outages."""
     run = run or _new_run(spark)
-    activity = trades.activity_store(spark, run.path("activity"))
-    await_all(trades.start_activity(_ticks(spark, data_dir, run), activity, run))
-    return trades.trading_spells(activity.read_or_empty())
+    spells = trades.spell_store(spark, run.path("spells"))
+    await_all(trades.start_spells(_ticks(spark, data_dir, run), spells, run))
+    return trades.current_spells(spells).drop(*trades.WORKING_COLUMNS)
 
 
 def stream_price_limit_alerts(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -110,7 +109,7 @@ def stream_live_indicators(spark: SparkSession, data_dir: str, run: StreamRun |
     """Each ticker's RSI and MACD after its last trade."""
     run = run or _new_run(spark)
     board = indicators.indicator_store(spark, run.path("live_indicators"))
-    await_all(indicators.start_live_indicators(_in_order(spark, data_dir, "price_ticks"), board.upsert, run))
+    await_all(indicators.start_live_indicators(_ticks(spark, data_dir, run), board.upsert, run))
     return board.read_or_empty()
 
 
@@ -123,11 +122,11 @@ def stream_request_next_tick(
     """
     feed_has_ended, run = feed_has_ended or run is None, run or _new_run(spark)
     outcomes = matching.outcome_store(spark, run.path("request_outcomes"))
-    asked, ticks = _in_order(spark, data_dir, "refresh_requests"), _in_order(spark, data_dir, "price_ticks")
-    await_all(matching.start_request_matching(asked, ticks, outcomes, run))
+    asked = stream_table(spark, data_dir, "refresh_requests", run.files_per_batch)
+    await_all(matching.start_request_matching(asked, _ticks(spark, data_dir, run), outcomes, run))
     if feed_has_ended:
         matching.close_request_matching(outcomes, run)
-    return outcomes.read_or_empty().drop("request_date")
+    return outcomes.read_or_empty().drop("hour")
 
 
 def _new_run(spark: SparkSession) -> StreamRun:
@@ -140,8 +139,3 @@ def _messages(spark: SparkSession, data_dir: str, run: StreamRun, topic: Topic |
 
 def _ticks(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
     return stream_table(spark, data_dir, "price_ticks", run.files_per_batch)
-
-
-def _in_order(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files of a backlog may be in any order. So each batch takes all new files, and the job sorts them."""
-    return stream_table(spark, data_dir, name, files_per_batch=None)

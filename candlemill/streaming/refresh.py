@@ -19,13 +19,16 @@ def start_refresh_service(
 ) -> StreamingQuery:
     """Publish the session so far for each new request, reading only the days and tickers that are asked for.
 
-    A topic cannot take a message back, so the batch during which the service stopped may be published twice.
+    A folder topic gets each batch once. Kafka may get the batch during which the service stopped twice.
     """
 
-    def serve(batch: DataFrame) -> None:
+    def serve(batch: DataFrame, batch_id: int) -> None:
         batch = checkpointed(batch)
         first, last = map(time_literal, batch.agg(F.min("received_at"), F.max("received_at")).first())
         bars = read_minute_bars().where(F.col("bar_time").between(midnight(first), last))
-        serve_refresh_requests(batch, bars.join(valid_requests(batch).select("ticker").distinct(), "ticker"), topic)
+        bars = bars.join(valid_requests(batch).select("ticker").distinct(), "ticker")
+        # A stream keeps its id when it is resumed, and no other stream has it.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        serve_refresh_requests(batch, bars, topic, f"{stream_id}-{batch_id}")
 
-    return run.emit_changes("refresh_service", requests, serve)
+    return run.each_batch("refresh_service", requests, serve)

@@ -1,19 +1,20 @@
 """How a stream runs, and how it applies each batch exactly once."""
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candlemill.functions.calendar import as_instant
+from candlemill.functions.calendar import date_hour
 from candlemill.operators.cleaning import is_valid_tick
-from candlemill.session import checkpointed, default_settings, task_count
-from candlemill.sources.stores import Store, local_rows
+from candlemill.session import default_settings, task_count
+from candlemill.sources.stores import Store, local_rows, written
+
+log = logging.getLogger(__name__)
 
 # State lives on disk, and each batch uploads only its changes.
 STATE_SETTINGS = {
@@ -26,39 +27,32 @@ STATE_SETTINGS = {
 
 # Takes the rows that a batch has changed. After a stop it may get the last ones again.
 Sink = Callable[[DataFrame], object]
+# From saved rows and a batch to the rows that the batch adds or changes.
+Advance = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where streams keep their outputs and progress, how often they run, and how long they remember.
+    """Where streams keep their outputs and progress, and how often they run.
 
-    Without an ``interval`` a stream works off what has arrived and stops. Without a ``memory`` it never
-    forgets, and is exact however late or often a record comes. With one, state that is that much older
-    than the newest event is freed, and records as old as that are ignored.
+    Without an ``interval`` a stream works off what has arrived and stops. No record is ever too late to count.
+    ``lateness`` only tells how long results that should be published once are held back for stragglers.
     """
 
     folder: str
     interval: timedelta | None = timedelta(seconds=10)
-    memory: timedelta | None = None
+    lateness: timedelta = timedelta(hours=1)
     files_per_batch: int = 1000
 
     def path(self, name: str) -> str:
         """A place in the run's folder."""
         return f"{self.folder}/{name}"
 
-    def with_event_time(self, rows: DataFrame, time: str) -> DataFrame:
-        """Add ``event_time``, by which state is freed if it is part of that state's key."""
-        rows = rows.withColumn("event_time", as_instant(time))
-        return rows if self.memory is None else rows.withWatermark("event_time", duration(self.memory))
-
-    def distinct_ticks(self, ticks: DataFrame) -> DataFrame:
-        """Each valid trade of a stream once, with its ``event_time``.
-
-        A stream shuffles all copies of a trade to one task before it drops any, so each task thins out its own first.
-        """
-        valid = ticks.where(is_valid_tick()).drop("received_at")
-        thinned = valid.mapInArrow(_first_copies, valid.schema)
-        return self.with_event_time(thinned, "tick_time").dropDuplicates(["tick_id", "event_time"])
+    def set_aside(self, name: str, rows: DataFrame, key: list[str]) -> None:
+        """Count and keep, each once, the rows that came out of the order that a stream relies on."""
+        if count := rows.count():
+            log.warning("%d records came out of order; they are listed in %s", count, self.path(name))
+            Store(rows.sparkSession, self.path(name), rows.schema.toDDL(), key).insert_new(rows)
 
     def start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream, or resume the one that last ran under this name."""
@@ -70,28 +64,46 @@ class StreamRun:
         """Send each batch's new or changed rows to a function, or to a built-in sink such as 'console'."""
         if isinstance(sink, str):
             return self.start(rows.sparkSession, name, rows.writeStream.outputMode("update").format(sink))
-        return self._each_batch(name, rows, lambda changed, _: sink(changed))
+        return self.each_batch(name, rows, lambda changed, _: sink(changed))
 
-    def fold_into(
-        self, name: str, rows: DataFrame, state: Store, advance: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> StreamingQuery:
-        """Upsert ``advance(saved state, batch)`` into a table, once per batch.
+    def fold_into(self, name: str, rows: DataFrame, state: Store, advance: Advance) -> StreamingQuery:
+        """Upsert ``advance(saved rows, batch)`` into a table, once per batch, reading only the batch's part of it.
 
-        This is for state that depends on order. A stateful function would pass all rows of a hot key
-        through one task; ``advance`` is a batch job and can split them. The table's ``batch_id`` column
-        tells whether a batch that is run again after a stop has already been applied.
+        A stateful function would pass all rows of a hot key through one task; ``advance`` is a batch job and
+        can split them.
         """
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            state.recover()
-            saved, batch = state.read_or_empty(), checkpointed(batch)
-            if not batch.isEmpty() and saved.where(F.col("batch_id") == batch_id).isEmpty():
-                changed = advance(saved.drop("batch_id"), batch)
-                state.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            _fold(written(batch, name), batch_id, state, advance, state.read_folders_of)
 
-        return self._each_batch(name, rows, apply)
+        return self.each_batch(name, rows, apply)
 
-    def _each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def fold_trades_into(
+        self, name: str, ticks: DataFrame, state: Store, advance: Advance, nearby: Callable[[DataFrame], DataFrame]
+    ) -> StreamingQuery:
+        """Like :meth:`fold_into` for each valid trade once. ``nearby`` reads the saved rows that trades can change.
+
+        The stream itself has no state. The ids of counted trades are filed by hour, and a batch is checked against
+        those of its own hours and range of ids. So a batch costs the same after years, and a trade is counted once
+        however late or often it comes.
+        """
+        fields = "tick_id bigint, batch_id bigint, hour bigint"
+        counted = Store(state.spark, self.path(f"state/{name}_ids"), fields, key=["tick_id"], folder_by="hour")
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            trades = written(batch.distinct().withColumn("hour", date_hour("tick_time")), name)
+            if counted.has_files():
+                in_range = F.col("tick_id").between(*trades.agg(F.min("tick_id"), F.max("tick_id")).first())
+                earlier = counted.read_folders_of(trades).where(in_range & (F.col("batch_id") < batch_id))
+                if not earlier.isEmpty():
+                    trades = written(trades.join(earlier, "tick_id", "left_anti"), name)
+            counted.append(trades.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            _fold(trades.drop("hour"), batch_id, state, advance, nearby)
+
+        return self.each_batch(name, ticks.where(is_valid_tick()).drop("received_at"), apply)
+
+    def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
+        """Call ``handle`` with each batch and its number. After a stop it may get the last one again."""
         spark = rows.sparkSession
         # A stream's own session plans without adaptive execution. A union runs in the session of its first input.
         no_rows = local_rows(spark, rows.schema.toDDL())
@@ -114,6 +126,10 @@ def await_all(*streams: StreamingQuery) -> None:
             stream.stop()
 
 
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["tick_id"], return_index=True)[1])
+def _fold(
+    batch: DataFrame, batch_id: int, state: Store, advance: Advance, nearby: Callable[[DataFrame], DataFrame]
+) -> None:
+    """The table's ``batch_id`` tells whether a batch that is run again after a stop has already been applied."""
+    state.recover()
+    if not batch.isEmpty() and (saved := nearby(batch)).where(F.col("batch_id") == batch_id).isEmpty():
+        state.upsert(advance(saved.drop("batch_id"), batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")))

@@ -1,31 +1,53 @@
 """Streaming aggregates of the trade feed: candles, sliding spans, the quote board and trading spells.
 
-Redelivered trades are dropped by id, which spreads evenly. What follows is aggregated within each task
-before it is shuffled by ticker, so a ticker with most of the trades costs no more than any other.
+Every stored row keeps a summary of its ``trading``, and summaries can be merged. So a batch is summarised and
+merged into the few stored rows that it touches. Trades are summarised within each task before they are
+shuffled by ticker, so a ticker with most of them costs no more than any other.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.calendar import as_exchange_time, date_hour
+from candlemill.functions.calendar import date_hour, date_of, floor_time
 from candlemill.operators.cleaning import BAR_KEY, is_valid_tick
+from candlemill.operators.series import with_sql
+from candlemill.sources.live_tables import LiveTable
 from candlemill.sources.stores import Store
-from candlemill.streaming.runs import StreamRun, duration
+from candlemill.streaming.runs import StreamRun
 
 CANDLE_WIDTH = timedelta(minutes=1)
 CANDLE_PATIENCE = timedelta(minutes=10)
 SPAN_WIDTH, SPAN_SLIDE = timedelta(minutes=15), timedelta(minutes=5)
 SPELL_GAP = timedelta(minutes=5)
 
+WORKING_COLUMNS = ("trading", "batch_id", "hour", "end_date")
+_TRADE = "struct(tick_time, tick_id, price)", "struct<tick_time: timestamp_ntz, tick_id: bigint, price: double>"
+# Each part of a summary: how two are merged, its value for one trade, and its type.
+_SUMMARY = {
+    "first": ("min", *_TRADE),
+    "last": ("max", *_TRADE),
+    "high": ("max", "price", "double"),
+    "low": ("min", "price", "double"),
+    "ticks": ("sum", "1L", "bigint"),
+    "volume": ("sum", "volume", "double"),
+    "price_sum": ("sum", "price", "double"),
+    "turnover": ("sum", "price * volume", "double"),
+}
+_SUMMARY_FIELDS = ", ".join(f"{name}: {kind}" for name, (_, _, kind) in _SUMMARY.items())
+_WORKING_FIELDS = f"trading struct<{_SUMMARY_FIELDS}>, batch_id bigint"
+_TOTALS = {"ticks": "trading.ticks", "total_volume": "trading.volume", "avg_price": "trading.price_sum / trading.ticks"}
+_EXTREMES = {"high_price": "trading.high", "low_price": "trading.low"}
+
 
 def candle_store(spark: SparkSession, path: str) -> Store:
     """One-minute candles built from trades."""
     fields = (
         "ticker string, bar_time timestamp_ntz, open_price double, high_price double, low_price double, "
-        "close_price double, volume double, ticks bigint, vwap double, hour bigint"
+        f"close_price double, volume double, ticks bigint, vwap double, {_WORKING_FIELDS}, hour bigint"
     )
     return Store(spark, path, fields, key=BAR_KEY, folder_by="hour")
 
@@ -36,22 +58,18 @@ def start_candles(ticks: DataFrame, candles: Store, rejected_path: str, run: Str
     Lateness is judged by a trade's own two times, so it does not depend on how the stream is batched.
     """
     is_late = F.col("received_at") > F.col("tick_time") + F.lit(CANDLE_PATIENCE)
-    minutes = _per_window(
-        run.distinct_ticks(ticks.where(~is_late)),
-        F.window("event_time", duration(CANDLE_WIDTH)),
-        open_price=F.min(_trade_in_order())["price"],
-        high_price=F.max("price"),
-        low_price=F.min("price"),
-        close_price=F.max(_trade_in_order())["price"],
-        volume=F.sum("volume"),
-        ticks=F.count("*"),
-        vwap=F.sum(F.col("price") * F.col("volume")) / F.sum("volume"),
-    )
+    shown = {
+        "open_price": "trading.first.price",
+        "close_price": "trading.last.price",
+        "volume": "trading.volume",
+        "ticks": "trading.ticks",
+        "vwap": "trading.turnover / trading.volume",
+    }
     reason = F.when(~is_valid_tick().eqNullSafe(True), "invalid").when(is_late, "too_late")
     rejected = ticks.withColumn("reason", reason).where(F.isnotnull("reason"))
     side_output = rejected.writeStream.format("parquet").option("path", rejected_path)
     return [
-        run.emit_changes("candles", minutes.withColumnRenamed("start", "bar_time"), candles.upsert),
+        _start_windows("candles", ticks.where(~is_late), candles, CANDLE_WIDTH, CANDLE_WIDTH, shown | _EXTREMES, run),
         run.start(candles.spark, "rejected_ticks", side_output),
     ]
 
@@ -60,112 +78,119 @@ def span_store(spark: SparkSession, path: str) -> Store:
     """Each ticker's trading in spans of 15 minutes that start every five."""
     fields = (
         "ticker string, span_start timestamp_ntz, ticks bigint, avg_price double, total_volume double, "
-        "high_price double, low_price double, hour bigint"
+        f"high_price double, low_price double, {_WORKING_FIELDS}, hour bigint"
     )
     return Store(spark, path, fields, key=["ticker", "span_start"], folder_by="hour")
 
 
 def start_sliding_spans(ticks: DataFrame, spans: Store, run: StreamRun) -> StreamingQuery:
     """Keep the spans up to date. A late trade revises the three that it belongs to."""
-    changed = _per_window(
-        run.distinct_ticks(ticks),
-        F.window("event_time", duration(SPAN_WIDTH), duration(SPAN_SLIDE)),
-        ticks=F.count("*"),
-        avg_price=F.avg("price"),
-        total_volume=F.sum("volume"),
-        high_price=F.max("price"),
-        low_price=F.min("price"),
-    )
-    return run.emit_changes("sliding_spans", changed.withColumnRenamed("start", "span_start"), spans.upsert)
+    return _start_windows("sliding_spans", ticks, spans, SPAN_WIDTH, SPAN_SLIDE, _TOTALS | _EXTREMES, run)
 
 
 def quote_store(spark: SparkSession, path: str) -> Store:
     """The quote board: each ticker's last trade, and its trading on that day."""
     fields = (
         "ticker string, tick_id bigint, tick_time timestamp_ntz, last_price double, "
-        "day_open double, day_high double, day_low double, day_volume double, day_ticks bigint"
+        f"day_open double, day_high double, day_low double, day_volume double, day_ticks bigint, {_WORKING_FIELDS}"
     )
-    return Store(spark, path, fields, key=["ticker"])
+    return LiveTable(spark, path, fields, key=["ticker"])
 
 
 def start_quote_board(ticks: DataFrame, quotes: Store, run: StreamRun) -> StreamingQuery:
     """Keep the board up to date. A late trade counts for its own day and never displaces a newer one."""
-    last = F.max(_trade_in_order())
-    days = _per_window(
-        run.distinct_ticks(ticks),
-        F.window("event_time", duration(timedelta(days=1))),
-        tick_id=last["tick_id"],
-        tick_time=last["tick_time"],
-        last_price=last["price"],
-        day_open=F.min(_trade_in_order())["price"],
-        day_high=F.max("price"),
-        day_low=F.min("price"),
-        day_volume=F.sum("volume"),
-        day_ticks=F.count("*"),
-    )
+    shown = {
+        "tick_id": "trading.last.tick_id",
+        "tick_time": "trading.last.tick_time",
+        "last_price": "trading.last.price",
+        "day_open": "trading.first.price",
+        **{f"day_{name}": f"trading.{name}" for name in ("high", "low", "volume", "ticks")},
+    }
 
-    def merge(changed: DataFrame) -> None:
-        quotes.recover()
-        newest = F.max_by(F.struct(*quotes.columns), F.struct("tick_time", "day_ticks")).alias("newest")
-        quotes.upsert(changed.union(quotes.read_or_empty()).groupBy("ticker").agg(newest).select("newest.*"))
+    def advance(saved: DataFrame, trades: DataFrame) -> DataFrame:
+        parts = saved.select("ticker", "trading").union(trades.select("ticker", _of_one_trade()))
+        days = parts.groupBy("ticker", date_of("trading.last.tick_time").alias("day")).agg(_merged())
+        return with_sql(days.groupBy("ticker").agg(F.max_by("trading", "day").alias("trading")), shown)
 
-    return run.emit_changes("quote_board", days.select(*quotes.columns), merge)
+    return run.fold_trades_into("quote_board", ticks, quotes, advance, quotes.read_folders_of)
 
 
-def activity_store(spark: SparkSession, path: str) -> Store:
-    """Each ticker's trading per block of five minutes, from which :func:`trading_spells` reads the spells."""
+def spell_store(spark: SparkSession, path: str) -> Store:
+    """Spells of trading, by the time at which they end. A row without ``ticks`` is an end that a spell has outgrown."""
     fields = (
-        "ticker string, start timestamp_ntz, first_time timestamp_ntz, last_time timestamp_ntz, "
-        "ticks bigint, total_volume double, price_sum double, hour bigint"
+        "ticker string, start_time timestamp_ntz, end_time timestamp_ntz, ticks bigint, total_volume double, "
+        f"avg_price double, {_WORKING_FIELDS}, end_date date"
     )
-    return Store(spark, path, fields, key=["ticker", "start"], folder_by="hour")
-
-
-def start_activity(ticks: DataFrame, activity: Store, run: StreamRun) -> StreamingQuery:
-    """Keep the blocks up to date. A block is too short to hold a gap, so it lies wholly within one spell."""
-    blocks = _per_window(
-        run.distinct_ticks(ticks),
-        F.window("event_time", duration(SPELL_GAP)),
-        first_time=F.min("tick_time"),
-        last_time=F.max("tick_time"),
-        ticks=F.count("*"),
-        total_volume=F.sum("volume"),
-        price_sum=F.sum("price"),
-    )
-    return run.emit_changes("activity", blocks, activity.upsert)
+    return Store(spark, path, fields, key=["ticker", "end_time"], folder_by="end_date")
+
+
+def current_spells(spells: Store) -> DataFrame:
+    """The stored spells, the still open ones included."""
+    return spells.read_or_empty().where(F.isnotnull("ticks"))
+
+
+def start_spells(ticks: DataFrame, spells: Store, run: StreamRun) -> StreamingQuery:
+    """Keep the spells without a gap of over five minutes up to date. A late trade may join two of them."""
+
+    def nearby(trades: DataFrame) -> DataFrame:
+        first_date = trades.agg(date_of(F.min("tick_time") - F.lit(SPELL_GAP))).first()[0]
+        recent = current_spells(spells).where(F.col("end_date") >= first_date)
+        return recent.join(trades.select("ticker").distinct(), "ticker", "left_semi")
+
+    def advance(saved: DataFrame, trades: DataFrame) -> DataFrame:
+        # A block is too short to hold a gap, so it lies wholly within one spell.
+        block = floor_time("tick_time", SPELL_GAP).alias("block")
+        blocks = trades.select("ticker", block, _of_one_trade()).groupBy("ticker", "block").agg(_merged())
+        start, end = F.col("trading.first.tick_time"), F.col("trading.last.tick_time")
+        in_order = Window.partitionBy("ticker").orderBy(start, "trading.first.tick_id")
+        end_so_far = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        joined = (
+            blocks.unionByName(saved.select("ticker", "trading", "end_time"), allowMissingColumns=True)
+            .withColumn("follows_gap", start > end_so_far + F.lit(SPELL_GAP))
+            .withColumn("spell", F.count_if("follows_gap").over(in_order))
+            .groupBy("ticker", "spell")
+            .agg(_merged(), F.collect_list("end_time").alias("old_ends"), F.count("block").alias("new_blocks"))
+            .where(F.col("new_blocks") > 0)
+            .withColumn("end_time", F.explode(F.array_union("old_ends", F.array(end))))
+            .withColumn("trading", F.when(F.col("end_time") == end, F.col("trading")))
+        )
+        return with_sql(joined.withColumns({"start_time": start, "end_date": date_of("end_time")}), _TOTALS)
 
+    return run.fold_trades_into("spells", ticks, spells, advance, nearby)
 
-def trading_spells(blocks: DataFrame) -> DataFrame:
-    """Join blocks into spells without a gap of over five minutes, the still open ones included.
 
-    As spells are joined on reading, a late trade that bridges two of them retracts nothing.
-    """
-    in_order = Window.partitionBy("ticker").orderBy("start")
-    follows_gap = F.col("first_time") > F.lag("last_time").over(in_order) + F.lit(SPELL_GAP)
-    return (
-        blocks.withColumn("spell", F.count_if(follows_gap).over(in_order))
-        .groupBy("ticker", "spell")
-        .agg(
-            F.min("first_time").alias("start_time"),
-            F.max("last_time").alias("end_time"),
-            F.sum("ticks").alias("ticks"),
-            F.sum("total_volume").alias("total_volume"),
-            (F.sum("price_sum") / F.sum("ticks")).alias("avg_price"),
-        )
-        .drop("spell")
-    )
+def _start_windows(
+    name: str,
+    ticks: DataFrame,
+    store: Store,
+    width: timedelta,
+    slide: timedelta,
+    shown: Mapping[str, str],
+    run: StreamRun,
+) -> StreamingQuery:
+    """Keep a row per ticker and window. ``shown`` gives its columns as SQL over its summary."""
+    start = store.key[1]
 
+    def in_windows(rows: DataFrame, time: Column) -> DataFrame:
+        starts = (floor_time(time, slide) - F.lit(back * slide) for back in range(width // slide))
+        return rows.withColumn(start, F.explode(F.array(*starts))).withColumn("hour", date_hour(start))
 
-def _trade_in_order() -> Column:
-    """A trade as a struct that sorts by time and then by id."""
-    return F.struct("tick_time", "tick_id", "price")
+    def nearby(trades: DataFrame) -> DataFrame:
+        steps = trades.select(floor_time("tick_time", slide).alias("step")).distinct()
+        return store.read_folders_of(in_windows(steps, F.col("step")))
 
+    def advance(saved: DataFrame, trades: DataFrame) -> DataFrame:
+        steps = trades.select("ticker", floor_time("tick_time", slide).alias("step"), _of_one_trade())
+        added = in_windows(steps.groupBy("ticker", "step").agg(_merged()), F.col("step")).drop("step")
+        return with_sql(saved.select(*added.columns).union(added).groupBy(*store.key, "hour").agg(_merged()), shown)
 
-def _per_window(ticks: DataFrame, window: Column, /, **measures: Column) -> DataFrame:
-    """Aggregate by ticker and window, adding the window's ``start`` and its ``hour``."""
-    start = as_exchange_time("window.start")
-    return (
-        ticks.groupBy("ticker", window)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select("ticker", start.alias("start"), *measures, date_hour(start).alias("hour"))
-    )
+    return run.fold_trades_into(name, ticks, store, advance, nearby)
+
+
+def _of_one_trade() -> Column:
+    return F.struct(*(F.expr(value).alias(name) for name, (_, value, _) in _SUMMARY.items())).alias("trading")
+
+
+def _merged() -> Column:
+    parts = (F.expr(f"{merge}(trading.{name})").alias(name) for name, (merge, _, _) in _SUMMARY.items())
+    return F.struct(*parts).alias("trading")

@@ -31,12 +31,6 @@ def test_floor_time_counts_from_midnight(spark):
     assert found == [pd.Timestamp(time).floor("15min") for time in times]
 
 
-def test_exchange_time_survives_being_an_instant(spark):
-    times = [SKIPPED_HOUR + timedelta(microseconds=1), datetime(2025, 11, 2, 1, 30), datetime.min, datetime.max]
-    restored = calendar.as_exchange_time(calendar.as_instant("time"))
-    assert evaluate(spark, "time timestamp_ntz", zip(times), restored == F.col("time")) == [True] * len(times)
-
-
 def test_limit_side_has_a_cent_of_tolerance_and_the_floor_wins(spark):
     cases = {(106.995, 100.0): 1, (106.98, 100.0): 0, (93.005, 100.0): -1, (93.02, 100.0): 0}
     cases |= {(0.1, 0.1): -1, (5.0, None): 0}
