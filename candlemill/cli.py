@@ -38,6 +38,12 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 STREAMS = [name for name, query in QUERIES.items() if "run" in inspect.signature(query).parameters]
+SCHEDULE_OPTIONS = {
+    "epochs": "most passes of the network's training, and of each copy's tuning",
+    "patience": "passes without a gain that end the training",
+    "tuning_patience": "passes without a gain that end a copy's tuning",
+    "tuned_layers": "how many of the last layers a copy changes; default: all",
+}
 
 
 def collect(spark: SparkSession, options: Namespace) -> None:
@@ -52,12 +58,11 @@ def nightly(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the raw store, the feature table and the mart."""
     run = run_nightly(spark, options.data, options.output, options.as_of, options.group)
     write_report(run.report, f"{options.output}/reports/nightly", "index members")
-    if failed := [name for name, outcome in run.outcomes.items() if outcome.error]:
-        raise JobStopped(f"could not write: {', '.join(failed)}")
+    run.require_success()
 
 
 def update(spark: SparkSession, options: Namespace) -> None:
-    """Take the last fetch into the nightly outputs and the indicator state, without rewriting all history."""
+    """Apply all newly landed bars to the nightly outputs and the indicator state, without rewriting all history."""
     run_update(spark, options.data, options.output, options.group)
 
 
@@ -73,10 +78,17 @@ def forecast(spark: SparkSession, options: Namespace) -> None:
     """Build model features, train, tune per ticker and publish predictions."""
     flow = ForecastWorkflow(spark, options.data, options.output, options.label_lead)
     if options.network:
-        flow = NetworkWorkflow(spark, options.data, options.output, Schedule(epochs=options.epochs))
+        schedule = Schedule(**{name: getattr(options, name) for name in SCHEDULE_OPTIONS})
+        flow = NetworkWorkflow(spark, options.data, options.output, schedule)
     flow.run(options.stages, options.resume)
 
 
+def registry(spark: SparkSession, options: Namespace) -> None:
+    """Tune all models, add them to the stored registry, and report on the health of what it holds."""
+    health = models.tuned_registry_run(spark, options.data, options.output)
+    write_report(health, f"{options.output}/reports/registry", "tickers and horizons")
+
+
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Publish the day's minute bars for each valid dashboard request, resuming where it stopped."""
     run, topic = _stream_run(options), _topic(options) or FolderTopic(f"{options.output}/topic")
@@ -117,7 +129,7 @@ def build_parser() -> ArgumentParser:
     streamed.add_argument("--once", action="store_true", help="work off the backlog and stop")
     streamed.add_argument("--seconds", type=float, default=StreamRun.interval.total_seconds(), help="between batches")
     streamed.add_argument("--files-per-batch", type=int, default=StreamRun.files_per_batch)
-    streamed.add_argument("--memory-hours", type=float, help="free older state and ignore older records")
+    streamed.add_argument("--lateness-hours", type=float, default=1, help="until a request's outcome is published")
 
     add_command(nightly, grouped, dated)
     add_command(update, grouped)
@@ -135,8 +147,10 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--resume", action="store_true", help="skip the finished stages")
     command.add_argument("--label-lead", type=int, default=LABEL_LEAD, help="rows from a window to its targets")
     command.add_argument("--network", action="store_true", help="use the recurrent network, not the linear model")
-    command.add_argument("--epochs", type=int, default=Schedule.epochs, help="of the network")
+    for name, meaning in SCHEDULE_OPTIONS.items():
+        command.add_argument(f"--{name.replace('_', '-')}", type=int, default=getattr(Schedule, name), help=meaning)
 
+    add_command(registry)
     add_command(refresh, streamed)
     command = add_command(stream, streamed)
     command.add_argument("name", choices=STREAMS)
@@ -163,7 +177,7 @@ def _stream_run(options: Namespace) -> StreamRun:
     return StreamRun(
         options.output,
         interval=None if options.once else timedelta(seconds=options.seconds),
-        memory=timedelta(hours=options.memory_hours) if options.memory_hours else None,
+        lateness=timedelta(hours=options.lateness_hours),
         files_per_batch=options.files_per_batch,
     )
 

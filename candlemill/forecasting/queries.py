@@ -10,14 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.errors import NotEnoughData
-from candlemill.forecasting import diagnostics, evaluation, recurrent, registry, ridge, windows
+from candlemill.forecasting import diagnostics, evaluation, publishing, recurrent, registry, ridge, windows
 from candlemill.forecasting.autoregression import autoregression_forecasts
 from candlemill.forecasting.folds import no_change_errors
 from candlemill.forecasting.move_model import MoveModel
 from candlemill.forecasting.predictions import prediction_store, publish_predictions
-from candlemill.forecasting.recurrent_training import Schedule, prepare_lessons, train_network
+from candlemill.forecasting.recurrent_folds import FOLD_FIELDS, validate_network
+from candlemill.forecasting.recurrent_training import Schedule, prepare_lessons
 from candlemill.forecasting.recurrent_tuning import REPORT_FIELDS, tune_network
-from candlemill.forecasting.training import TUNING_FIELDS, VALIDATED_FIELDS, load_pooled, train_pooled, tune_tickers
+from candlemill.forecasting.training import (
+    TUNING_FIELDS,
+    VALIDATED_FIELDS,
+    fit_pooled,
+    load_pooled,
+    rows_with_targets,
+    train_pooled,
+    tune_tickers,
+)
 from candlemill.forecasting.workflow import ForecastWorkflow, NetworkWorkflow
 from candlemill.operators.cleaning import bar_series
 from candlemill.operators.features import feature_rows
@@ -41,16 +50,20 @@ def pooled_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_models_finetune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and save a copy of the pooled model per ticker and horizon, and return how each fared."""
-    flow = ForecastWorkflow(spark, data_dir, new_work_folder(spark, "tuning"))
-    try:
-        flow.run(["features", "train"])
-        start = load_pooled(flow.pooled)
-    except NotEnoughData as reason:
-        log.warning("every ticker is skipped: %s", reason)
-        start = MoveModel.no_change()
-    if not flow.features.is_complete():
-        return local_rows(spark, TUNING_FIELDS)
-    return tune_tickers(flow.features, start, flow.tuned, flow.report_dir)
+    return _tune_all(ForecastWorkflow(spark, data_dir, new_work_folder(spark, "tuning")))
+
+
+def tuned_registry_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune all models, add them to the registry as new versions, and audit, backtest and drift-check what it holds."""
+    output_dir = output_dir or new_work_folder(spark, "registry")
+    flow = ForecastWorkflow(spark, data_dir, output_dir)
+    store = publishing.registry_store(spark, f"{output_dir}/registry")
+    publishing.load_registry(read_table(spark, data_dir, "ticker_models"), store)
+    _tune_all(flow)
+    if flow.tuned.is_complete():
+        publishing.publish_models(flow.tuned.read(), rows_with_targets(flow.features), store)
+    landed = read_table(spark, data_dir, "daily_bars")
+    return publishing.registry_health(store.read_or_empty(), landed, flow.features.read_or_empty())
 
 
 def train_tune_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,24 +136,43 @@ def window_length_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def lstm_network_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the recurrent network on all windows, tune and save its copies, and return each copy's errors.
 
-    Those are errors on learned rows. ``holdout_error_ratio`` compares the pooled network with repeating the
-    close on the last quarter, before it learned that.
+    All errors are those on each ticker's last fifth, before it was learned. ``holdout_error_ratio`` compares the
+    pooled network with repeating the close there.
     """
     flow = NetworkWorkflow(spark, data_dir, new_work_folder(spark, "network"), Schedule())
     lessons = prepare_lessons(_features(spark, data_dir))
     try:
-        trained = train_network(lessons, _base_network(spark, data_dir), flow.schedule)
+        trained = flow.train(lessons, _base_network(spark, data_dir))
     except NotEnoughData as reason:
         log.warning("nothing was trained: %s", reason)
         return local_rows(spark, f"{REPORT_FIELDS}, holdout_error_ratio double")
-    recurrent.save_network(trained.tensors, flow.pooled)
     errors = tune_network(lessons, trained.tensors, flow.tuned, flow.schedule)
-    return errors.withColumn("holdout_error_ratio", F.lit(trained.error_ratio))
+    return errors.withColumn("holdout_error_ratio", F.lit(min(trained.error_ratios)))
+
+
+def lstm_fold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurrent network's forecasts on five expanding time folds, with each fold's error in price units."""
+    flow = ForecastWorkflow(spark, data_dir, new_work_folder(spark, "network-folds"))
+    try:
+        flow.run(["features"])
+        return validate_network(flow.features, _base_network(spark, data_dir), flow.report_dir)
+    except NotEnoughData as reason:
+        log.warning("nothing was trained: %s", reason)
+        return local_rows(spark, FOLD_FIELDS)
 
 
 def lstm_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's next close by the saved recurrent network."""
-    return recurrent.level_forecasts(_scorable(spark, data_dir), _base_network(spark, data_dir))
+    """Each ticker's next close by the saved recurrent network, which must be one that forecasts the close itself."""
+    return recurrent.level_forecasts(_scorable(spark, data_dir), _base_network(spark, data_dir, recurrent.LEVEL))
+
+
+def lstm_tuned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each ticker's closes 1, 3 and 5 trading days ahead by its own networks in ``ticker_networks``."""
+    folder, networks = new_work_folder(spark, "network-forecast"), read_table(spark, data_dir, "ticker_networks")
+    store = prediction_store(spark, f"{folder}/predictions")
+    forecasts = recurrent.own_network_forecasts(_scorable(spark, data_dir), networks, recurrent.LEVEL)
+    publish_predictions(forecasts, store, f"{folder}/reports")
+    return store.read_or_empty()
 
 
 def ticker_autoregression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +215,19 @@ def feature_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     return diagnostics.return_correlations(_features(spark, data_dir))
 
 
+def _tune_all(flow: ForecastWorkflow) -> DataFrame:
+    try:
+        flow.run(["features"])
+        fit_pooled(flow.features, flow.pooled)
+        start = load_pooled(flow.pooled)
+    except NotEnoughData as reason:
+        log.warning("every ticker is skipped: %s", reason)
+        start = MoveModel.no_change()
+    if not flow.features.is_complete():
+        return local_rows(flow.spark, TUNING_FIELDS)
+    return tune_tickers(flow.features, start, flow.tuned, flow.report_dir)
+
+
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_series(read_table(spark, data_dir, "daily_bars"))
 
@@ -195,5 +240,5 @@ def _scorable(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_rows(_series(spark, data_dir), require_targets=False)
 
 
-def _base_network(spark: SparkSession, data_dir: str) -> dict:
-    return recurrent.load_network(read_table(spark, data_dir, "base_network"))
+def _base_network(spark: SparkSession, data_dir: str, convention: str | None = None) -> dict:
+    return recurrent.load_network(read_table(spark, data_dir, "base_network"), convention)

@@ -1,11 +1,15 @@
-"""The registry of linear models from earlier runs, each of which maps a whole scaled window to a close."""
+"""The registry of saved models, and the jobs that apply and check them.
+
+A row is either a linear model that maps a whole scaled window to a close, or holds a tuned ``move_model``.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.forecasting.predictions import FORECAST_COLUMNS
+from candlemill.forecasting.move_model import MODEL_FIELDS, SIGNALS, MoveModel, with_signals
+from candlemill.forecasting.predictions import FORECAST_COLUMNS, tuned_forecasts
 from candlemill.forecasting.windows import TRAINING_COLUMNS, WINDOW_VALUES, latest_rows, latest_windows
 from candlemill.functions.numbers import is_finite_array
 from candlemill.operators.arrays import arrow_schema, matrix, rms, trailing_windows
@@ -13,6 +17,7 @@ from candlemill.operators.cleaning import is_traded_bar
 from candlemill.operators.features import HORIZONS, MODEL_FEATURES, TARGETS, WINDOW_ROWS, feature_name, per_horizon
 
 MODEL_KEY = ["ticker", "horizon"]
+MOVE_MODEL_TYPE = f"struct<{MODEL_FIELDS}>"
 DRIFT_MARGIN = 1e-6
 
 BACKTEST_FIELDS = (
@@ -36,10 +41,12 @@ def has_scaler() -> Column:
     return is_finite_array("x_min", len(MODEL_FEATURES)) & is_finite_array("x_max", len(MODEL_FEATURES))
 
 
-def is_usable() -> Column:
-    """A model that is whole and finite."""
-    numbers = F.array("bias", "y_min", "y_max")
-    return has_scaler() & is_finite_array(numbers, 3) & is_finite_array("weights", WINDOW_VALUES)
+def is_usable(models: DataFrame) -> Column:
+    """One of ``models`` that is whole and finite."""
+    is_whole = is_finite_array(F.array("bias", "y_min", "y_max"), 3) & is_finite_array("weights", WINDOW_VALUES)
+    if "move_model" in models.columns:
+        is_whole |= is_finite_array("move_model.weights", len(SIGNALS))
+    return has_scaler() & is_whole
 
 
 def registry_forecasts(features: DataFrame, models: DataFrame) -> DataFrame:
@@ -47,17 +54,21 @@ def registry_forecasts(features: DataFrame, models: DataFrame) -> DataFrame:
     low, high = (f"{bound}[i % {len(MODEL_FEATURES)}]" for bound in ("x_min", "x_max"))
     term = f"weights[i] * ((x - {low}) / if({high} = {low}, 1D, {high} - {low}))"
     close = F.expr(f"y_min + aggregate(transform(inputs, (x, i) -> {term}), bias, (a, b) -> a + b) * (y_max - y_min)")
-    return (
+    forecasts = (
         per_horizon(latest_windows(features))
         .join(newest_models(models), MODEL_KEY, "left")
-        .withColumns({"has_model": F.isnotnull("model_id"), "pred_close": F.when(is_usable(), close)})
+        .withColumns({"has_model": F.isnotnull("model_id"), "pred_close": F.when(is_usable(models), close)})
         .select(*FORECAST_COLUMNS)
     )
+    if "move_model" not in models.columns:
+        return forecasts
+    tuned = tuned_forecasts(features, newest_models(models).select(*MODEL_KEY, "move_model.*")).where("has_model")
+    return forecasts.join(tuned, MODEL_KEY, "left_anti").unionByName(tuned).select(*FORECAST_COLUMNS)
 
 
 def audit(models: DataFrame, landed: DataFrame) -> DataFrame:
     """For every known ticker and horizon: is there a usable model, and how many bars have come since it was saved?"""
-    newest = newest_models(models.select(*MODEL_KEY, "model_id", "saved_at", is_usable().alias("is_usable")))
+    newest = newest_models(models.select(*MODEL_KEY, "model_id", "saved_at", is_usable(models).alias("is_usable")))
     details = F.struct("versions", "model_id", "saved_at", "is_usable")
     slots = {f"model_t{horizon}": F.max(F.when(F.col("horizon") == horizon, details)) for horizon in HORIZONS}
     saved = newest.groupBy("ticker").agg(*(slot.alias(name) for name, slot in slots.items()))
@@ -110,17 +121,24 @@ def backtest(features: DataFrame, models: DataFrame) -> DataFrame:
         values, ends = matrix(rows, MODEL_FEATURES), rows.slice(WINDOW_ROWS - 1)
         return pa.Table.from_pylist([model | _errors(model, values, ends) for model in own_models.to_pylist()], schema)
 
-    usable = newest_models(models.where(F.col("horizon").isin(*HORIZONS))).where(is_usable()).drop("saved_at")
-    by_ticker = features.selectExpr(*TRAINING_COLUMNS).groupBy("ticker")
+    usable = newest_models(models.where(F.col("horizon").isin(*HORIZONS))).where(is_usable(models)).drop("saved_at")
+    signals = SIGNALS if "move_model" in models.columns else ()
+    by_ticker = with_signals(features).selectExpr(*dict.fromkeys([*TRAINING_COLUMNS, *signals])).groupBy("ticker")
     return by_ticker.cogroup(usable.groupBy("ticker")).applyInArrow(score_ticker, BACKTEST_FIELDS)
 
 
-def _errors(model: dict, values: np.ndarray, ends: pa.Table) -> dict:
+def _closes(model: dict, values: np.ndarray, ends: pa.Table) -> np.ndarray:
+    if tuned := model.get("move_model"):
+        return ends["close_price"].to_numpy() * (1 + MoveModel(**tuned).moves(matrix(ends, SIGNALS)) / 100)
     spans = np.subtract(model["x_max"], model["x_min"])
     windows = trailing_windows((values - model["x_min"]) / np.where(spans == 0, 1, spans), WINDOW_ROWS)
     output = model["bias"] + np.einsum("nij,ij->n", windows, np.reshape(model["weights"], windows.shape[1:]))
+    return model["y_min"] + output * (model["y_max"] - model["y_min"])
+
+
+def _errors(model: dict, values: np.ndarray, ends: pa.Table) -> dict:
     actual = ends[TARGETS[HORIZONS.index(model["horizon"])]].to_numpy()
-    errors = model["y_min"] + output * (model["y_max"] - model["y_min"]) - actual
+    errors = _closes(model, values, ends) - actual
     return {
         "forecasts": len(errors),
         "rmse": rms(errors),

@@ -7,6 +7,12 @@ BAR_FIELDS = (
     "open_price double, high_price double, low_price double, close_price double, volume bigint"
 )
 LANDED_BAR_FIELDS = f"bar_id bigint, {BAR_FIELDS}, fetched_at timestamp_ntz"
+TENSOR_FIELDS = ", ".join(
+    f"{layer}_{part} array<float>"
+    for layer in ("lstm1", "lstm2", "lstm3", "dense1", "dense2")
+    for part in ("input", "state", "bias")
+    if part != "state" or layer.startswith("lstm")
+)
 
 SCHEMAS = {
     "daily_bars": LANDED_BAR_FIELDS,
@@ -23,7 +29,12 @@ SCHEMAS = {
         "model_id bigint, ticker string, horizon int, saved_at timestamp_ntz, weights array<float>, bias double, "
         "x_min array<double>, x_max array<double>, y_min double, y_max double"
     ),
-    "base_network": "tensor_name string, n_rows int, n_cols int, cells array<float>",
+    # Networks from elsewhere have no convention, which stands for 'level'.
+    "base_network": "tensor_name string, n_rows int, n_cols int, cells array<float>, convention string",
+    "ticker_networks": (
+        "network_id bigint, ticker string, horizon int, saved_at timestamp_ntz, "
+        f"x_min array<double>, x_max array<double>, y_min double, y_max double, {TENSOR_FIELDS}, convention string"
+    ),
 }
 
 

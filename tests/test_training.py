@@ -1,5 +1,6 @@
 """Training, tuning and backtests: which rows they cover, how well they forecast, and that they never look ahead."""
 
+import os
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from candlemill.cli import main
 from candlemill.errors import MissingInput, NotEnoughData
-from candlemill.forecasting import queries, sql, training
+from candlemill.forecasting import publishing, queries, sql, training
 from candlemill.forecasting.move_model import SIGNALS, MoveModel, with_forecast, with_signals
+from candlemill.forecasting.predictions import tuned_forecasts
+from candlemill.forecasting.registry import registry_forecasts
 from candlemill.forecasting.windows import as_samples
 from candlemill.forecasting.workflow import ForecastWorkflow
 from candlemill.operators.arrays import rms
@@ -152,6 +155,37 @@ def test_tickers_keep_their_rows_when_none_is_long_enough_to_tune(spark, tmp_pat
     assert [row.pred_close_t1 for row in queries.train_tune_forecast_run(spark, tmp_path).collect()] == [None] * 2
 
 
+def test_tuned_models_join_the_registry_once_and_are_checked_like_the_others(spark, awkward_dir, tmp_path):
+    with stopping(publishing, "registry_health"), pytest.raises(Stopped):
+        main(["--data", awkward_dir, "--output", str(tmp_path), "registry"])
+    key = ["ticker", "horizon"]
+    found = frame(queries.tuned_registry_run(spark, awkward_dir, str(tmp_path))).set_index(key).sort_index()
+    audit = run_sql(sql.REGISTRY_AUDIT, awkward_dir).to_pandas().set_index(key).sort_index()
+    errors = run_sql(sql.REGISTRY_ERRORS, awkward_dir).to_pandas().set_index(key)
+    lengths = feature_frame(awkward_dir).groupby("ticker").size().reindex(found.index, level="ticker")
+    is_tuned = lengths >= 100
+    assert found.status.equals(audit.status.mask(is_tuned, "tuned"))
+    assert found.versions.equals(audit.versions + is_tuned)
+    np.testing.assert_allclose(found.rmse[~is_tuned], errors.rmse.reindex(found.index)[~is_tuned])
+    assert (found.forecasts == lengths - 29)[is_tuned].all() and (found.drifted_features[is_tuned] >= 2).all()
+    assert 0.9 < (found.rmse / found.baseline_rmse)[is_tuned].median() < 1.1
+
+    flow = ForecastWorkflow(spark, awkward_dir, str(tmp_path))
+    saved = publishing.registry_store(spark, f"{tmp_path}/registry")
+    own = tuned_forecasts(flow.features.read(), flow.tuned.read()).where("has_model")
+    forecasts = registry_forecasts(flow.features.read(), saved.read())
+    assert_same_rows(forecasts.join(own, key, "semi").select(own.columns), own)
+
+
+def test_resuming_notices_a_bar_that_left_no_trace_in_file_times(spark, tmp_path):
+    bars, flow = trending_bars(tickers=1, length=60), ForecastWorkflow(spark, str(tmp_path), f"{tmp_path}/models")
+    for part, rows in ((bars[1:], 10), (bars[:1], 11)):
+        land(tmp_path, "daily_bars", part)
+        os.utime(tmp_path / "daily_bars.parquet", (0, 0))
+        flow.run(["features"], resume=True)
+        assert flow.features.read().count() == rows
+
+
 def test_holdout_forecasts(spark, sample_dir, sample_rows):
     found = frame(queries.finetune_holdout_comparison(spark, sample_dir))
     expected = sample_rows[sample_rows.is_tested & (sample_rows.groupby("ticker").cumcount() >= 29)]
