@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.calendar import date_of, floor_time, midnight, time_literal
@@ -18,10 +18,14 @@ SLOT_MINUTES = 15
 CLOSE_TOLERANCE = 0.005
 
 
+def is_recent(as_of: datetime | None) -> Column:
+    """A bar of the 15 minutes up to ``as_of``."""
+    return F.col("bar_time").between(time_literal(as_of) - F.lit(RECENT_SPAN), time_literal(as_of))
+
+
 def recent_bars(landed: DataFrame, members: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The index members' uncleaned minute bars of the 15 minutes up to ``as_of``, by default the latest bar."""
-    end = time_literal(as_of or latest_time(landed))
-    recent = landed.where(F.col("bar_time").between(end - F.lit(RECENT_SPAN), end))
+    recent = landed.where(is_recent(as_of or latest_time(landed)))
     return members_only(newest_bars(recent), members).select(*BAR_COLUMNS)
 
 
@@ -111,8 +115,10 @@ def live_state(daily: DataFrame, minutes: DataFrame) -> DataFrame:
 
 
 def reconciliation(daily: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Compare each session's minute bars with the vendor's daily bar."""
-    days = daily.groupBy("ticker", date_of("bar_time").alias("bar_date")).agg(
+    """Compare each session's minute bars with the vendor's daily bar. No daily bar of another date is read."""
+    first, last = (midnight(time_literal(time)) for time in minutes.agg(F.min("bar_time"), F.max("bar_time")).first())
+    covered = daily.where((F.col("bar_time") >= first) & (F.col("bar_time") < last + F.lit(timedelta(days=1))))
+    days = covered.groupBy("ticker", date_of("bar_time").alias("bar_date")).agg(
         F.max_by("close_price", "bar_time").alias("daily_close"), F.max_by("volume", "bar_time").alias("daily_volume")
     )
     status = (

@@ -1,15 +1,15 @@
 """Finding stretches of other tickers' history that look like a ticker's latest closes.
 
 Queries and candidates both grow with the market, so they meet through an inverted multi-index
-(Babenko and Lempitsky, CVPR 2012). A shape is the sum of a part that is symmetric in time and one that
-is antisymmetric. Each part has a small codebook, and a pair of codewords names a cell. The number of
-cells grows with the data, a query visits a fixed number of them, and so the search stays linear.
+(Babenko and Lempitsky, CVPR 2012). A shape's cosine components are dealt out into parts. Each part has a
+small codebook, and one codeword of each names a cell. With more data the codebooks grow, and then their number,
+so a cell keeps its size however large the market is. A query visits only its nearest cells.
 """
 
 import math
 from collections.abc import Iterator
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from candlemill.functions.calendar import time_literal
 from candlemill.operators.arrays import with_trailing_windows
 from candlemill.operators.cleaning import BAR_KEY
 from candlemill.operators.series import BARS, forward_return_pct
+from candlemill.operators.skew import broadcast_if_small
 from candlemill.operators.tiles import Side, compare_in_tiles
 from candlemill.session import checkpointed
 from candlemill.sources.stores import written
@@ -28,8 +29,8 @@ PATTERN_BARS = 30
 MATCHES = 5
 
 CELL_PATTERNS = 2048
-VISITED_CELLS = 16
-MAX_CODEWORDS = 2048
+VISITED_CELLS, WIDENING = 16, 4
+CODEWORDS_PER_PART = 1024
 PATTERNS_PER_CODEWORD = 32
 CODEBOOK_PASSES = 8
 TILE_QUERIES, TILE_CANDIDATES = 1024, 16_384
@@ -47,7 +48,7 @@ def similar_patterns(
     """The nearest five candidates for each pattern that ends at ``as_of``, with the return that followed them.
 
     A pattern is 30 closes, not all equal, scaled to their own range. Candidates are the patterns of other
-    tickers whose next five bars are known. A query whose cells hold too few is compared with all of them.
+    tickers whose next five bars are known. A query whose cells hold too few goes on to the next nearest cells.
     """
     ends = checkpointed(
         series.where(F.col("bar_time") <= time_literal(as_of))
@@ -56,17 +57,24 @@ def similar_patterns(
     )
     is_query, is_candidate = F.col("bar_time") == time_literal(as_of), F.isnotnull("forward_5_pct")
     codebooks = _fit_codebooks(ends, cell_patterns)
-    patterns = written(_patterns(ends, is_query | is_candidate, codebooks, visited_cells), "patterns")
-    queries, candidates = patterns.where(is_query), patterns.where(is_candidate)
-
-    found = checkpointed(_nearest(queries, candidates))
-    served = found.where(F.col("place") == MATCHES).select("ticker")
-    unserved = queries.join(served, "ticker", "left_anti")
-    if unserved.isEmpty():
-        return found
-    everywhere = {"cell": F.lit(0).cast("bigint")}
-    exact = _nearest(unserved.withColumns(everywhere).distinct(), candidates.withColumns(everywhere))
-    return found.join(served, "ticker", "left_semi").unionByName(exact)
+    candidates = written(_patterns(ends, is_candidate, codebooks, 1), "patterns")
+    # Each further part cuts a query's surroundings into more cells.
+    visited_cells *= WIDENING ** (len(codebooks) - 2)
+    queries = written(_patterns(ends, is_query, codebooks, visited_cells), "queries")
+    served = []
+    while visited_cells < codebooks.shape[1] ** len(codebooks):
+        found = checkpointed(_nearest(queries, candidates))
+        complete = found.where(F.col("place") == MATCHES).select("ticker")
+        served.append(found.join(complete, "ticker", "left_semi"))
+        unserved = broadcast_if_small(queries.join(complete, "ticker", "left_anti").select("ticker").distinct())
+        if unserved.isEmpty():
+            break
+        visited_cells *= WIDENING
+        own_ends = ends.join(unserved, "ticker", "left_semi").repartition("ticker").sortWithinPartitions(*BAR_KEY)
+        queries = written(_patterns(own_ends, is_query, codebooks, visited_cells), "queries")
+    else:
+        served.append(_nearest(queries, candidates))
+    return reduce(lambda some, more: some.unionByName(more), served)
 
 
 def _patterns(ends: DataFrame, is_wanted: Column, codebooks: np.ndarray, visited_cells: int) -> DataFrame:
@@ -96,13 +104,14 @@ def _cut_patterns(
 def _fit_codebooks(ends: DataFrame, cell_patterns: int) -> np.ndarray:
     """Fit both codebooks by k-means on a sample of bounded size. They only decide where patterns are looked for."""
     bars = max(ends.count(), 1)
-    codewords = min(math.ceil(math.sqrt(bars / cell_patterns)), MAX_CODEWORDS)
+    parts = max(math.ceil(math.log(bars / cell_patterns, CODEWORDS_PER_PART)), 2)
+    codewords = math.ceil((bars / cell_patterns) ** (1 / parts))
     is_drawn = F.rand(seed=0) < codewords * PATTERNS_PER_CODEWORD / bars
     sample = np.random.default_rng(0).permutation(_shapes(_patterns(ends, is_drawn, _ONE_CELL, 1).toArrow()))
     if len(sample) < codewords:
         return _ONE_CELL
-    codebooks = _parts(sample[:codewords])
-    for points, codebook in zip(_parts(sample), codebooks):
+    codebooks = _parts(sample[:codewords], parts)
+    for points, codebook in zip(_parts(sample, parts), codebooks):
         for _ in range(CODEBOOK_PASSES):
             nearest = _remoteness(points, codebook).argmin(axis=1)
             for word in np.unique(nearest):
@@ -113,7 +122,7 @@ def _fit_codebooks(ends: DataFrame, cell_patterns: int) -> np.ndarray:
 def _nearest_cells(shapes: np.ndarray, codebooks: np.ndarray, count: int) -> np.ndarray:
     """For each shape, the ``count`` cells whose two codewords together are nearest to it."""
     cells, remoteness = np.zeros((len(shapes), 1), np.int64), np.zeros((len(shapes), 1))
-    for points, codebook in zip(_parts(shapes), codebooks):
+    for points, codebook in zip(_parts(shapes, len(codebooks)), codebooks):
         words, word_remoteness = _least(_remoteness(points, codebook), count)
         cells = (cells[:, :, None] * len(codebook) + words[:, None]).reshape(len(shapes), -1)
         remoteness = (remoteness[:, :, None] + word_remoteness[:, None]).reshape(len(shapes), -1)
@@ -121,6 +130,8 @@ def _nearest_cells(shapes: np.ndarray, codebooks: np.ndarray, count: int) -> np.
 
 
 def _nearest(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    visited = broadcast_if_small(queries.select("cell").distinct())
+    candidates = candidates.join(visited, "cell", "left_semi").select(queries.columns)
     sides = Side(queries, BAR_KEY, TILE_QUERIES), Side(candidates, BAR_KEY, TILE_CANDIDATES)
     ranking = Window.partitionBy("ticker").orderBy("distance", "match_ticker", "match_end_time")
     return (
@@ -152,10 +163,11 @@ def _shapes(patterns: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(patterns["shape"].to_numpy())).reshape(-1, PATTERN_BARS)
 
 
-def _parts(shapes: np.ndarray) -> np.ndarray:
-    """The symmetric and the antisymmetric part of each shape."""
-    early, late = np.split(shapes.astype(np.float32), 2, axis=1)
-    return np.stack([early + late[:, ::-1], early - late[:, ::-1]])
+def _parts(shapes: np.ndarray, count: int) -> np.ndarray:
+    """The cosine components of each shape, which keep all distances, dealt in turn into ``count`` parts."""
+    waves = np.cos(np.pi * np.outer(np.arange(PATTERN_BARS) + 0.5, np.arange(PATTERN_BARS)) / PATTERN_BARS)
+    basis = np.pad(waves / np.linalg.norm(waves, axis=0), [(0, 0), (0, -PATTERN_BARS % count)]).astype(np.float32)
+    return np.stack([shapes.astype(np.float32) @ basis[:, part::count] for part in range(count)])
 
 
 def _remoteness(points: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ TRAITS = ("mean_pct", "stddev_pct", "up_share", "log_volume")
 
 
 def peer_correlations(
-    series: DataFrame, members: DataFrame, as_of: datetime | None, at_least: float = -1.0, tile: int = TILE_TICKERS
+    landed: DataFrame, members: DataFrame, as_of: datetime | None, at_least: float = -1.0, tile: int = TILE_TICKERS
 ) -> DataFrame:
     """The correlations of ``at_least`` between the last year's returns of tickers that share a sector.
 
@@ -39,23 +39,32 @@ def peer_correlations(
     tile by tile. So there is never a row per pair and day, nor one for a pair that does not qualify.
     """
     years = (
-        bar_returns(series)
-        .where(F.col("bar_time").between(time_literal(as_of) - F.lit(YEAR), time_literal(as_of)))
+        last_year_returns(landed, as_of)
         .groupBy("ticker")
         .agg(F.collect_list(F.struct("bar_time", "return_pct")).alias("returns"))
         .where(F.size("returns") >= MIN_COMMON_DAYS)
     )
     sectors = members.where(F.col("group_name") != INDEX_GROUP).distinct()
     peers = Side(checkpointed(years.join(sectors, "ticker")), ["ticker"], tile)
-    pairs = compare_in_tiles(peers, peers, "group_name", partial(_correlate, at_least=at_least), PAIR_FIELDS)
+    correlate = partial(_correlate, at_least=at_least)
+    pairs = compare_in_tiles(peers, peers, "group_name", correlate, PAIR_FIELDS, unordered=True)
     return pairs.groupBy("ticker_a", "ticker_b").agg(
         F.max("common_days").alias("common_days"), F.max("correlation").alias("correlation")
     )
 
 
+def last_year_returns(landed: DataFrame, as_of: datetime | None) -> DataFrame:
+    """The returns of the year up to ``as_of``. Of all earlier bars, only each ticker's last close is shuffled."""
+    start, closes = time_literal(as_of) - F.lit(YEAR), ["ticker", "bar_time", "close_price"]
+    year = bar_series(landed.where(F.col("bar_time").between(start, time_literal(as_of))))
+    earlier = landed.where(is_traded_bar() & (F.col("bar_time") < start)).groupBy("ticker")
+    last = earlier.agg(F.max(F.struct("bar_time", "bar_id", "close_price")).alias("last")).select("ticker", "last.*")
+    return bar_returns(year.select(*closes).union(last.select(*closes)))
+
+
 def comovement(landed: DataFrame, members: DataFrame) -> DataFrame:
     """Cluster all tickers by chains of strongly correlated sector peers. A cluster is named by its first ticker."""
-    pairs = peer_correlations(bar_series(landed), members, latest_bar_time(landed), LINK_CORRELATION)
+    pairs = peer_correlations(landed, members, latest_bar_time(landed), LINK_CORRELATION)
     links = checkpointed(pairs.select("ticker_a", "ticker_b"))
     clusters = connected_components(links).toDF("ticker", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
@@ -100,15 +109,16 @@ def _correlate(left: pa.Table, right: pa.Table, at_least: float) -> dict:
     variance_a, variance_b = mean(a * a, has_b) - mean_a**2, mean(has_a, b * b) - mean_b**2
     spread = np.sqrt(np.maximum(variance_a * variance_b, FLAT_VARIANCE**2))
     correlation = np.clip((mean(a, b) - mean_a * mean_b) / spread, -1, 1)
+    lefts, rights = left["ticker"].to_numpy(), right["ticker"].to_numpy()
     kept = np.nonzero(
-        np.less.outer(left["ticker"].to_numpy(), right["ticker"].to_numpy())
+        (np.less if lefts[0] in rights else np.not_equal).outer(lefts, rights)
         & (days >= MIN_COMMON_DAYS)
         & (np.minimum(variance_a, variance_b) >= FLAT_VARIANCE)
         & (correlation >= at_least)
     )
     return {
-        "ticker_a": left["ticker"].take(kept[0]),
-        "ticker_b": right["ticker"].take(kept[1]),
+        "ticker_a": np.minimum(lefts[kept[0]], rights[kept[1]]),
+        "ticker_b": np.maximum(lefts[kept[0]], rights[kept[1]]),
         "common_days": days[kept].astype(np.int64),
         "correlation": correlation[kept],
     }

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics import histories, intraday, market, patterns, peers, signals, ticks
-from candlemill.operators.cleaning import bar_series, latest_bar_time, members_only
+from candlemill.operators.cleaning import bar_series, latest_bar_time, latest_time, members_only
 from candlemill.operators.messages import feed_records
 from candlemill.operators.skew import hot_keys
 from candlemill.sources.tables import read_table
@@ -124,7 +124,7 @@ def return_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of sector peers' returns over the last year."""
     landed, members = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "index_members")
-    return peers.peer_correlations(bar_series(landed), members, latest_bar_time(landed))
+    return peers.peer_correlations(landed, members, latest_bar_time(landed))
 
 
 def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +146,10 @@ def similar_price_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_minute_bars(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The index members' minute bars of the 15 minutes up to ``as_of``, by default the latest bar."""
     landed, members = read_table(spark, data_dir, "minute_bars"), read_table(spark, data_dir, "index_members")
-    recent = intraday.recent_bars(landed, members, as_of)
-    if recent.isEmpty():
+    as_of = as_of or latest_time(landed)
+    if members_only(landed.where(intraday.is_recent(as_of)), members).isEmpty():
         log.warning("no index member has a minute bar in the last 15 minutes")
-    return recent
+    return intraday.recent_bars(landed, members, as_of)
 
 
 def minute_bar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

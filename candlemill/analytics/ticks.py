@@ -67,8 +67,9 @@ def trailing_vwap(landed: DataFrame) -> DataFrame:
 
 def request_quotes(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """The last trade that had arrived when each dashboard request came in, and its age."""
-    ticks = tick_series(landed, "received_at", "price", "tick_time")
-    return with_last_tick(valid_requests(requests), ticks, hot_keys(landed, "ticker")).select(
+    asked, ticks = checkpointed(valid_requests(requests)), tick_series(landed, "received_at", "price", "tick_time")
+    is_hot = hot_keys(landed.select("ticker").union(asked.select("ticker")), "ticker")
+    return with_last_tick(asked, ticks, is_hot).select(
         "request_id",
         "ticker",
         "tick.tick_id",

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.operators.arrays import arrow_schema
@@ -21,12 +21,18 @@ class Side(NamedTuple):
 
 
 def compare_in_tiles(
-    left: Side, right: Side, key: str, compare: Callable[[pa.Table, pa.Table], dict], fields: str
+    left: Side,
+    right: Side,
+    key: str,
+    compare: Callable[[pa.Table, pa.Table], dict],
+    fields: str,
+    unordered: bool = False,
 ) -> DataFrame:
     """Call ``compare`` so that each left row meets each right row of its key in exactly one call.
 
     A key with too many rows for one tile is cut into a grid of tiles that run in different tasks.
     ``compare`` returns columns as declared in ``fields``. Only what it returns ever becomes a row.
+    With ``unordered``, both sides are the same, and rows of two slices meet only one way round.
     """
     grids = broadcast_if_small(
         _slice_counts(left, key, "left_slices")
@@ -40,21 +46,23 @@ def compare_in_tiles(
             return schema.empty_table()
         return pa.table(compare(left_rows, right_rows), schema)
 
-    tiles = _tiles(left, key, grids, "left", "right").cogroup(_tiles(right, key, grids, "right", "left"))
-    return tiles.applyInArrow(compare_tile, fields)
+    is_needed = F.col("left_slice") <= F.col("right_slice") if unordered else F.lit(True)
+    tiles = _tiles(left, key, grids, "left", "right", is_needed)
+    return tiles.cogroup(_tiles(right, key, grids, "right", "left", is_needed)).applyInArrow(compare_tile, fields)
 
 
 def _slice_counts(side: Side, key: str, name: str) -> DataFrame:
     return side.rows.groupBy(key).agg(F.ceil(F.count("*") / side.tile_rows).alias(name))
 
 
-def _tiles(side: Side, key: str, grids: DataFrame, own: str, other: str) -> GroupedData:
+def _tiles(side: Side, key: str, grids: DataFrame, own: str, other: str, is_needed: Column) -> GroupedData:
     """Put each row into one slice of its own side, and copy it to every slice of the other."""
     own_slices, other_slices = (F.coalesce(f"{name}_slices", F.lit(1)) for name in (own, other))
     placed = (
         side.rows.join(grids, key, "left")
         .withColumn(f"{own}_slice", F.pmod(F.xxhash64(*side.identity), own_slices))
         .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
+        .where(is_needed)
         .select(*side.rows.columns, "left_slice", "right_slice")
     )
     tile = (key, "left_slice", "right_slice")
