@@ -74,7 +74,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds nothing."""
     leaks = broadcast_if_small(_leaks(documents, benchmark, matching).select("document"))
-    return documents.select(_identity(), F.struct("*").alias("row")).join(leaks, "document", "left_anti").select("row.*")
+    rows = documents.select(_identity(), F.struct("*").alias("row"))
+    return rows.join(leaks, "document", "left_anti").select("row.*")
 
 
 def with_template(texts: DataFrame) -> DataFrame:

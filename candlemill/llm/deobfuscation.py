@@ -213,12 +213,13 @@ def _lattice(points: np.ndarray, lengths: np.ndarray) -> Lattice:
 
     repeats = (points == np.roll(points, 1)) & (is_letter | letter_after)
     is_stretched = repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))
+    is_spacer = letter_after & ~np.strings.isalnum(points.view("<U1")) | (points == GAP)
     masks = np.flatnonzero(is_inside & (points == ord(MASK)))
     suspect_points = points[suspects]
     choices = [
         (np.flatnonzero(is_stretched), NOTHING, STRETCH_COST),
         (np.flatnonzero(repeats & ~is_stretched), NOTHING, DOUBLE_COST),
-        (np.flatnonzero(letter_after & ~np.strings.isalnum(points.view("<U1")) | (points == GAP)), NOTHING, SPACING_COST),
+        (np.flatnonzero(is_spacer), NOTHING, SPACING_COST),
         *((masks, ord(letter), MASK_COST) for letter in MASKED_LETTERS),
         *(
             (suspects[suspect_points == ord(sign)], ord(letter), LOOKALIKE_COST)

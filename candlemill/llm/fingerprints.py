@@ -53,7 +53,7 @@ class Syncmers(NamedTuple):
         return _let(F.coalesce(text, F.lit("")).cast("binary"), in_text)
 
     def _syncmer_starts(self, data: Column) -> Column:
-        """Where the syncmers start. An s-mer opens one if none of the next ``k - s`` is less, and closes one likewise."""
+        """Where syncmers start. An s-mer opens one if none of the next ``k - s`` is less, and closes one likewise."""
         reach = self.k - self.s
 
         def starts(hashes: Column) -> Column:
@@ -61,7 +61,8 @@ class Syncmers(NamedTuple):
                 def start_if_least(value: Column, at: Column) -> Column:
                     # Beyond either end a comparison is null. Nested this way, the nearest one is made first.
                     tests = [value <= F.get(hashes, at + direction * step) for step in range(reach, 0, -1)]
-                    return F.when(reduce(lambda farther, nearer: nearer & farther, tests), at + min(direction, 0) * reach)
+                    is_least = reduce(lambda farther, nearer: nearer & farther, tests)
+                    return F.when(is_least, at + min(direction, 0) * reach)
 
                 return F.filter(F.transform(hashes, start_if_least), lambda start: start.isNotNull())
 

@@ -35,7 +35,7 @@ FORMS = [
     ("person", ["<given> <Word>", "<given> ^. <Word>"], ["{}"]),
     ("person", ["<Word> <Word>", "<given> <Word>", "<Word>"], ["Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}"]),
     ("person", ["<Word> <Word>", "<given> <Word>"], ["my name is {}", "Name: {}", "Dear {},", "signed by {}"]),
-    ("person", ["<Word> <Word>", "<Word>"], ["Herr {}", "Frau {}", "Monsieur {}", "Madame {}", "Señor {}", "Señora {}"]),
+    ("person", ["<Word> <Word>", "<Word>"], ["Herr {}", "Frau {}", "Monsieur {}", "Madame {}", "Señor {}", "Sra. {}"]),
     ("address", ["## <Word> <street>", "### <Word> <street>", "#### <Word> <Word> <street>"], ["{}", "lives at {}"]),
     ("address", ["## rue <Word>", "## rue de <Word>", "Calle <Word> ##", "<Word> Straße ##"], ["{}", "Address: {}"]),
     ("birth_date", DATES, ["born on {}", "born {}", "date of birth: {}", "DOB: {}", "geboren am {}", "nacido el {}"]),
@@ -57,7 +57,7 @@ FORMS = [
     ("", ["<Word> <Word>", "<Word> <Word> <Word>", "^^^ <Word> <Word>", "^^ ^^-^^ #.#"], ["{}", "the {}", "under {}"]),
     ("", [" ".join(["<Word>"] * count) for count in (2, 2, 3, 4, 7, 10)], ["{}", "{},", "\n{}\n"]),
     ("", ["^^^ <Word> <Word> <Word>", "^^^ <Word>", "<Word> ^^^", "<Word>. <Word> <Word>"], ["{}", "the {}, version"]),
-    ("", ["<Word> ##", "## <Word>", "#### <Word> <Word>", "<Word> <Word>, <Word> #.#"], ["{}", "Copyright {}", "of {}"]),
+    ("", ["<Word> ##", "## <Word>", "#### <Word> <Word>", "<Word> <Word>, <Word> #.#"], ["{}", "Copyright {}"]),
 ]
 COMMON_WORDS = "a and at by for in is of on the to was with der die und am de la le et el en y".split()
 SYLLABLES = "an ba ce do el fi ga ho in jo ka lu me no or pa qui re sa ti ul ve wa é ö ñ".split()

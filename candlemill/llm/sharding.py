@@ -59,14 +59,13 @@ def hilbert_index(axes: Sequence[str], bits: int) -> Column:
     """The place along the curve of the cell with the coordinates ``axes``, each below ``2 ** bits``."""
 
     def oriented(cell: Column, step: Column) -> Column:
-        """From the highest bit down, each axis either mirrors the lower bits of the first or swaps its own with them."""
+        """From the highest bit down, each axis mirrors the lower bits of the first, or swaps its own with them."""
         bit, axis = (bits - 1 - F.floor(step / len(axes))).cast("int"), step % len(axes)
         lower = F.call_function("shiftleft", F.lit(1), bit) - 1
         mirrors = F.getbit(cell[axis], bit) == 1
         flips = F.when(mirrors, lower).otherwise(cell[0].bitwiseXOR(cell[axis]).bitwiseAND(lower))
-        return F.transform(
-            cell, lambda value, at: F.when((at == 0) | (at == axis) & ~mirrors, value.bitwiseXOR(flips)).otherwise(value)
-        )
+        partner = F.when(mirrors, 0).otherwise(axis)
+        return F.transform(cell, lambda value, at: value.bitwiseXOR(F.when(at.isin(0, partner), flips).otherwise(0)))
 
     def index(cell: Column) -> Column:
         """The interleaved bits are the Gray code of the index."""

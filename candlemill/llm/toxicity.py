@@ -150,8 +150,9 @@ def _densities(examples: DataFrame, stems: pa.Array) -> tuple[np.ndarray, np.nda
             rows = np.empty(len(uses), entry)
             rows["stem"] = pc.index_in(found, stems).fill_null(-1).to_numpy()[numbers]
             rows["density"] = _per_hundred_words(uses, np.diff(words.offsets)[owners])
-            counts = np.bincount(owners[rows["stem"] >= 0], minlength=batch.num_rows)
-            yield pa.record_batch({"toxic": batch["toxic"], "uses": binaries(rows[rows["stem"] >= 0], offsets_of(counts))})
+            is_candidate = rows["stem"] >= 0
+            offsets = offsets_of(np.bincount(owners[is_candidate], minlength=batch.num_rows))
+            yield pa.record_batch({"toxic": batch["toxic"], "uses": binaries(rows[is_candidate], offsets)})
 
     collected = examples.mapInArrow(entries, "toxic int, uses binary").toArrow()
     collected = collected.sort_by([("uses", "ascending"), ("toxic", "ascending")])

@@ -15,7 +15,7 @@ LEAKS = {
     SUMS: [1],
     SUMS.upper().replace(" ", "!!\n "): [1],
     SUMS.lower(): [1],
-    "Priya has 1,200 apples and gives six to Lee. Lee walks 2.5km to meet Priya. How many apples does Priya have left": [1],
+    "Ida has 1,200 apples and gives six to Lee. Lee walks 2.5km to meet Ida. How many apples does Ida have left": [1],
     " ".join(LONG.split()[30:43]): [2],
     f"{edited(LONG, 4, 0)} {SHORT.upper()}": [2, 3],
     NUMBERS: [4],

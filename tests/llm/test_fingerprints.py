@@ -18,7 +18,8 @@ def spark_hash(data):
 def anchors_by_definition(text, k, s):
     data = (text or "").encode()
     inner = [spark_hash(data[at : at + s]) for at in range(len(data) - s + 1)]
-    starts = [at for at in range(len(data) - k + 1) if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])]
+    kmers = (inner[at : at + k - s + 1] for at in range(len(data) - k + 1))
+    starts = [at for at, own in enumerate(kmers) if min(own) in (own[0], own[-1])]
     return [(at, spark_hash(data[at : at + k])) for at in starts] or [(0, spark_hash(data))]
 
 

@@ -41,7 +41,7 @@ def families():
         *(" ".join(chain[start : start + 100]) for start in range(0, 160, 8)),
         *(f"{template} {prose(10 + seed % 40, 100 + seed)}" for seed in range(90)),
         *[prose(25, 13)] * 40,
-        *(edited(prose(20 + 30 * family, 200 + family), copy * family // 2, copy) for family in range(20) for copy in range(3)),
+        *(edited(prose(20 + 30 * n, 200 + n), copy * n // 2, copy) for n in range(20) for copy in range(3)),
     ]
     random.Random(0).shuffle(texts)
     return [*enumerate(texts, start=100), *ODD_ROWS]
@@ -82,7 +82,8 @@ def as_leaves(sets):
 def test_the_trees_find_exactly_the_similar_pairs(percent):
     chance = random.Random(percent)
     sets = [set(chance.sample(range(seed % 9 * 10, seed % 9 * 10 + 14), chance.randint(1, 14))) for seed in range(150)]
-    expected = [(a, b) for a, b in combinations(range(150), 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    every = combinations(range(150), 2)
+    expected = [(a, b) for a, b in every if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     within = similar_pairs(as_leaves(sets), np.arange(150), None, percent)
     assert sorted(map(tuple, np.sort(within.T).tolist())) == expected
     across = similar_pairs(as_leaves(sets), np.arange(5), np.arange(5, 150), percent)

@@ -41,7 +41,8 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 
 def test_sequences_hold_every_id_of_every_row_once(spark):
-    rows = [*ODD_ROWS, *((n, prose(n % 90, n)) for n in range(10, 200)), *((n, "a frequent copy") for n in range(200, 300))]
+    texts = [*(prose(seed % 90, seed) for seed in range(10, 200)), *["a frequent copy"] * 100]
+    rows = [*ODD_ROWS, *enumerate(texts, start=10)]
     path = tokenizer_path(WORD_VOCABULARY)
     pieces = pack_documents(documents(spark, rows), path, 256, end_id=1)
     sequences = {row.sequence_id: row for row in packed_sequences(pieces, 256, pad_id=99_999).collect()}

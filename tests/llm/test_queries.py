@@ -44,7 +44,7 @@ def holding_items(documents, benchmark):
         return " ".join(re.findall(r"\w+", text.casefold()))
 
     items = [plain(item) for item in benchmark.text]
-    return {key for key, text in zip(documents.doc_id, map(plain, documents.text)) if any(item in text for item in items)}
+    return set(documents.doc_id[[any(item in text for item in items) for text in map(plain, documents.text)]])
 
 
 @pytest.mark.parametrize("query", QUERIES)
@@ -59,7 +59,8 @@ def test_near_duplicate_groups_equal_their_sql(spark, sample_dir, sample):
 def test_shards_describe_each_text_without_python(spark, sample_dir, sample):
     shards = queries.document_shards(spark, sample_dir)
     found = frame(shards).merge(sample["documents"], validate="1:1")
-    assert list(zip(found["size"], found.text_crc32)) == [(len(t.encode()) + 1, zlib.crc32(t.encode())) for t in found.text]
+    expected = [(len(data) + 1, zlib.crc32(data)) for data in map(str.encode, found.text)]
+    assert list(zip(found["size"], found.text_crc32)) == expected
     assert found.groupby("shard").size().to_dict() == dict.fromkeys(range(8), len(sample["documents"]) // 8)
     assert not re.search("Python|Arrow|Pandas", plan_of(shards))
 

@@ -37,7 +37,8 @@ def model(spark):
 
 def test_disguises_are_undone_and_plain_words_are_not(spark, model):
     texts = [*DISGUISES, "You are a GOOD, little fellow!!", "room 101", "a l o s e r.", None]
-    restored = [text for _, text in sorted(restore_texts(documents(spark, enumerate(texts)), model.characters).collect())]
+    found = restore_texts(documents(spark, enumerate(texts)), model.characters)
+    restored = [text for _, text in sorted(found.collect())]
     assert restored == [*INSULTS, *INSULTS, "idiot", "you are a good little fellow", "room", "a loser", ""]
 
 
