@@ -186,7 +186,7 @@ def _stars(sets: DataFrame, chunked: DataFrame, similarity: Similarity, each_lin
         .select("*", F.inline("seats"))
         .select("node", "copies", "shingles", "block", "chunk", earlier, met)
         .withColumns({"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")})
-        .repartition(task_count(sets.sparkSession), "block", "low", "high")
+        .repartitionByRange(task_count(sets.sparkSession), "block", "low", "high")
         .groupBy("block", "low", "high")
     )
     return written(tiles.applyInArrow(joined, "node bigint, root bigint, links bigint"), "stars")
