@@ -104,7 +104,7 @@ def with_running(
 def with_running_in_pieces(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
 ) -> DataFrame:
-    """Add running aggregates to groups of any size.
+    """Add running aggregates to a bounded number of groups of any size.
 
     The rows are cut into even ranges of the order. Each piece runs its own window and then takes in
     the totals of the pieces ahead of it. The cut is sampled, so it is checkpointed before two plans read it.
@@ -122,7 +122,8 @@ def with_running_in_pieces(
     }
     # Only groups that cross a cut have anything ahead: at most two rows per cut, however large the data.
     carried = (
-        piece_totals.withColumns({**ahead, "pieces": F.count("*").over(Window.partitionBy(*keys))})
+        piece_totals.coalesce(1)
+        .withColumns({**ahead, "pieces": F.count("*").over(Window.partitionBy(*keys))})
         .where(F.col("pieces") > 1)
         .select(*piece_key, *ahead)
     )
