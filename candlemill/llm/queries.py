@@ -54,14 +54,14 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens."""
-    return packing_list(corpus_table(spark, data_dir))
+    return packed_pieces(corpus_table(spark, data_dir)).drop("ids")
 
 
-def packing_list(documents: DataFrame) -> DataFrame:
-    """The packed pieces of ``documents``, each with a checksum in place of its ids."""
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The packed pieces of ``documents``, each with its ``ids`` and their checksum."""
     pieces = pack_documents(documents, tokenizer_path(WORD_VOCABULARY), SEQUENCE_TOKENS, WORD_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
