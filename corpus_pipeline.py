@@ -3,14 +3,26 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.llm.decontamination import drop_contaminated
 from candlemill.llm.jaccard import drop_near_duplicates
+from candlemill.llm.packing import packed_sequences
 from candlemill.llm.pii import default_span_model, mask_personal_data
-from candlemill.llm.queries import TOXIC_SCORE, corpus_table, packing_list, toxicity_model
+from candlemill.llm.queries import (
+    SEQUENCE_TOKENS,
+    TOXIC_SCORE,
+    WORD_END_ID,
+    corpus_table,
+    packed_pieces,
+    toxicity_model,
+)
 from candlemill.llm.toxicity import drop_toxic
-from candlemill.llm.work import written_wide
+from candlemill.llm.work import WIDE_ROW_OPTIONS, written_wide
+from candlemill.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +47,7 @@ def with_personal_data_masked(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every document in a training sequence."""
-    return packing_list(docs)
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -53,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written_wide(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and store its sequences, padded with the end id."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    pieces = run(SparkSession.getActiveSession() or build_session("candlemill-corpus"), options.data)
+    packed_sequences(pieces, SEQUENCE_TOKENS, WORD_END_ID).write.options(**WIDE_ROW_OPTIONS).parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
