@@ -13,6 +13,7 @@ from candlemill.errors import NotEnoughData
 from candlemill.forecasting import diagnostics, evaluation, publishing, recurrent, registry, ridge, windows
 from candlemill.forecasting.autoregression import autoregression_forecasts
 from candlemill.forecasting.folds import no_change_errors
+from candlemill.forecasting.forecast_log import forecast_log_store, rebuild_forecast_log
 from candlemill.forecasting.move_model import MoveModel
 from candlemill.forecasting.predictions import prediction_store, publish_predictions
 from candlemill.forecasting.recurrent_folds import FOLD_FIELDS, validate_network
@@ -86,6 +87,15 @@ def forecast_latest_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_or_empty()
 
 
+def point_in_time_forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every night's forecasts from only the bars and models known then, settled against the closes that followed."""
+    landed, models = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "ticker_models")
+    folder = new_work_folder(spark, "forecast-log")
+    store = forecast_log_store(spark, f"{folder}/log")
+    rebuild_forecast_log(landed, models, store, f"{folder}/errors")
+    return store.read_or_empty()
+
+
 def model_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker and horizon has a usable model, and how far its history has moved on since."""
     return registry.audit(read_table(spark, data_dir, "ticker_models"), read_table(spark, data_dir, "daily_bars"))

@@ -49,11 +49,16 @@ def is_usable(models: DataFrame) -> Column:
     return has_scaler() & is_whole
 
 
-def registry_forecasts(features: DataFrame, models: DataFrame) -> DataFrame:
-    """Apply each ticker's newest models to its latest window."""
+def window_model_close() -> Column:
+    """The close that a row's linear model gives for its window of ``inputs``."""
     low, high = (f"{bound}[i % {len(MODEL_FEATURES)}]" for bound in ("x_min", "x_max"))
     term = f"weights[i] * ((x - {low}) / if({high} = {low}, 1D, {high} - {low}))"
-    close = F.expr(f"y_min + aggregate(transform(inputs, (x, i) -> {term}), bias, (a, b) -> a + b) * (y_max - y_min)")
+    return F.expr(f"y_min + aggregate(transform(inputs, (x, i) -> {term}), bias, (a, b) -> a + b) * (y_max - y_min)")
+
+
+def registry_forecasts(features: DataFrame, models: DataFrame) -> DataFrame:
+    """Apply each ticker's newest models to its latest window."""
+    close = window_model_close()
     forecasts = (
         per_horizon(latest_windows(features))
         .join(newest_models(models), MODEL_KEY, "left")

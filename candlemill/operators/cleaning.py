@@ -41,12 +41,13 @@ def is_valid_tick() -> Column:
     return F.isnotnull("ticker") & F.isnotnull("tick_time") & is_positive("price") & is_positive("volume")
 
 
-def newest_bars(landed: DataFrame) -> DataFrame:
-    """One row per ticker and time, that of the highest ``bar_id``, with NaN and infinite prices as null."""
+def newest_bars(landed: DataFrame, *within: str) -> DataFrame:
+    """The row of the highest ``bar_id`` per ticker, time and ``within``, with NaN and infinite prices as null."""
+    key = (*BAR_KEY, *within)
     values = {
-        name: finite_or_null(name) if name in PRICES else F.col(name) for name in landed.columns if name not in BAR_KEY
+        name: finite_or_null(name) if name in PRICES else F.col(name) for name in landed.columns if name not in key
     }
-    return landed.groupBy(*BAR_KEY).agg(*(F.max_by(value, "bar_id").alias(name) for name, value in values.items()))
+    return landed.groupBy(*key).agg(*(F.max_by(value, "bar_id").alias(name) for name, value in values.items()))
 
 
 def bar_series(landed: DataFrame) -> DataFrame:

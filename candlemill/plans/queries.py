@@ -4,13 +4,14 @@ Every call writes its outputs to a new work folder below ``spark.checkpoint.dir`
 in a place of your own, call the job itself or use the command line.
 """
 
-from datetime import date, datetime
+import math
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.calendar import date_of
+from candlemill.functions.calendar import day_number
 from candlemill.operators.cleaning import BAR_COLUMNS, BAR_KEY, bar_series, in_last_fetch, members_only
 from candlemill.plans.feature_table import build_feature_table, feature_store, refresh_feature_table, save_tails
 from candlemill.plans.indicator_state import state_store, update_state
@@ -99,9 +100,9 @@ def nightly_catch_up_run(spark: SparkSession, data_dir: str) -> DataFrame:
     night's fetch then lands in two halves, with an update after each.
     """
     landed, members = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "index_members")
-    night, folder = date_of("fetched_at"), new_work_folder(spark, "catch-up")
+    night, folder = day_number("fetched_at"), new_work_folder(spark, "catch-up")
     latest = landed.groupBy(night.alias("night")).agg(F.min("bar_id"), F.max("bar_id")).orderBy(F.desc("night")).take(4)
-    (last, least_id, greatest_id), *_, (first_missed, _, _) = (latest + [(date.min, 0, 0)] * 4)[:4]
+    (last, least_id, greatest_id), *_, (first_missed, _, _) = (latest + [(-math.inf, 0, 0)] * 4)[:4]
     first_half = (night < last) | (F.col("bar_id") <= (least_id + greatest_id) // 2)
     summaries = []
     for run_no, has_landed in enumerate([night < first_missed, night < last, first_half, F.lit(True)], start=1):

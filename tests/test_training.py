@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from candlemill.forecasting.workflow import ForecastWorkflow
 from candlemill.operators.arrays import rms
 from candlemill.operators.features import HORIZONS, TARGETS, per_horizon
 from candlemill.operators.sql import FEATURES
-from tests.markets import trending_bars
+from tests.markets import EARLIER_FETCH, LAST_FETCH, trending_bars
 from tests.support import Stopped, assert_same_rows, data_files, feature_frame, frame, land, run_sql, stopping
 
 
@@ -177,6 +178,22 @@ def test_tuned_models_join_the_registry_once_and_are_checked_like_the_others(spa
     assert_same_rows(forecasts.join(own, key, "semi").select(own.columns), own)
 
 
+def test_each_night_s_logged_forecasts_use_only_what_was_known_then(spark, awkward, tmp_path):
+    bars, models = awkward["daily_bars"], awkward["ticker_models"]
+    models = [*models, *(models[number] | {"model_id": 10**9 + number, "saved_at": LAST_FETCH} for number in (0, 4))]
+    for night in (EARLIER_FETCH, LAST_FETCH):
+        land(tmp_path / str(night.day), "daily_bars", [row for row in bars if row["fetched_at"] <= night])
+        land(tmp_path / str(night.day), "ticker_models", [row for row in models if row["saved_at"] <= night])
+    found = frame(queries.point_in_time_forecast_log(spark, tmp_path / str(LAST_FETCH.day)))
+    for night, horizon in product((EARLIER_FETCH, LAST_FETCH), HORIZONS):
+        expected = run_sql(sql.REGISTRY_PREDICTIONS, tmp_path / str(night.day)).to_pandas().set_index("ticker")
+        logged = found[(found.night == night.date()) & (found.horizon == horizon)].set_index("ticker")
+        assert logged.pred_close.to_dict() == pytest.approx(expected[f"pred_close_t{horizon}"].dropna().to_dict())
+    done, last_closes = found.dropna(), expected.close_price
+    assert len(done) and list(done.actual_close) == list(last_closes[done.ticker])
+    np.testing.assert_allclose(done.error_pct, (done.pred_close - done.actual_close) / done.close_price * 100)
+
+
 def test_resuming_notices_a_bar_that_left_no_trace_in_file_times(spark, tmp_path):
     bars, flow = trending_bars(tickers=1, length=60), ForecastWorkflow(spark, str(tmp_path), f"{tmp_path}/models")
     for part, rows in ((bars[1:], 10), (bars[:1], 11)):
