@@ -28,6 +28,8 @@ from candlemill.session import task_count
 from candlemill.sources.stores import written
 
 CHUNK_SETS, CHUNK_SHINGLES = 256, 400_000
+# Where a chunk meets only its neighbours, smaller ones compare less and are not shuffled more often.
+GROUPING_CHUNK_SETS = 96
 PROFILE_FIELDS = "doc_id bigint, digest binary, key bigint, n_shingles bigint, head bigint, rarest bigint"
 SET_FIELDS = "digest binary, key bigint, copies bigint, size bigint, shingles binary"
 
@@ -52,7 +54,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Null ids lose against all others, ties go to the least digest of the text, and a repeated row stays once.
     Rows without words link to nothing, so they all stay.
     """
-    grouped = _groups(documents, similarity, False, CHUNK_SETS).where(F.isnotnull("first_digest"))
+    grouped = _groups(documents, similarity, False, GROUPING_CHUNK_SETS).where(F.isnotnull("first_digest"))
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("digest") == F.col("first_digest"))
     verdicts = (
         grouped.groupBy(F.struct("doc_id", "digest").alias("identity"), is_first.alias("stays"))
@@ -163,7 +165,8 @@ def _spanning_stars(sets: DataFrame, members: DataFrame, similarity: Similarity)
         return stars
     large = large.join(_components(stars), "node", "left").withColumn("component", F.coalesce("component", "node"))
     large = written(large, "large-blocks")
-    cores = large.groupBy("block", "component").count().groupBy("block").agg(F.max_by("component", "count").alias("core"))
+    sizes = large.groupBy("block", "component").count()
+    cores = sizes.groupBy("block").agg(F.max_by("component", "count").alias("core"))
     tiles = _all_tiles(large.join(broadcast_if_small(cores), "block"), F.col("component") == F.col("core"))
     return stars.union(_stars(sets, tiles, similarity, each_link_once=False))
 
