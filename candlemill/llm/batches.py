@@ -6,10 +6,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def whole_text() -> Column:
@@ -17,16 +18,30 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, hand texts to Python a few megabytes at a time.
+
+    Spark's own limit suits narrow rows. A batch lies several times over outside the heap, where Spark cannot spill it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just the ids and whole texts, so that no other column is read or can clash with a working column."""
+    limit_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), whole_text())
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``size`` bytes of text, which bounds a task's memory. No text is cut."""
+    """Cut batches into slices of about ``size`` bytes of text, which bounds a task's memory. No text is cut.
+
+    A worker outlives its task, so what Arrow has freed is handed back to the system at the end.
+    """
     for batch in batches:
         for first, stop in runs_of_size(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch.slice(first, stop - first)
+    pa.default_memory_pool().release_unused()
 
 
 def runs_of_size(lengths: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import binaries, is_first, owners_of, ranges, text_slices, values_of
+from candlemill.llm.batches import BATCH_BYTES, binaries, is_first, owners_of, ranges, text_slices, values_of
 from candlemill.llm.shingles import shingle_sets
 from candlemill.sources.stores import written
 
@@ -60,7 +60,7 @@ def blocks_by_heads(texts: DataFrame, profiles: DataFrame, similarity: Similarit
     buckets = max(MIN_BUCKETS, (profiles.agg(F.sum("head")).first()[0] or 0) // BUCKET_SHINGLES)
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, BATCH_BYTES):
             shingles, offsets = shingle_sets(batch["text"], similarity.width)
             heads = similarity.head(np.diff(offsets))
             keys = np.repeat(batch["key"].to_numpy(), heads)

@@ -44,8 +44,7 @@ HIGHEST_COST = 16.0
 SINGLE_CHARACTER = r"^([^\pL\pN]*[\pL\pN][^\pL\pN]*|[@$!])$"
 PLAIN_WORD = r"^[^\pL\pN@$]*\pL+[^\pL\pN]*$"
 SPACED_RUN = 3
-LONGEST_PATH, CHARACTERS_PER_PASS = 64, 100_000
-RESTORED_SLICE_BYTES = 4 << 20
+LONGEST_PATH, CHARACTERS_PER_PASS = 64, 30_000
 
 
 class Lattice(NamedTuple):
@@ -124,7 +123,7 @@ def fit_character_model(documents: DataFrame) -> CharacterModel:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(STATES * SYMBOLS, np.int64)
-        for batch in text_slices(batches, RESTORED_SLICE_BYTES):
+        for batch in text_slices(batches):
             words = _written_words(batch["text"])
             is_plain = pc.match_substring_regex(words.distinct, PLAIN_WORD).to_numpy(zero_copy_only=False)
             points, lengths = _characters(words.distinct)
@@ -152,7 +151,7 @@ def restore_texts(documents: DataFrame, model: CharacterModel) -> DataFrame:
     own_model = per_worker(documents.sparkSession, model)
 
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, RESTORED_SLICE_BYTES):
+        for batch in text_slices(batches):
             words = own_model().restore(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "restored": words.joined()})
 

@@ -18,8 +18,7 @@ from candlemill.errors import MissingInput
 from candlemill.llm.batches import binaries, bytes_of, offsets_of
 from candlemill.llm.work import per_worker
 
-ENCODED_SLICE_BYTES = 6 << 20
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 800_000
 WORDS_PER_CALL = 500
 # The normalisers, and the split pattern of word-level vocabularies, that never look across the end of a word.
 WORD_NORMALIZERS = (
@@ -145,6 +144,8 @@ class Encoder:
             pa.concat_arrays([self.known_words, new_words]),
             pa.concat_arrays([self.known_ids, *new_ids]),
         )
+        # The copies that were just replaced are too small to be used again.
+        pa.default_memory_pool().release_unused()
         return self.known_ids.take(places)
 
     def _ask_library(self, words: tuple[str, ...]) -> pa.ListArray:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import binaries, offsets_of, owners_of, ranges, text_slices, texts_of
-from candlemill.llm.encoding import ENCODED_SLICE_BYTES, shared_encoder
+from candlemill.llm.batches import BATCH_BYTES, binaries, offsets_of, owners_of, ranges, text_slices, texts_of
+from candlemill.llm.encoding import shared_encoder
 from candlemill.llm.ordering import with_cuts_reached, with_sums_ahead
 from candlemill.llm.work import written_wide
 from candlemill.operators.arrays import arrow_schema
@@ -107,7 +107,7 @@ def _pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     encoder, schema = shared_encoder(documents.sparkSession, tokenizer_file), arrow_schema(PIECE_FIELDS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, ENCODED_SLICE_BYTES):
+        for batch in text_slices(batches, BATCH_BYTES):
             ids, offsets = encoder().encode(batch["text"], end_id)
             sizes = np.diff(offsets)
             counts = (sizes + capacity - 1) // capacity

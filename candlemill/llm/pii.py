@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import text_slices, texts_of, whole_text
+from candlemill.llm.batches import limit_batches, text_slices, texts_of, whole_text
 from candlemill.llm.pii_examples import made_up_examples
 from candlemill.llm.span_crf import Span, SpanModel, train_span_model
 from candlemill.llm.work import per_worker
@@ -106,6 +106,7 @@ def _spans(spark: SparkSession, model: SpanModel) -> Column:
 
 def _masked_text(spark: SparkSession, model: SpanModel) -> Column:
     """The text with masks, or null if it needs none."""
+    limit_batches(spark)
     own_model = per_worker(spark, model)
 
     def masked(text: str, spans: list[Span]) -> str | None:

@@ -1,6 +1,6 @@
 """Token counts of a byte-level BPE vocabulary, by merging all pre-tokens of a batch in step.
 
-The distinct pre-tokens of a batch lie in one ragged array of symbols. In each round, every one of them merges
+The distinct pre-tokens of a batch lie in one ragged array of symbols. At each step, every one of them merges
 its pair of the lowest rank, in the same few array operations. One without a pair to merge leaves the array,
 and the symbols that it has left are its tokens. The job is a single scan, without a shuffle.
 """
@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from candlemill.errors import MissingInput
-from candlemill.llm.batches import bytes_of, is_first, offsets_of, text_slices, texts_of
+from candlemill.llm.batches import BATCH_BYTES, bytes_of, is_first, offsets_of, text_slices, texts_of
 from candlemill.llm.encoding import cut_into_words, splits_like_byte_level, works_word_by_word
 
 COUNT_FIELDS = "doc_id bigint, n_bytes bigint, n_tokens bigint"
-COUNTED_SLICE_BYTES = 6 << 20
 NO_MERGE = np.iinfo(np.int32).max
 ONE_PRE_TOKEN = r"^ ?(\pL+|[.,!]+)$"
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and up.
@@ -38,7 +37,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int) -> DataF
     merges = MergeTable(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, COUNTED_SLICE_BYTES):
+        for batch in text_slices(batches, BATCH_BYTES):
             words = cut_into_words(batch["text"])
             tokens_ahead = offsets_of(merges.count_in_words(words.distinct)[words.numbers])[words.offsets]
             sizes = pc.binary_length(batch["text"]).cast(pa.int64())

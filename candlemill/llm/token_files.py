@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import binaries, offsets_of, runs_of_size, text_slices, texts_of
-from candlemill.llm.encoding import ENCODED_SLICE_BYTES, shared_encoder
+from candlemill.llm.batches import BATCH_BYTES, binaries, offsets_of, runs_of_size, text_slices, texts_of
+from candlemill.llm.encoding import shared_encoder
 from candlemill.llm.patched_blocks import BLOCK, decode_blocks, encode_blocks
 from candlemill.operators.arrays import arrow_schema
 
@@ -50,7 +50,7 @@ def write_token_files(
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
-        for batch in text_slices(batches, ENCODED_SLICE_BYTES):
+        for batch in text_slices(batches, BATCH_BYTES):
             ids, offsets = encoder().encode(batch["text"], end_id)
             lengths = np.diff(offsets)
             for first, stop in runs_of_size(lengths, segment_tokens):

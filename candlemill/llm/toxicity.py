@@ -14,14 +14,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import binaries, offsets_of, owners_of, text_slices, texts_of, values_of, whole_text
-from candlemill.llm.deobfuscation import RESTORED_SLICE_BYTES, CharacterModel, fit_character_model
+from candlemill.llm.batches import (
+    binaries,
+    limit_batches,
+    offsets_of,
+    owners_of,
+    text_slices,
+    texts_of,
+    values_of,
+    whole_text,
+)
+from candlemill.llm.deobfuscation import CharacterModel, fit_character_model
 from candlemill.llm.descent import minimize
 from candlemill.llm.encoding import Words
 from candlemill.llm.work import per_worker, written_wide
 from candlemill.operators.skew import broadcast_if_small
 
 STEM_LENGTHS = range(3, 10)
+STEMMED_SLICE_BYTES = 1 << 19
 CANDIDATE_STEMS = 2000
 # Densities count this many words more than a text has, so that one word does not decide about a very short text.
 PRIOR_WORDS = 100
@@ -99,11 +109,12 @@ def fit_stem_weights(
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    limit_batches(spark)
     own_model = per_worker(spark, model)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})], RESTORED_SLICE_BYTES)
+        slices = text_slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([own_model().score(some["text"]) for some in slices]))
 
     return toxicity(whole_text())
@@ -121,7 +132,7 @@ def _candidate_stems(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """The stems whose presence in a text goes most surely with the label, and their log odds ratios."""
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, STEMMED_SLICE_BYTES):
             stems, owners, numbers, _ = _stem_uses(_split(batch["text"]))
             toxic = np.bincount(numbers, batch["toxic"].to_numpy()[owners], len(stems)).astype(np.int64)
             yield pa.record_batch({"stem": stems, "toxic": toxic, "texts": np.bincount(numbers, minlength=len(stems))})
@@ -144,7 +155,7 @@ def _densities(examples: DataFrame, stems: pa.Array) -> tuple[np.ndarray, np.nda
     entry = np.dtype([("stem", "<i4"), ("density", "<f4")])
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, STEMMED_SLICE_BYTES):
             words = _split(batch["text"])
             found, owners, numbers, uses = _stem_uses(words)
             rows = np.empty(len(uses), entry)
