@@ -3,7 +3,9 @@
 import logging
 import posixpath
 import time
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.errors import MissingInput, require_columns
 from candlemill.operators.skew import broadcast_if_small
-from candlemill.session import checkpointed, default_settings, new_work_folder, task_count
+from candlemill.session import checkpointed, default_settings, new_work_folder, shared_folder, task_count
 from candlemill.sources.files import SUCCESS_MARK, Folder, staging_folder
 
 log = logging.getLogger(__name__)
@@ -31,9 +33,14 @@ def local_rows(spark: SparkSession, fields: str, rows: Sequence[Sequence] = ())
 
 def written(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a work table in the shared folder, from which later passes read single columns."""
-    path = new_work_folder(rows.sparkSession, label)
-    _writer(rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written_to(rows, new_work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer :func:`written` for tables that are removed after the block, so that a running stream leaves none."""
+    with staging_folder(spark, f"{shared_folder(spark)}/batch-") as folder:
+        yield lambda rows: _written_to(rows, f"{folder.path}/{uuid.uuid4().hex}")
 
 
 def write_report(rows: DataFrame, path: str, subject: str) -> int:
@@ -252,6 +259,11 @@ class TickerStore(Store):
         return super()._from_files(rows.where(~is_hashed).union(hashed))
 
 
+def _written_to(rows: DataFrame, path: str) -> DataFrame:
+    _writer(rows).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Measured values rarely repeat. Building dictionaries for them takes most of a write's time and saves no space."""
     measured = (name for name, kind in rows.dtypes if kind in ("double", "binary"))

@@ -7,6 +7,7 @@ Trades, and requests with their best match so far, are filed by hour of arrival.
 next to its own rows, so the two streams may come in any order and no state grows.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from candlemill.operators.asof import with_next_tick
 from candlemill.operators.cleaning import is_valid_tick, latest_time
 from candlemill.operators.messages import valid_requests
 from candlemill.operators.skew import hot_keys
-from candlemill.sources.stores import Store, written
+from candlemill.sources.stores import Store, work_tables
 from candlemill.streaming.runs import StreamRun
 
 PATIENCE = timedelta(minutes=5)
@@ -45,16 +46,20 @@ def start_request_matching(requests: DataFrame, ticks: DataFrame, outcomes: Stor
     matches = _match_store(spark, run)
 
     def apply(batch: DataFrame, _: int) -> None:
+        with work_tables(spark) as kept:
+            match_batch(batch, kept)
+
+    def match_batch(batch: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> None:
         # Each step gives the same result when it is repeated, so a batch may be run again after a stop.
         matches.recover()
-        batch = written(batch.distinct().withColumn("hour", date_hour(arrival)), "events")
+        batch = kept(batch.distinct().withColumn("hour", date_hour(arrival)))
         trades, asked = batch.where(F.isnotnull("tick_id")), batch.where(F.isnull("tick_id"))
         filed.append(trades)
         affected = _within_reach(matches, trades, -PATIENCE).drop("tick").unionByName(asked.drop("tick_id", "price"))
-        affected = written(affected.distinct(), "requests")
+        affected = kept(affected.distinct())
         candidates = _within_reach(filed, affected, PATIENCE).select(*_TRADE_COLUMNS)
         is_hot = hot_keys(affected.select("ticker").union(candidates.select("ticker")), "ticker")
-        changed = written(with_next_tick(affected, candidates, is_hot), "matches")
+        changed = kept(with_next_tick(affected, candidates, is_hot))
         matches.upsert(changed)
 
         newest = time_literal(latest_time(filed.read_last_folder(), "received_at"))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from candlemill.functions.calendar import date_hour
 from candlemill.operators.cleaning import is_valid_tick
 from candlemill.session import default_settings, task_count
-from candlemill.sources.stores import Store, local_rows, written
+from candlemill.sources.stores import Store, local_rows, work_tables
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +74,8 @@ class StreamRun:
         """
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            _fold(written(batch, name), batch_id, state, advance, state.read_folders_of)
+            with work_tables(state.spark) as kept:
+                _fold(kept(batch), batch_id, state, advance, state.read_folders_of)
 
         return self.each_batch(name, rows, apply)
 
@@ -91,14 +92,15 @@ class StreamRun:
         counted = Store(state.spark, self.path(f"state/{name}_ids"), fields, key=["tick_id"], folder_by="hour")
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            trades = written(batch.distinct().withColumn("hour", date_hour("tick_time")), name)
-            if counted.has_files():
-                in_range = F.col("tick_id").between(*trades.agg(F.min("tick_id"), F.max("tick_id")).first())
-                earlier = counted.read_folders_of(trades).where(in_range & (F.col("batch_id") < batch_id))
-                if not earlier.isEmpty():
-                    trades = written(trades.join(earlier, "tick_id", "left_anti"), name)
-            counted.append(trades.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-            _fold(trades.drop("hour"), batch_id, state, advance, nearby)
+            with work_tables(state.spark) as kept:
+                trades = kept(batch.distinct().withColumn("hour", date_hour("tick_time")))
+                if counted.has_files():
+                    in_range = F.col("tick_id").between(*trades.agg(F.min("tick_id"), F.max("tick_id")).first())
+                    earlier = counted.read_folders_of(trades).where(in_range & (F.col("batch_id") < batch_id))
+                    if not earlier.isEmpty():
+                        trades = kept(trades.join(earlier, "tick_id", "left_anti"))
+                counted.append(trades.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+                _fold(trades.drop("hour"), batch_id, state, advance, nearby)
 
         return self.each_batch(name, ticks.where(is_valid_tick()).drop("received_at"), apply)
 
