@@ -1,12 +1,14 @@
 """The exact n-gram Jaccard self-join of a corpus, by signature trees.
 
-1. Equal texts become one set. Sets are dealt into blocks that keep all similar ones together (``blocking``).
+1. The first of equal texts stands for all of them, as one set. Sets are dealt into blocks that keep all similar
+   ones together (``blocking``).
 2. Each block is cut into chunks of bounded size. Two chunks meet in a *tile*, where their signature trees are
    walked together (``signature_tree``). The tiles of a large family of near copies spread over the cluster.
 3. A tile returns one row per set, never pairs: its number of links, and the least set that it reaches there.
 4. Connected components join those rows into groups.
 
-Texts are told apart by 128-bit digests, and shingles by 64-bit hashes.
+Texts are told apart by 128-bit digests, and shingles by 64-bit hashes. Texts are never shuffled by their content
+alone, and lookups by digest, block or component are salted, so a group of any size spreads over many tasks.
 """
 
 from collections.abc import Iterator
@@ -23,8 +25,8 @@ from candlemill.llm.shingles import shingle_sets
 from candlemill.llm.signature_tree import leaves_of, similar_pairs
 from candlemill.llm.work import written_wide
 from candlemill.operators.components import connected_components
-from candlemill.operators.skew import broadcast_if_small
-from candlemill.session import task_count
+from candlemill.operators.skew import balanced_lookup, broadcast_if_small
+from candlemill.session import checkpointed, task_count
 from candlemill.sources.stores import written
 
 CHUNK_SETS, CHUNK_SHINGLES = 256, 400_000
@@ -77,22 +79,24 @@ def _groups(documents: DataFrame, similarity: Similarity, count_links: bool, chu
         raise ValueError("needs shingles of at least one word, and a similarity above 0 and up to 100 percent")
     texts = texts_of(documents).withColumn("digest", _digest(F.col("text"))).withColumn("key", F.xxhash64("digest"))
     profiles = written(_profiles(texts, similarity), "profiles")
-    sets, members = _blocked_sets(texts, profiles, similarity, chunk_sets)
+    distinct = profiles.where(F.col("n_shingles") > 0).groupBy("digest", "key")
+    distinct = written(distinct.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct")
+    by_heads = written(blocks_by_heads(texts, profiles, similarity), "blocks")
+    sets = _sets(texts, distinct.join(by_heads, "key", "left_semi"), similarity)
+    members = _members(sets, by_heads, similarity, chunk_sets)
     stars = _stars(sets, _all_tiles(members), similarity) if count_links else _spanning_stars(sets, members, similarity)
 
     links = stars.groupBy("node").agg(F.sum("links").alias("links"))
     linked = sets.select("node", "digest").join(_components(stars), "node").join(links, "node")
-    distinct = profiles.where(F.col("n_shingles") > 0).groupBy("digest")
-    distinct = distinct.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     first = F.struct(F.isnull("first_id"), "first_id", F.col("digest").alias("first_digest")).alias("first")
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     copied = distinct.join(linked, "digest", "left").select("digest", "component", first, n_links)
     copied = written(copied.where(F.col("n_links") > 0), "copied")
     firsts = written(copied.groupBy("component").agg(F.min("first").alias("group_first")), "firsts")
-    named = copied.join(firsts, "component").withColumn("first", F.col("group_first")).select(*copied.columns)
-    named = named.union(copied.where(F.isnull("component")))
-    named = named.select("digest", "n_links", "first.first_id", "first.first_digest")
-    return profiles.join(broadcast_if_small(named), "digest", "left").withColumns(
+    named = balanced_lookup(copied, firsts, ["component"], "digest")
+    named = named.withColumn("first", F.coalesce("group_first", "first"))
+    named = written(named.select("digest", "n_links", "first.first_id", "first.first_digest"), "named")
+    return balanced_lookup(profiles, named, ["digest"], "serial").withColumns(
         {"component_id": F.coalesce("first_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
     )
 
@@ -104,13 +108,11 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             counts = {"n_shingles": sizes, "head": similarity.head(sizes), "rarest": similarity.rarest_in_head(sizes)}
             yield pa.record_batch({name: batch[name] for name in ("doc_id", "digest", "key")} | counts)
 
-    return texts.mapInArrow(measured, PROFILE_FIELDS)
+    return texts.mapInArrow(measured, PROFILE_FIELDS).withColumn("serial", F.monotonically_increasing_id())
 
 
-def _blocked_sets(
-    texts: DataFrame, profiles: DataFrame, similarity: Similarity, chunk_sets: int
-) -> tuple[DataFrame, DataFrame]:
-    """The sets that may have a link, each a ``node``, and the members of each block with their share of a chunk."""
+def _sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored set of each ``wanted`` text, as a ``node``. A text whose first row is repeated gets several nodes."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -118,16 +120,20 @@ def _blocked_sets(
             content = {"size": np.diff(offsets), "shingles": binaries(shingles, offsets)}
             yield pa.record_batch({name: batch[name] for name in ("digest", "key", "copies")} | content)
 
-    by_heads = written(blocks_by_heads(texts, profiles, similarity), "blocks")
-    wanted = texts.join(broadcast_if_small(by_heads.select("key").distinct()), "key", "left_semi")
-    distinct = wanted.groupBy("digest", "key").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
-    sets = distinct.mapInArrow(shingled, SET_FIELDS).withColumn("node", F.monotonically_increasing_id())
-    sets = written_wide(sets, "sets")
+    firsts = wanted.select(F.struct(F.col("first_id").alias("doc_id"), "digest").alias("identity"), "copies")
+    chosen = texts.withColumn("identity", F.struct("doc_id", "digest")).join(broadcast_if_small(firsts), "identity")
+    sets = chosen.select("digest", "key", "copies", "text").mapInArrow(shingled, SET_FIELDS)
+    return written_wide(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
+
 
-    crowded = sets.join(broadcast_if_small(by_heads.where(F.isnull("block"))), "key", "left_semi")
+def _members(sets: DataFrame, by_heads: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFrame:
+    """The nodes of each block, one per text, with their share of a chunk."""
+    share = F.least(F.greatest(F.max("size") / CHUNK_SHINGLES, F.lit(1 / chunk_sets)), F.lit(1)).alias("share")
+    nodes = sets.groupBy("digest", "key").agg(F.min("node").alias("node"), share)
+    crowded = nodes.join(by_heads.where(F.isnull("block")), "key", "left_semi").select("node")
+    crowded = sets.join(broadcast_if_small(crowded), "node", "left_semi")
     blocks = by_heads.where(F.isnotnull("block")).union(blocks_by_whole_sets(crowded, similarity)).distinct()
-    share = F.least(F.greatest(F.col("size") / CHUNK_SHINGLES, F.lit(1 / chunk_sets)), F.lit(1)).alias("share")
-    return sets, written(blocks.join(sets, "key").select("block", "node", share), "members")
+    return written(blocks.join(nodes, "key").select("block", "node", "share"), "members")
 
 
 def _chunked(members: DataFrame) -> DataFrame:
@@ -140,8 +146,8 @@ def _chunked(members: DataFrame) -> DataFrame:
     )
     spread = F.pmod(F.xxhash64("node"), F.when(F.col("in_core"), F.col("core_chunks")).otherwise(F.col("open_chunks")))
     chunk = spread + F.when(F.col("in_core"), F.col("open_chunks")).otherwise(0)
-    sizes = broadcast_if_small(sizes.where("members > 1 AND open_chunks > 0"))
-    return members.join(sizes, "block").withColumn("chunk", chunk)
+    sizes = checkpointed(sizes.where("members > 1 AND open_chunks > 0"))
+    return balanced_lookup(members, sizes, ["block"], "node").where(F.isnotnull("members")).withColumn("chunk", chunk)
 
 
 def _all_tiles(members: DataFrame, in_core: Column | None = None) -> DataFrame:
@@ -166,8 +172,8 @@ def _spanning_stars(sets: DataFrame, members: DataFrame, similarity: Similarity)
     large = large.join(_components(stars), "node", "left").withColumn("component", F.coalesce("component", "node"))
     large = written(large, "large-blocks")
     sizes = large.groupBy("block", "component").count()
-    cores = sizes.groupBy("block").agg(F.max_by("component", "count").alias("core"))
-    tiles = _all_tiles(large.join(broadcast_if_small(cores), "block"), F.col("component") == F.col("core"))
+    cores = checkpointed(sizes.groupBy("block").agg(F.max_by("component", "count").alias("core")))
+    tiles = _all_tiles(balanced_lookup(large, cores, ["block"], "node"), F.col("component") == F.col("core"))
     return stars.union(_stars(sets, tiles, similarity, each_link_once=False))
 
 

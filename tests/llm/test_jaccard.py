@@ -74,6 +74,22 @@ def test_a_common_passage_alone_brings_few_texts_into_a_tile(spark, monkeypatch)
     assert sum(seated) < 0.1 * len(rows)
 
 
+def test_a_large_group_of_copies_is_never_gathered_and_counts_in_full(spark, monkeypatch, as_if_large):
+    """Also where the first row of a text is repeated or has no id, and in a family too large for rare shingles."""
+    plans, store = [], jaccard.written_wide
+    monkeypatch.setattr(jaccard, "written_wide", lambda rows, label: plans.append(plan_of(rows)) or store(rows, label))
+    family = [(number, f"{prose(150, 10)} page{number}") for number in range(80)]
+    copies = [(number, family[0][1]) for number in range(100, 160)]
+    rows = [*family, *copies, *family[:3] * 9, *[(None, prose(150, 10))] * 5]
+    assert bag(jaccard_groups(documents(spark, rows))) == bag(brute_force(rows))
+    (plan_of_sets,) = plans
+    assert not re.search(r"hashpartitioning\((key|digest)", plan_of_sets)
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def as_leaves(sets):
     sizes = np.array([len(each) for each in sets])
     return leaves_of(np.concatenate([list(each) for each in sets]), sizes, np.zeros(0), 0 * sizes)
