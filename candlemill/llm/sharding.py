@@ -2,7 +2,8 @@
 
 Each dimension is quantised by rank, the cells are numbered along the curve (Skilling, 2004), and the rows are
 cut into runs of that order. Neighbours on the curve are neighbours in every dimension, so a run covers a
-small box. Only DataFrame functions are used.
+small box. Only DataFrame functions are used. The rows are stored once and ranked by their keys alone, so that
+texts pass through none of the sorting.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.ordering import with_cuts_reached, with_sums_ahead
-from candlemill.sources.stores import written
+from candlemill.llm.work import written_wide
+from candlemill.operators.skew import broadcast_if_small
 
 INDEX_BITS = 63
 MAX_BITS = 12
@@ -38,21 +40,20 @@ def hilbert_shards(
     axes = {f"axis_{number}": rows[name] for number, name in enumerate(dimensions)}
     ties = {f"tie_{number}": rows[name] for number, name in enumerate(tie_breaks)}
     amount = F.greatest(rows[weight], F.lit(1)) if weight else F.lit(1)
-    working = {**axes, **ties, "weight": amount.cast("long"), "row": F.struct("*")}
-    stored = written(rows.select(*(column.alias(name) for name, column in working.items())), "unsharded")
+    keys = {**axes, **ties, "weight": amount.cast("long"), "row_id": F.monotonically_increasing_id()}
+    working = {**keys, "row": F.struct("*")}
+    stored = written_wide(rows.select(*(column.alias(name) for name, column in working.items())), "unsharded")
     count, total = stored.agg(F.count("*"), F.sum("weight")).first()
 
-    cells = _quantised(stored, list(axes), count or 1, bits)
+    cells = _quantised(stored.select(*keys), list(axes), count or 1, bits)
     indexed = cells.withColumn("curve_index", hilbert_index(list(axes), bits)).drop(*axes)
     placed = with_sums_ahead(indexed, [], ["curve_index", *ties], {"place": F.lit(1), "ahead": F.col("weight")})
     placed = placed.withColumn("shard", F.expr(f"int(cast(ahead AS decimal(19)) * {shards} DIV {total or 1})"))
     starts = placed.groupBy("shard").agg(F.min("place").alias("first_place"))
-    return placed.join(F.broadcast(starts), "shard").select(
-        *(F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in SHARD_COLUMNS),
-        "curve_index",
-        "shard",
-        (F.col("place") - F.col("first_place")).alias("slot"),
-    )
+    placed = placed.join(F.broadcast(starts), "shard").withColumn("slot", F.col("place") - F.col("first_place"))
+    places = broadcast_if_small(placed.select("row_id", *SHARD_COLUMNS))
+    kept = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in SHARD_COLUMNS)
+    return stored.join(places, "row_id").select(*kept, *SHARD_COLUMNS)
 
 
 def hilbert_index(axes: Sequence[str], bits: int) -> Column:

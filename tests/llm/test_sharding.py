@@ -1,12 +1,15 @@
 """Hilbert sharding: the curve, the cuts, and what they spare a reader."""
 
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import pairwise, product
+from pathlib import Path
 
 import pytest
 
 from candlemill.llm.sharding import hilbert_index, hilbert_shards, shard_bounds, shards_to_read, write_shards
+from candlemill.session import shared_folder
 from candlemill.sources.stores import local_rows
 from tests.llm.corpora import ODD_ROWS, bag, documents
 
@@ -49,6 +52,15 @@ def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
         assert len(holding) == 4
 
 
+def test_texts_are_stored_once_and_take_no_part_in_the_ranking(spark, as_if_large):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.rglob("part-*"))
+    rows = [(number, number % 7, random.Random(number).randbytes(20_000)) for number in range(100)]
+    found = hilbert_shards(local_rows(spark, "id bigint, kind int, body binary", rows), ["id", "kind"], 4)
+    assert bag(found.select("id", "kind", "body")) == bag(rows)
+    assert 1 <= sum(file.stat().st_size for file in set(folder.rglob("part-*")) - earlier) / (100 * 20_000) < 1.2
+
+
 def test_odd_rows_keep_their_columns_and_get_a_slot_each(spark):
     rows = documents(spark, ODD_ROWS).selectExpr("*", "'old' AS shard", "string(NULL) AS lang", "1 AS `a.b`")
     found = hilbert_shards(rows, ["lang", "doc_id", "key"], 20)
