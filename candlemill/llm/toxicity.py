@@ -2,7 +2,8 @@
 
 The score is a logistic function of how densely a restored text uses telling *stems*: whole words and their
 beginnings. Which stems tell, and how much, is learned from labels in whatever languages these cover. No weight
-is negative, so harmless words can dilute abuse but never outweigh it.
+is negative, so harmless words can dilute abuse but never outweigh it. A long text scores at least as high as its
+worst passage would alone, so padding hides nothing.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ STEMMED_SLICE_BYTES = 1 << 19
 CANDIDATE_STEMS = 2000
 # Densities count this many words more than a text has, so that one word does not decide about a very short text.
 PRIOR_WORDS = 100
+PASSAGE_WORDS = 400
 LASSO, RIDGE = 0.03, 0.03
 CLEAN_LOG_ODDS = -3.0
 
@@ -52,9 +54,12 @@ class ToxicityModel(NamedTuple):
         words = self.characters.restore(texts)
         stems, owners = _stems(words.distinct)
         weights = np.append(self.weights, 0)[pc.index_in(stems, self.stems).fill_null(-1).to_numpy()]
-        by_word, lengths = np.bincount(owners, weights, len(words.distinct)), np.diff(words.offsets)
-        totals = np.bincount(owners_of(lengths), by_word[words.numbers], len(lengths))
-        return _logistic(self.bias + _per_hundred_words(totals, lengths))
+        by_word, lengths = np.bincount(owners, weights, len(words.distinct))[words.numbers], np.diff(words.offsets)
+        densities = _per_hundred_words(np.bincount(owners_of(lengths), by_word, len(lengths)), lengths)
+        for text in np.flatnonzero(lengths > PASSAGE_WORDS):
+            own = by_word[words.offsets[text] : words.offsets[text + 1]]
+            densities[text] = max(densities[text], _worst_passage(own))
+        return _logistic(self.bias + densities)
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
@@ -197,6 +202,12 @@ def _stem_uses(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarr
     return stems.dictionary, meetings >> 32, meetings & 0xFFFFFFFF, uses
 
 
+def _worst_passage(weights: np.ndarray) -> float:
+    """The highest density of any ``PASSAGE_WORDS`` consecutive words of one text."""
+    ahead = np.append(0, np.cumsum(weights))
+    return _per_hundred_words((ahead[PASSAGE_WORDS:] - ahead[:-PASSAGE_WORDS]).max(), PASSAGE_WORDS)
+
+
 def _per_hundred_words(amounts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return 100 * amounts / (lengths + PRIOR_WORDS)
 

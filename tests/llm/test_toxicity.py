@@ -66,6 +66,12 @@ def test_disguised_abuse_is_dropped_though_only_plain_abuse_was_labelled(spark,
     assert bag(kept) == bag(documents(spark, clean))
 
 
+def test_an_abusive_passage_is_found_wherever_it_lies_in_a_long_text(model):
+    padding, abuse = " ".join(map(text, range(1000, 1100))), " ".join(toxic_text(seed, DISGUISES) for seed in range(4))
+    padded = [f"{abuse} {padding}", f"{padding} {abuse} {padding}", f"{padding} {abuse}"]
+    assert (model.score(pa.array([padding, *padded, padding])) >= 0.7).tolist() == [False, True, True, True, False]
+
+
 def test_a_score_depends_on_the_text_alone(spark, model):
     texts = [text or "" for _, text in ODD_ROWS] + [text(1, ["l0ser"]), "i d", "i o t", "1!" * 3000 + "a"]
     alone = [model.score(pa.array([each]))[0] for each in texts]
