@@ -54,7 +54,8 @@ class Matching(NamedTuple):
 def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, the ``item_ids`` found, the best ``coverage`` and ``changed_slots``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case, spacing and punctuation do not matter. A null or empty text
+    ``benchmark`` has ``item_id`` and ``text``. Spacing, punctuation and a change to upper or lower case do not
+    matter; in title case most words read as names, and a copy may be missed. A null or empty text
     on either side matches nothing; an item without an id contaminates but is not listed. Repeated items count
     once, and each row of the documents is judged by its own text. Clean rows have no items and zeros.
     """
