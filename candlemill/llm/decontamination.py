@@ -54,10 +54,10 @@ class Matching(NamedTuple):
 def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, the ``item_ids`` found, the best ``coverage`` and ``changed_slots``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Spacing, punctuation and a change to upper or lower case do not
-    matter; in title case most words read as names, and a copy may be missed. A null or empty text
-    on either side matches nothing; an item without an id contaminates but is not listed. Repeated items count
-    once, and each row of the documents is judged by its own text. Clean rows have no items and zeros.
+    ``benchmark`` has ``item_id`` and ``text``. Spacing, punctuation and case do not matter, except that only its
+    capital shows a replaced name to be a name. A null or empty text on either side matches nothing; an item
+    without an id contaminates but is not listed. Repeated items count once, and each row of the documents is
+    judged by its own text. Clean rows have no items and zeros.
     """
     leaks = broadcast_if_small(_leaks(documents, benchmark, matching))
     return (
@@ -82,7 +82,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 def with_template(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-cased ``tokens`` and its ``template``, which has a placeholder for each slot.
 
-    A name is a word in mixed case that is not a usual opener of sentences.
+    A name is a word in mixed case that is not a usual opener of sentences. The ``caseless`` template keeps names as
+    the words that they are, so it is the same however a text is capitalised.
     """
 
     def canonical(spelled: Column, token: Column) -> Column:
@@ -93,12 +94,16 @@ def with_template(texts: DataFrame) -> DataFrame:
             .otherwise(NAME)
         )
 
+    def unnamed(form: Column, token: Column) -> Column:
+        return F.when(form == NAME, token).otherwise(form)
+
     # In capitals, ß is spelled SS.
     spelled = F.regexp_extract_all(F.replace("text", F.lit("ß"), F.lit("ss")), F.lit(TOKEN), 0)
     return (
         texts.withColumn("spelled", spelled)
         .withColumn("tokens", F.transform("spelled", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("spelled", "tokens", canonical))
+        .withColumn("caseless", F.zip_with("template", "tokens", unnamed))
         .drop("text", "spelled")
     )
 
@@ -141,20 +146,24 @@ def _hits(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Dat
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """A copy all in one case shows no names, so each item is also indexed in lower case."""
-    items = benchmark.select("item_id", whole_text()).withColumn("item_hash", F.xxhash64("text"))
-    readings = with_template(items.withColumn("text", F.explode(F.array("text", F.lower("text")))))
-    sized = readings.withColumn("length", F.size("tokens")).where(F.col("length") >= matching.shortest_item)
+    items = with_template(benchmark.select("item_id", whole_text()).withColumn("item_hash", F.xxhash64("text")))
+    sized = items.withColumn("length", F.size("tokens")).where(F.col("length") >= matching.shortest_item)
     return _windows(sized.withColumn("width", F.least("length", F.lit(matching.window)))).distinct()
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """Every ``width`` consecutive tokens. A window of nothing but slots is keyed by its values, as it has no form."""
+    """Every ``width`` consecutive tokens. A window of nothing but slots is keyed by its values, as it has no form.
+
+    Capitals may be mere style, so a window that shows a name is also read without names.
+    """
     last = F.size("template") - F.col("width")
-    parts = {name: F.slice(name, F.col("start") + 1, F.col("width")) for name in ("template", "tokens")}
+    parts = {name: F.slice(name, F.col("start") + 1, F.col("width")) for name in ("template", "caseless", "tokens")}
+    readings = F.when(F.array_contains("template", NAME), F.array("template", "caseless"))
+    reading = F.explode(readings.otherwise(F.array("template")))
     key = F.xxhash64(F.when(F.array_max("template") > NAME, F.col("template")).otherwise(F.col("tokens")))
     starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    return templates.withColumn("start", starts).withColumns(parts).withColumn("key", key)
+    windows = templates.withColumn("start", starts).withColumns(parts)
+    return windows.withColumn("template", reading).drop("caseless").withColumn("key", key)
 
 
 def _alignments(hits: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Decontamination: copies and re-parameterised items are caught, and look-alikes are not."""
 
+import random
+
 import pytest
 
 from candlemill.llm.decontamination import drop_contaminated, find_contamination
@@ -50,6 +52,19 @@ def test_leaks_are_found_however_the_benchmark_is_joined(spark, benchmark, confi
     assert (details[100], details[103], details[104], details[200]) == ((1, 0), (1, 9), (13 / 80, 0), (0, 0))
 
 
+def test_a_copy_is_found_whole_however_it_is_capitalised(spark, benchmark):
+    chance = random.Random(0)
+
+    def mixed_case(text):
+        return " ".join(chance.choice([str.lower, str.upper, str.title])(word) for word in text.split())
+
+    texts = {SUMS: ([1], 1), SUMS.replace("15", "82"): ([1], 1), LONG: ([2], 1), prose(80, 79): ([], 0)}
+    styles = str.title, str.swapcase, mixed_case, mixed_case
+    rows = planted([style(text) for text in texts for style in styles], 100)
+    found = sorted(find_contamination(documents(spark, rows), benchmark).collect())
+    assert [(row.item_ids, row.coverage) for row in found] == [result for result in texts.values() for _ in styles]
+
+
 def test_only_the_rows_with_a_leak_are_dropped(spark, benchmark):
     rows = documents(spark, [*ODD_ROWS, (8, SUMS), (None, SUMS), (None, SUMS), (10, f"{SUMS} " * 2000)])
     assert bag(drop_contaminated(rows, benchmark)) == bag(documents(spark, ODD_ROWS))
