@@ -156,14 +156,20 @@ def _windows(templates: DataFrame) -> DataFrame:
 
     Capitals may be mere style, so a window that shows a name is also read without names.
     """
+
+    def part(name: str) -> Column:
+        return F.slice(name, F.col("start") + 1, F.col("width"))
+
     last = F.size("template") - F.col("width")
-    parts = {name: F.slice(name, F.col("start") + 1, F.col("width")) for name in ("template", "caseless", "tokens")}
-    readings = F.when(F.array_contains("template", NAME), F.array("template", "caseless"))
-    reading = F.explode(readings.otherwise(F.array("template")))
-    key = F.xxhash64(F.when(F.array_max("template") > NAME, F.col("template")).otherwise(F.col("tokens")))
-    starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    windows = templates.withColumn("start", starts).withColumns(parts)
-    return windows.withColumn("template", reading).drop("caseless").withColumn("key", key)
+    readings = F.when(F.array_contains("template", NAME), F.array("template", part("caseless")))
+    key = F.xxhash64(F.when(F.array_max("template") > NAME, F.col("template")).otherwise(part("tokens")))
+    return (
+        templates.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("template", part("template"))
+        .withColumn("template", F.explode(readings.otherwise(F.array("template"))))
+        .withColumns({"key": key, "tokens": part("tokens")})
+        .drop("caseless")
+    )
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
