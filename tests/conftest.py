@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from candlemill.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
-from candlemill.session import build_session
+from candlemill.session import build_session, shared_folder
 from tests import markets
 from tests.support import land
 
@@ -46,6 +46,19 @@ def as_if_large(configure):
     configure({HOT_KEY_SETTING: "0", BROADCAST_SETTING: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "23"})
 
 
+@pytest.fixture
+def untuned_cluster(spark, configure, monkeypatch):
+    """Pass for a cluster that has not set its shuffle partitions, with defaults that suit a few rows."""
+    shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr("candlemill.session.CLUSTER_TASKS", 5)
+    configure({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "5"})
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 @pytest.fixture(scope="session")
 def results():
     return {}

@@ -82,8 +82,15 @@ def test_a_live_table_writes_only_changed_rows_until_its_ring_is_full(spark, tmp
 
 
 def test_a_cluster_must_size_its_stages():
-    with pytest.raises(MissingInput, match="shuffle.partitions"):
-        task_count(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", defaultParallelism=2), conf={}))
+    def tasks(master, cores, conf):
+        context = SimpleNamespace(master=master, defaultParallelism=cores)
+        return task_count(SimpleNamespace(sparkContext=context, conf=conf))
+
+    assert tasks("yarn", 2, {}) == 200
+    assert tasks("yarn", 640, {}) == 640
+    assert tasks("yarn", 640, {"spark.sql.shuffle.partitions": "7"}) == 7
+    assert tasks("local-cluster[3,2,1024]", 6, {}) == 200
+    assert tasks("local[6]", 6, {}) == 6
 
 
 def test_a_missing_table_or_column_stops_the_reader(spark, store, tmp_path):
