@@ -27,3 +27,8 @@ def corpus_dir(tmp_path_factory):
 
 def test_the_pipeline_packs_the_first_of_each_text(spark, untuned_cluster, corpus_dir):
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()) == list(range(8))
+
+
+def test_shards_are_equally_full(spark, untuned_cluster, corpus_dir):
+    places = queries.document_shards(spark, corpus_dir).select("shard", "slot").collect()
+    assert sorted(places) == [(shard, slot) for shard in range(8) for slot in range(2)]
