@@ -32,3 +32,8 @@ def test_the_pipeline_packs_the_first_of_each_text(spark, untuned_cluster, corpu
 def test_shards_are_equally_full(spark, untuned_cluster, corpus_dir):
     places = queries.document_shards(spark, corpus_dir).select("shard", "slot").collect()
     assert sorted(places) == [(shard, slot) for shard in range(8) for slot in range(2)]
+
+
+def test_copies_are_grouped(spark, untuned_cluster, corpus_dir):
+    groups = queries.near_duplicate_groups(spark, corpus_dir).select("doc_id", "component_id").collect()
+    assert sorted(groups) == [(doc_id, doc_id % 8) for doc_id in range(16)]
