@@ -37,3 +37,9 @@ def test_shards_are_equally_full(spark, untuned_cluster, corpus_dir):
 def test_copies_are_grouped(spark, untuned_cluster, corpus_dir):
     groups = queries.near_duplicate_groups(spark, corpus_dir).select("doc_id", "component_id").collect()
     assert sorted(groups) == [(doc_id, doc_id % 8) for doc_id in range(16)]
+
+
+def test_every_document_is_packed_whole(spark, untuned_cluster, corpus_dir):
+    pieces = queries.document_packing(spark, corpus_dir).collect()
+    assert sorted(piece.doc_id for piece in pieces if piece.length == piece.doc_tokens) == list(range(16))
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 16
