@@ -9,6 +9,7 @@ from candlemill.session import TASK_SIZES
 SHUFFLE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 ON_INDICATORS = [
     "window_length_search",
+    "finetune_holdout_comparison",
 ]
 
 
