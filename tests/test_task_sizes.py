@@ -10,6 +10,7 @@ SHUFFLE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 ON_INDICATORS = [
     "window_length_search",
     "finetune_holdout_comparison",
+    "forecast_intervals",
 ]
 
 
