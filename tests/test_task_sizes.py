@@ -11,6 +11,7 @@ ON_INDICATORS = [
     "window_length_search",
     "finetune_holdout_comparison",
     "forecast_intervals",
+    "next_day_direction",
 ]
 
 
