@@ -12,6 +12,7 @@ ON_INDICATORS = [
     "finetune_holdout_comparison",
     "forecast_intervals",
     "next_day_direction",
+    "walk_forward_backtest",
 ]
 
 
