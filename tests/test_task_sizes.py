@@ -13,6 +13,7 @@ ON_INDICATORS = [
     "forecast_intervals",
     "next_day_direction",
     "walk_forward_backtest",
+    "feature_distribution_profile",
 ]
 
 
