@@ -14,6 +14,7 @@ ON_INDICATORS = [
     "next_day_direction",
     "walk_forward_backtest",
     "feature_distribution_profile",
+    "history_with_live_session",
 ]
 
 
