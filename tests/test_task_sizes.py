@@ -15,6 +15,7 @@ ON_INDICATORS = [
     "walk_forward_backtest",
     "feature_distribution_profile",
     "history_with_live_session",
+    "latest_feature_window",
 ]
 
 
