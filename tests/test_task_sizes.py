@@ -17,6 +17,7 @@ ON_INDICATORS = [
     "history_with_live_session",
     "latest_feature_window",
     "lstm_latest_forecast",
+    "feature_principal_components",
 ]
 
 
