@@ -18,6 +18,7 @@ ON_INDICATORS = [
     "latest_feature_window",
     "lstm_latest_forecast",
     "feature_principal_components",
+    "feature_return_correlations",
 ]
 
 
