@@ -19,6 +19,7 @@ ON_INDICATORS = [
     "lstm_latest_forecast",
     "feature_principal_components",
     "feature_return_correlations",
+    "expanding_fold_errors",
 ]
 
 
