@@ -20,6 +20,7 @@ ON_INDICATORS = [
     "feature_principal_components",
     "feature_return_correlations",
     "expanding_fold_errors",
+    "feature_range_drift",
 ]
 
 
