@@ -19,7 +19,15 @@ from candlemill.forecasting.move_model import (
 from candlemill.forecasting.training import tuned_models
 from candlemill.functions.numbers import FLAT_VARIANCE, QUANTILE_ACCURACY, root_mean_square
 from candlemill.operators.cleaning import BAR_KEY
-from candlemill.operators.features import HORIZONS, MIN_TRAINING_ROWS, TARGETS, WINDOW_ROWS, feature_rows, per_horizon
+from candlemill.operators.features import (
+    FEATURE_ORDER,
+    HORIZONS,
+    MIN_TRAINING_ROWS,
+    TARGETS,
+    WINDOW_ROWS,
+    feature_rows,
+    per_horizon,
+)
 from candlemill.operators.series import BARS
 from candlemill.session import checkpointed
 from candlemill.sources.stores import write_report
@@ -121,7 +129,7 @@ def forecast_ranges(series: DataFrame) -> DataFrame:
 def _backtest_rows(series: DataFrame) -> DataFrame:
     """Store the feature rows with their signals and the times at which their targets became known."""
     timed = series.withColumns({name: BARS.later("bar_time", bars) for name, bars in zip(TARGET_TIMES, HORIZONS)})
-    rows = with_signals(feature_rows(timed, keep=TARGET_TIMES)).withColumn("row_no", BARS.position())
+    rows = with_signals(feature_rows(timed, keep=TARGET_TIMES)).withColumn("row_no", FEATURE_ORDER.position())
     kept = (*BAR_KEY, "row_no", "close_price", "historical_volatility_20", *SIGNALS, *TARGETS, *TARGET_TIMES)
     return checkpointed(rows.selectExpr(*kept))
 
