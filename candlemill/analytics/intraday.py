@@ -98,10 +98,10 @@ def live_state(daily: DataFrame, minutes: DataFrame) -> DataFrame:
     is_settled = F.col("layer") == "daily"
     series = (
         settled.unionByName(provisional)
-        .withColumn("settled_until", F.max(F.when(is_settled, F.col("bar_time"))).over(Window.partitionBy("ticker")))
+        .withColumn("settled_until", BARS.overall("max(if(layer = 'daily', bar_time, NULL))"))
         .where(is_settled | F.isnull("settled_until") | (F.col("bar_time") > F.col("settled_until")))
     )
-    latest = with_chart_indicators(series).withColumn("next_time", BARS.later("bar_time")).where(F.isnull("next_time"))
+    latest = with_chart_indicators(series.withColumn("next_time", BARS.later("bar_time"))).where(F.isnull("next_time"))
     return latest.select(
         "ticker",
         date_of("bar_time").alias("bar_date"),
